@@ -14,8 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.catalog import Catalog
-from marquee.plans import credits, genres, people, regions, series, titles
+import os
+
+from marquee.catalog import Catalog, load_catalog_tables
+from marquee.plans import credits, genres, people, profile, quality, regions, reports, series, titles
+from marquee.session import work_path
+from marquee.sources.raw import read_raw_dumps
+from marquee.sources.sinks import read_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -134,3 +139,71 @@ ingest_crew = _table_job("crew")
 ingest_credits = _table_job("credits")
 ingest_people = _table_job("people")
 ingest_countries = _table_job("countries")
+
+
+# Profiling
+profile_shape = catalog_job(profile.profile_shape)
+profile_numeric = catalog_job(profile.profile_numeric)
+profile_missing = catalog_job(profile.profile_missing)
+profile_cardinality = catalog_job(profile.profile_cardinality)
+approx_profile_cardinality = catalog_job(profile.approx_profile_cardinality)
+
+
+def profile_catalog(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Profile all seven tables in one run and store the profile as a table."""
+    path = work_path(spark, "profile", os.path.abspath(dump_dir))
+    return profile.write_profile(Catalog.from_dumps(spark, dump_dir), path)
+
+
+# Data quality
+referential_integrity_report = catalog_job(quality.referential_integrity_report)
+crew_credit_consistency = catalog_job(quality.crew_credit_consistency)
+
+
+def unparsable_value_report(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Per typed raw column: missing fields, unparsable fields, smallest bad text."""
+    return quality.unparsable_value_report(read_raw_dumps(spark, dump_dir))
+
+
+def credit_duplicate_report(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Raw credit rows delivered more than once, with their number of copies."""
+    return quality.credit_duplicate_report(read_raw_dumps(spark, dump_dir)["title_principals"])
+
+
+# Staging, sinks and the main run
+def load_catalog(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Stage the eight typed tables as Parquet; one row per table with its rows."""
+    stage = work_path(spark, "catalog", os.path.abspath(dump_dir))
+    return load_catalog_tables(spark, dump_dir, stage)
+
+
+def sink_csv(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Write the titles table as headed CSV and read the folder back."""
+    titles_df = Catalog.from_dumps(spark, dump_dir).titles
+    path = work_path(spark, "titles_csv", os.path.abspath(dump_dir))
+    write_csv(titles_df, path)
+    return read_csv(spark, path, titles_df.schema)
+
+
+def export_reports(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Stage the catalogue once, then write all 26 standard reports as CSV."""
+    key = os.path.abspath(dump_dir)
+    stage = work_path(spark, "catalog", key)
+    load_catalog_tables(spark, dump_dir, stage)
+    return reports.export_reports(
+        Catalog.from_stage(spark, stage),
+        work_path(spark, "reports", key),
+        reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year),
+    )
+
+
+def catalog_report_run(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The main run: stage, profile and write all 26 standard reports."""
+    key = os.path.abspath(dump_dir)
+    return reports.catalog_report_run(
+        spark,
+        dump_dir,
+        work_path(spark, "report_run", key),
+        work_path(spark, "report_run_stage", key),
+        reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year),
+    )
