@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from marquee.catalog import Catalog, load_catalog_tables
-from marquee.plans import credits, genres, people, profile, quality, regions, reports, series, titles
+from marquee.plans import (
+    credits,
+    genres,
+    network,
+    people,
+    profile,
+    quality,
+    regions,
+    reports,
+    series,
+    sketches,
+    titles,
+)
 from marquee.session import work_path
 from marquee.sources.raw import read_raw_dumps
 from marquee.sources.sinks import read_csv, write_csv
@@ -207,3 +219,14 @@ def catalog_report_run(spark: SparkSession, dump_dir: str) -> DataFrame:
         work_path(spark, "report_run_stage", key),
         reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year),
     )
+
+
+# The collaboration network
+collaboration_distance = catalog_job(network.collaboration_distance, name=STANDARD_RUN.subject_name)
+collaboration_components = catalog_job(network.collaboration_components)
+person_rank = catalog_job(network.person_rank)
+similar_titles_by_cast = catalog_job(network.similar_titles_by_cast)
+
+# Approximate answers
+approx_distinct_titles_per_person = catalog_job(sketches.approx_distinct_titles_per_person)
+approx_frequent_people = catalog_job(sketches.approx_frequent_people)
