@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,44 +13,60 @@ from marquee.sources.ingest import normalise
 from marquee.sources.schemas import CATALOG_SPECS, SPECS_BY_NAME
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The eight typed tables.  Building one starts no Spark job."""
+    """The eight typed tables, each built on first use.
 
-    titles: DataFrame
-    ratings: DataFrame
-    episodes: DataFrame
-    aliases: DataFrame
-    crew: DataFrame
-    credits: DataFrame
-    people: DataFrame
-    countries: DataFrame
+    A catalogue over dumps or a staged folder opens only the tables an
+    analysis touches, and building an analysis from it starts no Spark job.
+    Tables can also be given directly: ``Catalog(titles=df, ...)``.
+    """
+
+    TABLES = tuple(spec.name for spec in CATALOG_SPECS)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.TABLES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = dict(tables)
 
     @classmethod
     def from_dumps(cls, spark: SparkSession, dump_dir: str, fmt: str = "parquet") -> "Catalog":
         """Normalise the raw dumps in ``dump_dir`` lazily (no staging)."""
-        return cls(
-            **{
-                spec.name: normalise(read_dump(spark, dump_dir, spec, fmt), spec)
-                for spec in CATALOG_SPECS
-            }
-        )
+
+        def load(name: str) -> DataFrame:
+            spec = SPECS_BY_NAME[name]
+            return normalise(read_dump(spark, dump_dir, spec, fmt), spec)
+
+        return cls(load)
 
     @classmethod
     def from_stage(cls, spark: SparkSession, stage_dir: str) -> "Catalog":
         """Read a catalogue that :func:`load_catalog_tables` staged as Parquet."""
-        return cls(
-            **{
-                spec.name: spark.read.schema(spec.schema).parquet(os.path.join(stage_dir, spec.name))
-                for spec in CATALOG_SPECS
-            }
-        )
+
+        def load(name: str) -> DataFrame:
+            return spark.read.schema(SPECS_BY_NAME[name].schema).parquet(os.path.join(stage_dir, name))
+
+        return cls(load)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if name not in self.TABLES or self._loader is None:
+                raise KeyError(name)
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in self.TABLES}
+
+    titles = property(lambda self: self.table("titles"))
+    ratings = property(lambda self: self.table("ratings"))
+    episodes = property(lambda self: self.table("episodes"))
+    aliases = property(lambda self: self.table("aliases"))
+    crew = property(lambda self: self.table("crew"))
+    credits = property(lambda self: self.table("credits"))
+    people = property(lambda self: self.table("people"))
+    countries = property(lambda self: self.table("countries"))
 
 
 def load_catalog_tables(
@@ -76,6 +92,3 @@ def load_catalog_tables(
         result = result.unionByName(c)
     return result
 
-
-def spec(name: str):
-    return SPECS_BY_NAME[name]

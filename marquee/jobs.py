@@ -20,6 +20,7 @@ from marquee.catalog import Catalog, load_catalog_tables
 from marquee.plans import (
     credits,
     genres,
+    model,
     network,
     people,
     profile,
@@ -228,6 +229,9 @@ collaboration_components = catalog_job(network.collaboration_components)
 person_rank = catalog_job(network.person_rank)
 similar_titles_by_cast = catalog_job(network.similar_titles_by_cast)
 
+# Learning
+rating_model = catalog_job(model.rating_model)
+
 # Approximate answers
 approx_distinct_titles_per_person = catalog_job(sketches.approx_distinct_titles_per_person)
 approx_frequent_people = catalog_job(sketches.approx_frequent_people)
