@@ -3,7 +3,10 @@
 Arrays are written as their elements joined by commas, NULL as an empty
 field, and text holding commas, quotes or line breaks is quoted with quotes
 doubled.  Outer spaces are kept (Spark's CSV writer trims them by default).
-An empty string is written as ``""`` so it stays distinct from NULL.
+An empty string is written as ``""``, but Spark's CSV reader returns both
+``""`` and an empty field as NULL, so empty strings read back as NULL.  The
+typed catalogue holds no empty strings (ingest makes them NULL), so its
+tables read back row for row.
 """
 
 from __future__ import annotations
