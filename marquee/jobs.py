@@ -228,9 +228,11 @@ collaboration_distance = catalog_job(network.collaboration_distance, name=STANDA
 collaboration_components = catalog_job(network.collaboration_components)
 person_rank = catalog_job(network.person_rank)
 similar_titles_by_cast = catalog_job(network.similar_titles_by_cast)
+collaborator_recommendation = catalog_job(network.collaborator_recommendation)
 
 # Learning
 rating_model = catalog_job(model.rating_model)
+title_clustering = catalog_job(model.title_clustering)
 
 # Approximate answers
 approx_distinct_titles_per_person = catalog_job(sketches.approx_distinct_titles_per_person)

@@ -96,7 +96,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-3,
     max_rounds: int = 200,
     check_every: int = 5,
 ) -> DataFrame:
@@ -105,20 +105,28 @@ def pagerank(
     ``edges`` holds each undirected edge once as (src, dst).  With
     probability ``damping`` the walk moves to a uniformly chosen neighbour,
     otherwise it jumps to a uniformly chosen node; every node has at least
-    one edge, so no rank leaks.  Iterates until the total absolute change of
-    one round is below ``tolerance``.  Returns ``node, score`` summing to 1.
+    one edge, so no rank leaks.  Every ``check_every`` rounds the largest
+    relative change of any score over those rounds is measured; iteration
+    stops once it is below ``tolerance``.  Each block shrinks the remaining
+    error by about ``damping ** check_every`` (0.44 for the defaults), so the
+    relative error left per score is about ``tolerance`` (0.1%).
+    Returns ``node, score`` summing to 1.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = _persist_step(
         both.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
     )
-    nodes = degree.select(F.col("src").alias("node"))
-    n = nodes.count()
+    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("_deg").alias("ends")).first()
+    n = totals["n"]
     if n == 0:
         return edges.sparkSession.createDataFrame([], "node string, score double")
     jump = (1.0 - damping) / n
-    ranks = _persist_step(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    # Without jumps the walk on an undirected graph settles at degree / (2 |E|);
+    # starting there leaves only the jumps' correction to converge.
+    ranks = _persist_step(
+        degree.select(F.col("src").alias("node"), (F.col("_deg") / F.lit(float(totals["ends"]))).alias("score"))
+    )
     rounds = 0
     while rounds < max_rounds:
         previous = ranks
@@ -135,9 +143,9 @@ def pagerank(
         ranks = _persist_step(ranks)
         delta = (
             ranks.join(previous.withColumnRenamed("score", "_prev"), "node")
-            .agg(F.sum(F.abs(F.col("score") - F.col("_prev"))).alias("d"))
+            .agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("_prev")).alias("d"))
             .first()["d"]
         )
-        if delta is not None and delta < tolerance * check_every:
+        if delta is not None and delta < tolerance:
             break
     return ranks

@@ -100,3 +100,52 @@ def rating_model(cat: Catalog, *, seed: int = 42, max_iter: int = 25, max_depth:
         "rating",
         F.least(F.lit(10.0), F.greatest(F.lit(1.0), F.col("prediction"))).alias("predicted"),
     )
+
+
+def title_clustering(
+    cat: Catalog, *, k: int = 12, seed: int = 42, cast_buckets: int = 64, max_iter: int = 30
+) -> DataFrame:
+    """Group titles into ``k`` clusters of similar genres, runtime, era and cast.
+
+    Features: genre indicators, standardised start year and runtime (with
+    missing flags), and a cast signature, the title's credited people hashed
+    into ``cast_buckets`` buckets and scaled to unit length, so titles
+    sharing people point the same way.  MLlib k-means (k-means|| start,
+    fixed seed) trains and assigns in distributed jobs.  Returns
+    ``title_id, title_type, cluster``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler
+
+    cast = (
+        cat.credits.where(F.col("person_id").isNotNull())
+        .groupBy("title_id")
+        .agg(F.collect_set("person_id").alias("cast_ids"))
+    )
+    t = cat.titles.select(
+        "title_id",
+        "title_type",
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+        F.coalesce("start_year", F.lit(1990)).cast("double").alias("year"),
+        F.col("start_year").isNull().cast("double").alias("year_missing"),
+        F.coalesce("runtime_minutes", F.lit(0)).cast("double").alias("runtime"),
+        F.col("runtime_minutes").isNull().cast("double").alias("runtime_missing"),
+    ).join(cast, "title_id", "left").withColumn(
+        "cast_ids", F.coalesce("cast_ids", F.array().cast("array<string>"))
+    )
+    pipeline = Pipeline(
+        stages=[
+            CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
+            VectorAssembler(inputCols=["year", "runtime"], outputCol="numeric_raw"),
+            StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True),
+            HashingTF(inputCol="cast_ids", outputCol="cast_raw", numFeatures=cast_buckets, binary=True),
+            Normalizer(inputCol="cast_raw", outputCol="cast_vec", p=2.0),
+            VectorAssembler(
+                inputCols=["genre_vec", "numeric", "year_missing", "runtime_missing", "cast_vec"],
+                outputCol="features",
+            ),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
+        ]
+    )
+    model = pipeline.fit(t)
+    return model.transform(t).select("title_id", "title_type", F.col("cluster").cast("int").alias("cluster"))

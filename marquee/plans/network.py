@@ -113,3 +113,64 @@ SELECT title_id, rank, similar_title_id, shared, similarity FROM (
   FROM shared s JOIN sizes x ON x.title_id = s.t1 JOIN sizes y ON y.title_id = s.t2)
 WHERE rank <= 5
 """
+
+
+def collaboration_strengths(cat: Catalog) -> DataFrame:
+    """Directed collaboration edges ``person_id, other_id, shared``: people
+    who share titles and how many distinct titles they share (both ways)."""
+    pt = (
+        cat.credits.where(F.col("title_id").isNotNull() & F.col("person_id").isNotNull())
+        .select("title_id", "person_id")
+        .distinct()
+    )
+    pairs = member_pairs(pt, "title_id", "person_id").groupBy("member_1", "member_2").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    return pairs.select(
+        F.col("member_1").alias("person_id"), F.col("member_2").alias("other_id"), "shared"
+    ).unionByName(pairs.select(F.col("member_2").alias("person_id"), F.col("member_1").alias("other_id"), "shared"))
+
+
+def collaborator_recommendation(
+    cat: Catalog, *, k: int = 10, min_titles: int = 2, since_year: int | None = None
+) -> DataFrame:
+    """For each active person, up to ``k`` people they have not shared a
+    title with but who are among the strongest collaborators of their own
+    collaborators.
+
+    A collaborator b of person a bridges to c when c is one of b's ``k``
+    strongest collaborators (most shared titles, then lowest id).  The score
+    of c for a is the sum over bridges of shared(a, b) * shared(b, c);
+    ``bridges`` counts them.  Because every bridge offers only its own top
+    ``k``, the work is linear in the number of collaboration edges, even for
+    people with thousands of collaborators.  A person is active with at
+    least ``min_titles`` credited titles (started in or after ``since_year``
+    when given).  Returns ``person_id, rank, candidate_id, bridges, score``.
+    """
+    strengths = collaboration_strengths(cat)
+    strongest = top_k_per_group(
+        strengths, ["person_id"], [F.col("shared").desc(), F.col("other_id")], k, rank_col="_r"
+    ).select(F.col("person_id").alias("bridge_id"), F.col("other_id").alias("candidate_id"), F.col("shared").alias("_s2"))
+    pt = cat.credits.where(F.col("title_id").isNotNull() & F.col("person_id").isNotNull()).select(
+        "title_id", "person_id"
+    ).distinct()
+    if since_year is not None:
+        pt = pt.join(cat.titles.where(F.col("start_year") >= since_year).select("title_id"), "title_id", "left_semi")
+    active = pt.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_titles).select(
+        "person_id"
+    )
+    known = strengths.select("person_id", F.col("other_id").alias("candidate_id"))
+    offers = (
+        strengths.join(active, "person_id", "left_semi")
+        .select("person_id", F.col("other_id").alias("bridge_id"), F.col("shared").alias("_s1"))
+        .join(strongest, "bridge_id")
+        .where(F.col("candidate_id") != F.col("person_id"))
+        .join(known, ["person_id", "candidate_id"], "left_anti")
+    )
+    scored = offers.groupBy("person_id", "candidate_id").agg(
+        F.count(F.lit(1)).alias("bridges"), F.sum(F.col("_s1") * F.col("_s2")).alias("score")
+    )
+    top = top_k_per_group(
+        scored, ["person_id"], [F.col("score").desc(), F.col("bridges").desc(), F.col("candidate_id")], k
+    )
+    return top.select("person_id", "rank", "candidate_id", "bridges", "score")
