@@ -265,3 +265,25 @@ def stream_good_movies_by_year(spark: SparkSession, dump_dir: str) -> DataFrame:
     table, checkpoint = streams.stream_paths(work_path(spark, "stream_good_movies_by_year", os.path.abspath(dump_dir)))
     titles_df = Catalog.from_dumps(spark, dump_dir).titles
     return streams.good_movies_by_year_stream(spark, dump_dir, titles_df, table, checkpoint)
+
+
+# What the staging and export jobs return, stated in DuckDB SQL over the raw
+# dumps (see marquee.sources.ingest.with_catalog for the typed tables).
+LOAD_CATALOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in ("titles", "ratings", "episodes", "aliases", "crew", "credits", "people", "countries")
+)
+
+SINK_CSV_SQL = "SELECT * FROM titles"
+
+
+def _report_counts_sql() -> str:
+    modules = (titles, genres, regions, series, people, credits)
+    parts = []
+    for name in reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year):
+        sql = next(getattr(m, name.upper() + "_SQL") for m in modules if hasattr(m, name.upper() + "_SQL"))
+        parts.append(f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({sql.strip()})")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_REPORTS_SQL = _report_counts_sql()
