@@ -86,7 +86,9 @@ def test_bfs_and_components(spark):
 
 def test_pagerank_matches_power_iteration(spark):
     und = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "e"), ("x", "y")]
-    got = {r.node: r.score for r in pagerank(spark.createDataFrame(und, "src string, dst string")).collect()}
+    edges = spark.createDataFrame(und, "src string, dst string")
+    got = {r.node: r.score for r in pagerank(edges, tolerance=1e-9).collect()}
+    default = {r.node: r.score for r in pagerank(edges).collect()}
     nodes = sorted({n for e in und for n in e})
     ix = {n: i for i, n in enumerate(nodes)}
     adj = collections.defaultdict(set)
@@ -102,4 +104,5 @@ def test_pagerank_matches_power_iteration(spark):
         r = nr
     assert set(got) == set(nodes)
     assert all(abs(got[n] - r[ix[n]]) <= 1e-6 * r[ix[n]] for n in nodes)
+    assert all(abs(default[n] - r[ix[n]]) <= 1e-2 * r[ix[n]] for n in nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
