@@ -9,7 +9,16 @@ training titles only.  Training and scoring are distributed MLlib jobs.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import (
+    CountVectorizer,
+    Normalizer,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,13 +123,21 @@ def title_clustering(
     fixed seed) trains and assigns in distributed jobs.  Returns
     ``title_id, title_type, cluster``.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler
-
-    cast = (
+    # Cast signature: which of ``cast_buckets`` hash buckets the title's people
+    # fall in.  Built by aggregation, so a title with a huge cast still yields
+    # at most ``cast_buckets`` values.
+    buckets = (
         cat.credits.where(F.col("person_id").isNotNull())
+        .select("title_id", F.pmod(F.xxhash64("person_id"), F.lit(cast_buckets)).cast("int").alias("_b"))
+        .distinct()
         .groupBy("title_id")
-        .agg(F.collect_set("person_id").alias("cast_ids"))
+        .agg(F.collect_list("_b").alias("_bs"))
+    )
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(cast_buckets - 1)),
+        lambda i: F.when(F.array_contains(F.coalesce("_bs", F.array().cast("array<int>")), i), F.lit(1.0)).otherwise(
+            F.lit(0.0)
+        ),
     )
     t = cat.titles.select(
         "title_id",
@@ -130,15 +147,12 @@ def title_clustering(
         F.col("start_year").isNull().cast("double").alias("year_missing"),
         F.coalesce("runtime_minutes", F.lit(0)).cast("double").alias("runtime"),
         F.col("runtime_minutes").isNull().cast("double").alias("runtime_missing"),
-    ).join(cast, "title_id", "left").withColumn(
-        "cast_ids", F.coalesce("cast_ids", F.array().cast("array<string>"))
-    )
+    ).join(buckets, "title_id", "left").withColumn("cast_raw", array_to_vector(signature)).drop("_bs")
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
             VectorAssembler(inputCols=["year", "runtime"], outputCol="numeric_raw"),
             StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True),
-            HashingTF(inputCol="cast_ids", outputCol="cast_raw", numFeatures=cast_buckets, binary=True),
             Normalizer(inputCol="cast_raw", outputCol="cast_vec", p=2.0),
             VectorAssembler(
                 inputCols=["genre_vec", "numeric", "year_missing", "runtime_missing", "cast_vec"],

@@ -26,3 +26,14 @@ def test_model_beats_the_mean_and_repeats(spark):
     first = {r.title_id: r.predicted for r in out.collect()}
     second = {r.title_id: r.predicted for r in rating_model(cat).collect()}
     assert first == second
+
+
+def test_clusters_cover_every_title_and_repeat(spark):
+    from marquee.plans.model import title_clustering
+
+    cat = Catalog.from_dumps(spark, data_path("sf0.001"))
+    first = {r.title_id: r.cluster for r in title_clustering(cat, k=6).collect()}
+    second = {r.title_id: r.cluster for r in title_clustering(cat, k=6).collect()}
+    assert len(first) == cat.titles.count()
+    assert set(first.values()) <= set(range(6)) and len(set(first.values())) > 1
+    assert first == second

@@ -96,3 +96,37 @@ def test_approximate_counts_within_bounds(setting):
     got = sketches.approx_frequent_people(cat).toPandas().set_index("person_id").credits_estimate
     assert set(counts[counts >= 0.01 * n].index) <= set(got.index)
     assert all(counts[p] >= 0.009 * n and abs(got[p] - counts[p]) <= 0.001 * n for p in got.index)
+
+
+def test_recommendations_match_brute_force(spark):
+    cat = Catalog.from_dumps(spark, data_path("sf0.001"))
+    credits = cat.credits.toPandas().dropna(subset=["title_id", "person_id"])
+    pt = credits[["title_id", "person_id"]].drop_duplicates()
+    shared = collections.Counter()
+    for _, group in pt.groupby("title_id"):
+        ps = sorted(group.person_id)
+        for i, a in enumerate(ps):
+            for b in ps[i + 1:]:
+                shared[(a, b)] += 1
+                shared[(b, a)] += 1
+    neighbours = collections.defaultdict(dict)
+    for (a, b), s in shared.items():
+        neighbours[a][b] = s
+    strongest = {b: sorted(ns.items(), key=lambda x: (-x[1], x[0]))[:10] for b, ns in neighbours.items()}
+    titles = pt.groupby("person_id").size()
+    expected = {}
+    for a in titles[titles >= 2].index:
+        scores = collections.defaultdict(lambda: [0, 0])
+        for b, s1 in neighbours.get(a, {}).items():
+            for c, s2 in strongest[b]:
+                if c != a and c not in neighbours[a]:
+                    scores[c][0] += 1
+                    scores[c][1] += s1 * s2
+        ranked = sorted(scores.items(), key=lambda x: (-x[1][1], -x[1][0], x[0]))[:10]
+        for rank, (c, (bridges, score)) in enumerate(ranked, 1):
+            expected[(a, rank)] = (c, bridges, score)
+    got = {
+        (r.person_id, r.rank): (r.candidate_id, r.bridges, r.score)
+        for r in network.collaborator_recommendation(cat).collect()
+    }
+    assert got == expected
