@@ -70,9 +70,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` lists every member_id (members without groups are their own
     component); ``edges`` holds distinct (group_id, member_id).  Labels start
-    as the member's own id and every round takes, per group, the smallest
-    label of its members and hands it back to them, until no label changes.
-    Returns ``member_id, component_id``.
+    as the member's own id.  Every round takes, per group, the smallest label
+    of its members and hands it back to them, then lets each member jump to
+    its label's label (a label is always a member of the same component), so
+    long chains collapse in a logarithmic number of rounds.  Stops when no
+    label changes.  Returns ``member_id, component_id``.
     """
     labels = _persist_step(nodes.select("member_id", F.col("member_id").alias("label")))
     for _ in range(max_rounds):
@@ -80,12 +82,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             edges.join(labels, "member_id").groupBy("group_id").agg(F.min("label").alias("_gl"))
         )
         offered = edges.join(group_label, "group_id").groupBy("member_id").agg(F.min("_gl").alias("_offer"))
-        updated = labels.join(offered, "member_id", "left").select(
+        propagated = labels.join(offered, "member_id", "left").select(
             "member_id",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
         )
-        updated = _persist_step(updated)
+        hops = propagated.select(F.col("member_id").alias("label"), F.col("label").alias("_jump"))
+        jumped = F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label")))
+        updated = _persist_step(
+            propagated.join(hops, "label", "left").select(
+                "member_id", jumped.alias("label"), (jumped < F.col("_old")).alias("_changed")
+            )
+        )
         stable = updated.where(F.col("_changed")).isEmpty()
         labels = updated.select("member_id", "label")
         if stable:
