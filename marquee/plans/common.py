@@ -19,11 +19,6 @@ def movie_ids(titles: DataFrame) -> DataFrame:
     return movies(titles).select("title_id")
 
 
-def rated(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Titles that have a ratings row (title ids are unique on both sides)."""
-    return titles.join(ratings, "title_id")
-
-
 def with_category(credits: DataFrame, categories: Iterable[str]) -> DataFrame:
     cats = list(categories)
     if len(cats) == 1:
