@@ -9,7 +9,7 @@ import pytest
 from conftest import data_path
 
 from marquee.catalog import Catalog, load_catalog_tables
-from marquee.plans import credits, genres, people, profile, quality, regions, series, sketches, titles
+from marquee.plans import credits, genres, network, people, profile, quality, regions, series, sketches, titles
 
 ANALYSES = {
     "top_rated_recent_titles": lambda c: titles.top_rated_recent_titles(c),
@@ -62,9 +62,31 @@ def test_building_analyses_starts_no_job(spark):
         sc.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("name", sorted(ANALYSES))
-def test_plan_is_jvm_only_without_cartesian_products(cat, name):
-    plan = physical_plan(ANALYSES[name](cat))
+PARAMS = {
+    "person_id_by_name": {"name": "Dorren Valecourt"},
+    "directors_of_actor": {"name": "Dorren Valecourt"},
+    "collaborators_of_actor": {"name": "Dorren Valecourt"},
+    "actor_filmography": {"person_id": "nm0000007"},
+    "recent_genre_ratings": {"as_of_year": 2025},
+    "localised_title_search": {"q": "lantern"},
+}
+LAZY_MODULES = (titles, genres, regions, series, people, credits, profile, quality, sketches)
+
+
+def _lazy_analyses():
+    for module in LAZY_MODULES:
+        for name, fn in sorted(vars(module).items()):
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+                code = fn.__code__
+                if code.co_argcount == 1 and code.co_varnames[0] == "cat":
+                    yield pytest.param(fn, id=name)
+    yield pytest.param(network.similar_titles_by_cast, id="similar_titles_by_cast")
+    yield pytest.param(network.collaborator_recommendation, id="collaborator_recommendation")
+
+
+@pytest.mark.parametrize("fn", list(_lazy_analyses()))
+def test_plan_is_jvm_only_without_cartesian_products(cat, fn):
+    plan = physical_plan(fn(cat, **PARAMS.get(fn.__name__, {})))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
 
