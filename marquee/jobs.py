@@ -95,6 +95,7 @@ high_rated_movies_by_region = catalog_job(regions.high_rated_movies_by_region)
 region_language_alias_counts = catalog_job(regions.region_language_alias_counts)
 title_region_reach = catalog_job(regions.title_region_reach)
 localised_title_search = catalog_job(regions.localised_title_search, q=STANDARD_RUN.search_text)
+title_language_coverage = catalog_job(regions.title_language_coverage)
 
 # Series
 season_summary = catalog_job(series.season_summary)
@@ -102,6 +103,7 @@ series_overview = catalog_job(series.series_overview)
 season_rating_change = catalog_job(series.season_rating_change)
 episode_numbering_issues = catalog_job(series.episode_numbering_issues)
 series_cast_regulars = catalog_job(series.series_cast_regulars)
+series_airing_gaps = catalog_job(series.series_airing_gaps)
 
 # People
 person_id_by_name = catalog_job(people.person_id_by_name, name=STANDARD_RUN.subject_name)
@@ -124,6 +126,7 @@ known_for_resolved = catalog_job(people.known_for_resolved)
 director_writer_pairs = catalog_job(people.director_writer_pairs)
 director_actor_pairs = catalog_job(people.director_actor_pairs)
 collaborator_counts = catalog_job(people.collaborator_counts)
+person_genre_affinity = catalog_job(people.person_genre_affinity)
 
 # Credits
 character_word_search = catalog_job(credits.character_word_search)

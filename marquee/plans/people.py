@@ -583,3 +583,37 @@ SELECT a.person_id, count(DISTINCT a.title_id) AS titles,
 FROM pt a LEFT JOIN pt b ON a.title_id = b.title_id
 GROUP BY a.person_id
 """
+
+
+def person_genre_affinity(cat: Catalog) -> DataFrame:
+    """Per credited person and genre: the person's distinct titles in that
+    genre and their share of the person's titles that have a genre list.
+
+    Counts are made per (person, genre), which is small per person, and the
+    per-person total is joined back on those few rows.
+    """
+    pt = cat.credits.where(F.col("person_id").isNotNull()).select("person_id", "title_id").distinct()
+    with_genres = pt.join(
+        cat.titles.where(F.col("genres").isNotNull()).select("title_id", F.array_distinct("genres").alias("g")), "title_id"
+    )
+    per_genre = (
+        with_genres.select("person_id", F.explode("g").alias("genre"))
+        .groupBy("person_id", "genre")
+        .agg(F.count(F.lit(1)).alias("titles"))
+    )
+    totals = with_genres.groupBy("person_id").agg(F.count(F.lit(1)).alias("_total"))
+    return per_genre.join(totals, "person_id").select(
+        "person_id", "genre", "titles", (F.col("titles") / F.col("_total")).alias("share")
+    )
+
+
+PERSON_GENRE_AFFINITY_SQL = """
+WITH pt AS (SELECT DISTINCT c.person_id, c.title_id, list_distinct(t.genres) AS g
+            FROM credits c JOIN titles t ON t.title_id = c.title_id
+            WHERE c.person_id IS NOT NULL AND t.genres IS NOT NULL),
+totals AS (SELECT person_id, count(*) AS total FROM pt GROUP BY person_id),
+per_genre AS (SELECT person_id, genre, count(*) AS titles
+              FROM (SELECT person_id, unnest(g) AS genre FROM pt) GROUP BY 1, 2)
+SELECT p.person_id, p.genre, p.titles, p.titles / t.total AS share
+FROM per_genre p JOIN totals t ON t.person_id = p.person_id
+"""

@@ -105,3 +105,29 @@ SELECT DISTINCT title_id, matched_text FROM (
   UNION ALL SELECT title_id, local_title FROM aliases)
 WHERE contains(lower(matched_text), lower('lantern'))
 """
+
+
+def title_language_coverage(cat: Catalog) -> DataFrame:
+    """Per known title with localised titles: its distinct languages (sorted),
+    how many, and whether one of its localised titles is the original."""
+    per_language = cat.aliases.groupBy("title_id", "language").agg(
+        F.max(F.coalesce("is_original", F.lit(False))).alias("_orig")
+    )
+    per_title = per_language.groupBy("title_id").agg(
+        F.array_sort(F.collect_list("language")).alias("languages"),
+        F.count("language").alias("language_count"),
+        F.max("_orig").alias("has_original"),
+    )
+    return cat.titles.select("title_id", "title").join(per_title, "title_id").select(
+        "title_id", "title", "languages", "language_count", "has_original"
+    )
+
+
+TITLE_LANGUAGE_COVERAGE_SQL = """
+SELECT t.title_id, t.title,
+       list_sort(coalesce(list(DISTINCT a.language) FILTER (WHERE a.language IS NOT NULL), []::VARCHAR[])) AS languages,
+       count(DISTINCT a.language) AS language_count,
+       bool_or(coalesce(a.is_original, FALSE)) AS has_original
+FROM titles t JOIN aliases a ON a.title_id = t.title_id
+GROUP BY t.title_id, t.title
+"""

@@ -194,3 +194,37 @@ SELECT series_id, rank, person_id, episodes FROM (
         GROUP BY 1, 2))
 WHERE rank <= 5
 """
+
+
+def series_airing_gaps(cat: Catalog) -> DataFrame:
+    """Per series with dated episodes: first and last episode start year,
+    the years in between that have an episode, and the gap years without one.
+    Episodes are reduced to distinct (series, year) rows first."""
+    years = (
+        cat.episodes.where(F.col("series_id").isNotNull())
+        .select("title_id", "series_id")
+        .join(cat.titles.where(F.col("start_year").isNotNull()).select("title_id", "start_year"), "title_id")
+        .select("series_id", "start_year")
+        .distinct()
+    )
+    return (
+        years.groupBy("series_id")
+        .agg(
+            F.min("start_year").alias("first_year"),
+            F.max("start_year").alias("last_year"),
+            F.count(F.lit(1)).alias("years_with_episodes"),
+        )
+        .withColumn(
+            "gap_years", (F.col("last_year") - F.col("first_year") + 1 - F.col("years_with_episodes")).cast("long")
+        )
+    )
+
+
+SERIES_AIRING_GAPS_SQL = """
+SELECT e.series_id, min(t.start_year) AS first_year, max(t.start_year) AS last_year,
+       count(DISTINCT t.start_year) AS years_with_episodes,
+       max(t.start_year) - min(t.start_year) + 1 - count(DISTINCT t.start_year) AS gap_years
+FROM episodes e JOIN titles t ON t.title_id = e.title_id
+WHERE e.series_id IS NOT NULL AND t.start_year IS NOT NULL
+GROUP BY e.series_id
+"""
