@@ -242,30 +242,39 @@ approx_distinct_titles_per_person = catalog_job(sketches.approx_distinct_titles_
 approx_frequent_people = catalog_job(sketches.approx_frequent_people)
 
 
-# Streaming: the dump folder is watched for files of the dump; each job keeps
-# its table and checkpoint under the shared folder, so a rerun resumes.
+# Streaming: the dump folder is watched for files of the dump.  Each job keeps
+# its table and checkpoint under the shared folder, per application, so a
+# rerun within the application resumes where it stopped and a new application
+# starts from a clean state.  Call marquee.streaming.jobs directly to choose
+# long-lived folders.
+def _stream_root(spark: SparkSession, purpose: str, dump_dir: str) -> tuple[str, str]:
+    return streams.stream_paths(
+        work_path(spark, purpose, os.path.abspath(dump_dir), spark.sparkContext.applicationId)
+    )
+
+
 def stream_ingest_credits(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Append arriving credit rows, normalised, to the staged credits table exactly once."""
-    table, checkpoint = streams.stream_paths(work_path(spark, "stream_ingest_credits", os.path.abspath(dump_dir)))
+    table, checkpoint = _stream_root(spark, "stream_ingest_credits", dump_dir)
     return streams.ingest_credits_stream(spark, dump_dir, table, checkpoint)
 
 
 def stream_credits_per_title(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Keep credit rows per known title current while credits stream in."""
-    table, checkpoint = streams.stream_paths(work_path(spark, "stream_credits_per_title", os.path.abspath(dump_dir)))
+    table, checkpoint = _stream_root(spark, "stream_credits_per_title", dump_dir)
     titles_df = Catalog.from_dumps(spark, dump_dir).titles
     return streams.credits_per_title_stream(spark, dump_dir, titles_df, table, checkpoint)
 
 
 def stream_titles_per_person(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Keep each person's distinct credited titles current while credits stream in."""
-    table, checkpoint = streams.stream_paths(work_path(spark, "stream_titles_per_person", os.path.abspath(dump_dir)))
+    table, checkpoint = _stream_root(spark, "stream_titles_per_person", dump_dir)
     return streams.titles_per_person_stream(spark, dump_dir, table, checkpoint)
 
 
 def stream_good_movies_by_year(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Keep yearly counts of movies rated above 7 current while ratings stream in."""
-    table, checkpoint = streams.stream_paths(work_path(spark, "stream_good_movies_by_year", os.path.abspath(dump_dir)))
+    table, checkpoint = _stream_root(spark, "stream_good_movies_by_year", dump_dir)
     titles_df = Catalog.from_dumps(spark, dump_dir).titles
     return streams.good_movies_by_year_stream(spark, dump_dir, titles_df, table, checkpoint)
 
