@@ -69,7 +69,7 @@ def directors_of_actor(cat: Catalog, *, name: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("shared_titles"))
     )
     return named(directors, cat.people).select("person_id", "name", "shared_titles").orderBy(
-        F.col("shared_titles").desc()
+        F.col("shared_titles").desc(), "person_id"
     )
 
 
@@ -138,7 +138,7 @@ def frequent_actor_pairs(cat: Catalog) -> DataFrame:
             "actor_2",
             "num_movies_together",
         )
-        .orderBy(F.col("num_movies_together").desc())
+        .orderBy(F.col("num_movies_together").desc(), "actor_1_id", "actor_2_id")
     )
 
 
@@ -195,7 +195,7 @@ def most_productive_writers(cat: Catalog) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("num_movies"))
     )
     return named(writers, cat.people).select("person_id", "name", "num_movies").orderBy(
-        F.col("num_movies").desc()
+        F.col("num_movies").desc(), "person_id"
     )
 
 
@@ -221,7 +221,7 @@ def directors_of_top_titles(cat: Catalog, *, min_rating: float = 8.0, after_year
     )
     return named(rows, cat.people).select(
         "person_id", "name", "title_id", "title", "start_year", "rating"
-    ).orderBy(F.col("rating").desc())
+    ).orderBy(F.col("rating").desc(), "title_id", "person_id")
 
 
 DIRECTORS_OF_TOP_TITLES_SQL = """
@@ -252,7 +252,7 @@ def actor_debuts(cat: Catalog) -> DataFrame:
     )
     return named(first, cat.people).select(
         "person_id", "name", "title_id", "title", "start_year", "rating"
-    ).orderBy(F.col("rating").desc())
+    ).orderBy(F.col("rating").desc(), "person_id")
 
 
 ACTOR_DEBUTS_SQL = """
@@ -285,7 +285,7 @@ def actors_by_high_rated_movies(cat: Catalog, *, min_rating: float = 7.5) -> Dat
     )
     return named(per_actor, cat.people).select(
         "person_id", "name", "high_rated_movie_count", "total_movie_count", "avg_total_movie_rating"
-    ).orderBy(F.col("high_rated_movie_count").desc())
+    ).orderBy(F.col("high_rated_movie_count").desc(), "person_id")
 
 
 ACTORS_BY_HIGH_RATED_MOVIES_SQL = """
@@ -312,7 +312,7 @@ def titles_per_person(cat: Catalog, *, title_types=COUNTED_TITLE_TYPES) -> DataF
         .agg(F.count(F.lit(1)).alias("film_count"))
     )
     return named(per_person, cat.people).select("person_id", "name", "film_count").orderBy(
-        F.col("film_count").desc()
+        F.col("film_count").desc(), "person_id"
     )
 
 

@@ -14,7 +14,7 @@ def top_rated_recent_titles(cat: Catalog, *, min_rating: float = 8.0, after_year
     """Titles of any type rated above ``min_rating`` that started after ``after_year``, best first."""
     t = cat.titles.where(F.col("start_year") > after_year).select("title_id", "title", "start_year")
     r = cat.ratings.where(F.col("rating") > min_rating).select("title_id", "rating")
-    return t.join(r, "title_id").orderBy(F.col("rating").desc())
+    return t.join(r, "title_id").orderBy(F.col("rating").desc(), "title_id")
 
 
 TOP_RATED_RECENT_TITLES_SQL = """
@@ -37,7 +37,7 @@ def long_high_rated_movies(
     return (
         t.join(r, "title_id")
         .select("title_id", "title", "start_year", "runtime_minutes", "rating")
-        .orderBy(F.col("rating").desc())
+        .orderBy(F.col("rating").desc(), "title_id")
     )
 
 
