@@ -16,6 +16,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.sources.schemas import TableSpec
 
+# Column layout of each Parquet dump file read in this process.  Spark infers
+# a Parquet schema with a job of its own; remembering it makes opening the same
+# dump again (once per analysis) a metadata-only step.
+_PARQUET_SCHEMAS: dict[str, StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    schema = _PARQUET_SCHEMAS.get(path)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _PARQUET_SCHEMAS[path] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
 
 def bind_by_position(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename a raw dump's columns to the layout's names, by position."""
@@ -56,7 +70,7 @@ def read_dump(spark: SparkSession, dump_dir: str, spec: TableSpec, fmt: str = "p
     country lookup is ``<dump>.csv``).
     """
     if fmt == "parquet":
-        return bind_by_position(spark.read.parquet(os.path.join(dump_dir, f"{spec.dump}.parquet")), spec)
+        return bind_by_position(_read_parquet(spark, os.path.join(dump_dir, f"{spec.dump}.parquet")), spec)
     if fmt == "tsv":
         ext = "tsv" if spec.delimiter == "\t" else "csv"
         return read_delimited_dump(spark, os.path.join(dump_dir, f"{spec.dump}.{ext}"), spec)
