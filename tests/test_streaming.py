@@ -79,3 +79,55 @@ def test_good_movies_by_year_stream(spark, scratch):
     _deliver("title_ratings", source, range(1, 4))
     got = good_movies_by_year_stream(spark, source, cat.titles, table, checkpoint, max_files_per_trigger=1)
     assert rows_of(got.toPandas()) == rows_of(title_plans.good_movies_by_year(cat).toPandas())
+
+
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    """A stream that fails after writing a batch but before committing it
+    replays that batch on restart; the changelog must end as if it ran once."""
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from marquee.streaming.changelog import batch_writer, latest_values
+    from marquee.streaming.sources import typed_stream
+    from marquee.sources.schemas import CREDITS
+
+    source = os.path.join(scratch, "in")
+    table, checkpoint = stream_paths(os.path.join(scratch, "job"))
+    _deliver("title_principals", source, range(0, 4))
+    write = batch_writer(table)
+    failed = []
+
+    def write_then_fail_once(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped after writing, before the commit")
+
+    def run(writer):
+        counts = (
+            typed_stream(spark, source, CREDITS, max_files_per_trigger=1)
+            .where(F.col("title_id").isNotNull())
+            .groupBy("title_id")
+            .agg(F.count(F.lit(1)).alias("entry_count"))
+        )
+        query = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(writer)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        except Exception:
+            pass
+        return query.exception()
+
+    assert run(write_then_fail_once) is not None and failed == [1]
+    assert run(write) is None
+    schema = StructType([StructField("title_id", StringType()), StructField("entry_count", LongType())])
+    got = latest_values(spark, table, ["title_id"], schema)
+    cat = Catalog.from_dumps(spark, data_path("sf0.001"))
+    expected = cat.credits.where(F.col("title_id").isNotNull()).groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("entry_count")
+    )
+    assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
