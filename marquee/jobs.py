@@ -9,13 +9,12 @@ directly to choose other parameters.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-import os
-
 from marquee.catalog import Catalog, load_catalog_tables
 from marquee.plans import (
     credits,

@@ -1,7 +1,7 @@
 """People: careers, collaborators, leading roles and writers.
 
-Person ids are strongly skewed (one host holds about a tenth of all credits),
-so people are counted first and names are attached to the aggregates, where
+Person ids are strongly skewed (the host of a daily show can hold a large
+share of all credits), so people are counted first and names are attached to the aggregates, where
 each person is one row.  Where a subject person is chosen by name, the id is
 a scalar subquery: the plan stays lazy and the lookup runs once.
 """

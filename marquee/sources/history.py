@@ -25,7 +25,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marquee.catalog import Catalog
 from marquee.sources.schemas import SPECS_BY_NAME
@@ -50,7 +49,7 @@ def _with_fingerprint(df: DataFrame) -> DataFrame:
     return df.select(row.alias(_ROW), F.sha2(F.to_json(row), 256).alias(_FP))
 
 
-def _log(spark: SparkSession, history_dir: str, table: str, schema: StructType) -> DataFrame | None:
+def _log(spark: SparkSession, history_dir: str, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(os.path.join(history_dir, table))
     except AnalysisException:
@@ -72,7 +71,7 @@ def _state(log: DataFrame, before: int | None = None, upto: int | None = None) -
 def table_as_of(spark: SparkSession, history_dir: str, table: str, delivery: int | None = None) -> DataFrame:
     """The table as it was after ``delivery`` (the latest when None)."""
     spec = SPECS_BY_NAME[table]
-    log = _log(spark, history_dir, table, spec.schema)
+    log = _log(spark, history_dir, table)
     if log is None:
         return spark.createDataFrame([], spec.schema)
     state = _state(log, upto=delivery)
@@ -90,12 +89,8 @@ def refresh_table(
         .groupBy(_FP)
         .agg(F.first(_ROW).alias(_ROW), F.count(F.lit(1)).alias("copies"))
     )
-    log = _log(spark, history_dir, table, spec.schema)
-    if log is None:
-        empty = spark.createDataFrame([], incoming.schema)
-        current = empty
-    else:
-        current = _state(log, before=delivery)
+    log = _log(spark, history_dir, table)
+    current = spark.createDataFrame([], incoming.schema) if log is None else _state(log, before=delivery)
     old = current.select(_FP, F.col(_ROW).alias("_old_row"), F.col("copies").alias("_old"))
     new = incoming.select(_FP, F.col(_ROW).alias("_new_row"), F.col("copies").alias("_new"))
     diff = old.join(new, _FP, "full_outer").select(
