@@ -8,6 +8,8 @@ a scalar subquery: the plan stays lazy and the lookup runs once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,19 +39,24 @@ SELECT min(person_id) AS person_id FROM people WHERE name = 'Dorren Valecourt' H
 """
 
 
-def _filmography_ids(cat: Catalog, person: Column) -> DataFrame:
-    """Distinct known titles, any type, where ``person`` is credited as actor."""
+def _filmography_ids(cat: Catalog, person: Column, categories: Sequence[str] = ("actor",)) -> DataFrame:
+    """Distinct known titles, any type, where ``person`` has a credit in one
+    of ``categories`` (by default exactly ``actor``)."""
     return (
-        cat.credits.where((F.col("person_id") == person) & (F.col("category") == "actor"))
+        with_category(cat.credits, categories)
+        .where(F.col("person_id") == person)
         .select("title_id")
         .distinct()
         .join(cat.titles.select("title_id"), "title_id", "left_semi")
     )
 
 
-def actor_filmography(cat: Catalog, *, person_id: str) -> DataFrame:
-    """Titles of any type in which ``person_id`` is credited as ``actor``."""
-    return _filmography_ids(cat, F.lit(person_id)).join(cat.titles.select("title_id", "title"), "title_id")
+def actor_filmography(cat: Catalog, *, person_id: str, categories: Sequence[str] = ("actor",)) -> DataFrame:
+    """Titles of any type in which ``person_id`` is credited as ``actor``
+    (or in one of ``categories``)."""
+    return _filmography_ids(cat, F.lit(person_id), categories).join(
+        cat.titles.select("title_id", "title"), "title_id"
+    )
 
 
 ACTOR_FILMOGRAPHY_SQL = """
@@ -58,10 +65,11 @@ WHERE t.title_id IN (SELECT title_id FROM credits WHERE person_id = 'nm0000007'
 """
 
 
-def directors_of_actor(cat: Catalog, *, name: str) -> DataFrame:
+def directors_of_actor(cat: Catalog, *, name: str, categories: Sequence[str] = ("actor",)) -> DataFrame:
     """For the actor called ``name``: per crew-listed director, how many of
-    the actor's titles they directed (a director listed twice counts twice)."""
-    film = _filmography_ids(cat, _subject_id(cat, name))
+    the actor's titles they directed (a director listed twice counts twice).
+    ``categories`` widens which of the subject's credits count."""
+    film = _filmography_ids(cat, _subject_id(cat, name), categories)
     directors = (
         cat.crew.join(film, "title_id", "left_semi")
         .select(F.explode("directors").alias("person_id"))
@@ -84,11 +92,11 @@ GROUP BY d.person_id, p.name ORDER BY shared_titles DESC
 """
 
 
-def collaborators_of_actor(cat: Catalog, *, name: str) -> DataFrame:
+def collaborators_of_actor(cat: Catalog, *, name: str, categories: Sequence[str] = ("actor",)) -> DataFrame:
     """Distinct names of everyone else credited, in any category, on the
     titles of the actor called ``name``."""
     subject = _subject_id(cat, name)
-    film = _filmography_ids(cat, subject)
+    film = _filmography_ids(cat, subject, categories)
     others = (
         cat.credits.join(film, "title_id", "left_semi")
         .where(F.col("person_id") != subject)
@@ -107,9 +115,10 @@ WHERE c.title_id IN (SELECT title_id FROM film) AND c.person_id <> (SELECT id FR
 """
 
 
-def frequent_actor_pairs(cat: Catalog) -> DataFrame:
+def frequent_actor_pairs(cat: Catalog, *, distinct_titles: bool = False) -> DataFrame:
     """Pairs of actors or actresses sharing movies, weighted by credit rows:
     in a movie where p has a rows and q has b rows the pair gains a * b.
+    With ``distinct_titles`` every shared movie counts once instead.
 
     Credits are first collapsed to one weighted row per (movie, person), then
     paired with the bucketed self-join, so a huge cast is spread over many
@@ -119,7 +128,7 @@ def frequent_actor_pairs(cat: Catalog) -> DataFrame:
         with_category(cat.credits, ACTING)
         .join(movie_ids(cat.titles), "title_id", "left_semi")
         .groupBy("title_id", "person_id")
-        .agg(F.count(F.lit(1)).alias("w"))
+        .agg((F.lit(1) if distinct_titles else F.count(F.lit(1))).cast("long").alias("w"))
     )
     pairs = (
         member_pairs(weighted, "title_id", "person_id", "w")
@@ -266,14 +275,20 @@ WHERE rn = 1 ORDER BY rating DESC
 """
 
 
-def actors_by_high_rated_movies(cat: Catalog, *, min_rating: float = 7.5) -> DataFrame:
-    """Per actor (category ``actor`` only): credits in rated movies rated
-    above ``min_rating``, all rated-movie credits and their mean rating, for
-    actors with at least one such credit.  One pass with conditional counts."""
+def actors_by_high_rated_movies(
+    cat: Catalog, *, min_rating: float = 7.5, categories: Sequence[str] = ("actor",), distinct_titles: bool = False
+) -> DataFrame:
+    """Per actor (category ``actor`` only, unless ``categories`` says
+    otherwise): credits in rated movies rated above ``min_rating``, all
+    rated-movie credits and their mean rating, for actors with at least one
+    such credit.  With ``distinct_titles`` a movie counts once per person
+    however many credits they hold in it.  One pass with conditional counts."""
     rated_movies = movie_ids(cat.titles).join(cat.ratings.select("title_id", "rating"), "title_id")
+    acting = with_category(cat.credits, categories).select("title_id", "person_id")
+    if distinct_titles:
+        acting = acting.distinct()
     per_actor = (
-        with_category(cat.credits, ["actor"])
-        .select("title_id", "person_id")
+        acting
         .join(rated_movies, "title_id")
         .groupBy("person_id")
         .agg(

@@ -65,15 +65,26 @@ _STAT_FIELDS = (
 )
 
 
-def column_stats(df: DataFrame, table_name: str) -> DataFrame:
+DEFAULT_TEXT_MARKERS = ("", MISSING_MARKER)
+DEFAULT_NUMERIC_MARKER = -1
+
+
+def column_stats(
+    df: DataFrame,
+    table_name: str,
+    text_markers: Iterable[str] = DEFAULT_TEXT_MARKERS,
+    numeric_marker: float | None = DEFAULT_NUMERIC_MARKER,
+) -> DataFrame:
     """One row per column: type name, table rows, missing values and, for
     numeric columns, non-NULL count, mean, sample standard deviation, min and
-    max (NULL statistics for other types).  One scan of ``df``."""
+    max (NULL statistics for other types).  One scan of ``df``.  The missing
+    markers are those of :func:`missing_predicate`."""
+    markers = tuple(text_markers)
     fields = df.schema.fields
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(missing_predicate(c, f.dataType)).alias(f"_m{i}"))
+        aggs.append(F.count_if(missing_predicate(c, f.dataType, markers, numeric_marker)).alias(f"_m{i}"))
         if is_numeric(f.dataType):
             aggs += [
                 F.count(c).alias(f"_n{i}"),
@@ -186,12 +197,18 @@ def profile_numeric(cat: Catalog) -> DataFrame:
     return _union(frames)
 
 
-def profile_missing(cat: Catalog) -> DataFrame:
+def profile_missing(
+    cat: Catalog,
+    *,
+    text_markers: Iterable[str] = DEFAULT_TEXT_MARKERS,
+    numeric_marker: float | None = DEFAULT_NUMERIC_MARKER,
+) -> DataFrame:
     """Missing values per column with the type-specific markers."""
+    markers = tuple(text_markers)
     frames = []
     for name, df in _profiled(cat).items():
         aggs = [
-            F.count_if(missing_predicate(F.col(f"`{f.name}`"), f.dataType)).alias(f"_m{i}")
+            F.count_if(missing_predicate(F.col(f"`{f.name}`"), f.dataType, markers, numeric_marker)).alias(f"_m{i}")
             for i, f in enumerate(df.schema.fields)
         ]
         rows = F.array(
@@ -229,10 +246,17 @@ PROFILE_COLUMNS = (
 )
 
 
-def profile_catalog(cat: Catalog) -> DataFrame:
+def profile_catalog(
+    cat: Catalog,
+    *,
+    text_markers: Iterable[str] = DEFAULT_TEXT_MARKERS,
+    numeric_marker: float | None = DEFAULT_NUMERIC_MARKER,
+) -> DataFrame:
     """Full profile of the seven tables: type, counts, numeric statistics,
     missing values and cardinality, one row per (table, column)."""
-    stats = _union([column_stats(df, name) for name, df in _profiled(cat).items()])
+    stats = _union(
+        [column_stats(df, name, text_markers, numeric_marker) for name, df in _profiled(cat).items()]
+    )
     distinct = profile_cardinality(cat)
     return stats.join(distinct, ["table_name", "column_name"], "left").select(*PROFILE_COLUMNS)
 

@@ -10,10 +10,11 @@ from marquee.functions.text import contains_ignoring_case
 from marquee.plans.common import movies
 
 
-def high_rated_movies_by_region(cat: Catalog, *, min_rating: float = 7.0) -> DataFrame:
+def high_rated_movies_by_region(cat: Catalog, *, min_rating: float = 7.0, distinct_titles: bool = False) -> DataFrame:
     """Per region: localised-title rows of movies rated above ``min_rating``
     (two aliases in one region count twice), their mean rating, and the
-    country name (NULL for codes missing from the lookup).
+    country name (NULL for codes missing from the lookup).  With
+    ``distinct_titles`` each movie counts once per region instead.
 
     Aggregating before the lookup join keeps that join at one row per region.
     """
@@ -22,10 +23,11 @@ def high_rated_movies_by_region(cat: Catalog, *, min_rating: float = 7.0) -> Dat
         .select("title_id")
         .join(cat.ratings.where(F.col("rating") > min_rating).select("title_id", "rating"), "title_id")
     )
+    aliases = cat.aliases.where(F.col("region").isNotNull()).select("title_id", "region")
+    if distinct_titles:
+        aliases = aliases.distinct()
     per_region = (
-        cat.aliases.where(F.col("region").isNotNull())
-        .select("title_id", "region")
-        .join(good, "title_id")
+        aliases.join(good, "title_id")
         .groupBy("region")
         .agg(F.count(F.lit(1)).alias("movie_count"), F.avg("rating").alias("average_rating"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,15 @@ from marquee.operators.topk import top_k_per_group
 from marquee.plans.common import movies
 
 
-def top_rated_recent_titles(cat: Catalog, *, min_rating: float = 8.0, after_year: int = 2010) -> DataFrame:
-    """Titles of any type rated above ``min_rating`` that started after ``after_year``, best first."""
-    t = cat.titles.where(F.col("start_year") > after_year).select("title_id", "title", "start_year")
+def top_rated_recent_titles(
+    cat: Catalog, *, min_rating: float = 8.0, after_year: int = 2010, title_types: Sequence[str] | None = None
+) -> DataFrame:
+    """Titles rated above ``min_rating`` that started after ``after_year``,
+    best first; of any type unless ``title_types`` names some."""
+    t = cat.titles.where(F.col("start_year") > after_year)
+    if title_types is not None:
+        t = t.where(F.col("title_type").isin(list(title_types)))
+    t = t.select("title_id", "title", "start_year")
     r = cat.ratings.where(F.col("rating") > min_rating).select("title_id", "rating")
     return t.join(r, "title_id").orderBy(F.col("rating").desc(), "title_id")
 

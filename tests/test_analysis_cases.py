@@ -171,3 +171,24 @@ def test_ordered_outputs(spark, ):
     lead = people.top_lead_actors(cat, after_year=2010).collect()
     assert [r.rank for r in lead] == [1, 2, 3, 4]
     assert [r.person_id for r in lead] == ["nm0", "nm1", "nm2", "nm3"]
+
+
+def test_optional_population_and_counting_rules(spark):
+    cat = catalog(
+        spark,
+        titles=[title("tt01", year=2016), title("tt02", "tvEpisode", year=2016)],
+        ratings=[("tt01", 9.0, 1), ("tt02", 9.0, 1)],
+        aliases=[("tt01", 1, "a", "QA", None, None, None, None), ("tt01", 2, "b", "QA", None, None, None, None)],
+        credits=[credit("tt01", 1, "nm1"), credit("tt01", 2, "nm1"), credit("tt01", 3, "nm2", "actress")],
+        people=[person("nm1", "A"), person("nm2", "B")],
+    )
+    assert titles.top_rated_recent_titles(cat, title_types=["movie"]).count() == 1
+    assert titles.top_rated_recent_titles(cat).count() == 2
+    by_region = regions.high_rated_movies_by_region(cat, distinct_titles=True).collect()
+    assert [(r.region, r.movie_count) for r in by_region] == [("QA", 1)]
+    assert people.frequent_actor_pairs(cat).first().num_movies_together == 2
+    assert people.frequent_actor_pairs(cat, distinct_titles=True).first().num_movies_together == 1
+    rows = people.actors_by_high_rated_movies(cat, categories=["actor", "actress"], distinct_titles=True).collect()
+    assert sorted((r.person_id, r.total_movie_count) for r in rows) == [("nm1", 1), ("nm2", 1)]
+    assert people.actor_filmography(cat, person_id="nm2").count() == 0
+    assert people.actor_filmography(cat, person_id="nm2", categories=["actress"]).count() == 1

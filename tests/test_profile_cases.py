@@ -29,3 +29,11 @@ def test_approx_cardinality_is_close(spark):
     df = spark.range(20000).select((F.col("id") % 5000).cast("string").alias("v"), F.lit(None).cast("string").alias("n"))
     got = {r.column_name: r.distinct_estimate for r in approx_text_cardinality(df, "t").collect()}
     assert abs(got["v"] - 5000) <= 250 and got["n"] == 0
+
+
+def test_missing_markers_are_parameters(spark):
+    df = spark.createDataFrame([("n/a", 0), ("x", -1), (None, None)], "s string, i int")
+    stats = {r.column_name: r.missing_count for r in column_stats(df, "t", ("n/a",), 0).collect()}
+    assert stats == {"s": 2, "i": 2}
+    plain = {r.column_name: r.missing_count for r in column_stats(df, "t", (), None).collect()}
+    assert plain == {"s": 1, "i": 1}
