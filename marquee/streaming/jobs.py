@@ -1,6 +1,7 @@
 """Streaming catalogue jobs.
 
-Each job reads dump files as they land in ``source_dir``, keeps its progress
+Each job reads dump files as they land in ``source_dir`` (Parquet, or
+tab-separated text with ``fmt="tsv"``), keeps its progress
 and state in ``checkpoint_dir`` and its output under ``table_dir``.  Run with
 an ``availableNow`` trigger it processes every file present and stops, so it
 can be scheduled like a batch job; a stop at any point followed by a restart
@@ -29,6 +30,7 @@ def ingest_credits_stream(
     checkpoint_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Append every arriving credit row, normalised, to a Parquet table.
 
@@ -37,7 +39,7 @@ def ingest_credits_stream(
     row lands exactly once across restarts; repeated rows stay repeated.
     """
     rows = typed_stream(
-        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, fmt=fmt
     )
     run_to_completion(
         rows.writeStream.format("parquet")
@@ -59,6 +61,7 @@ def credits_per_title_stream(
     checkpoint_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Running credit rows per title while credits stream in.
 
@@ -68,7 +71,7 @@ def credits_per_title_stream(
     titles.
     """
     rows = typed_stream(
-        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, fmt=fmt
     )
     counts = rows.where(F.col("title_id").isNotNull()).groupBy("title_id").agg(
         F.count(F.lit(1)).alias("entry_count")
@@ -92,6 +95,7 @@ def titles_per_person_stream(
     checkpoint_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Running number of distinct titles per person while credits stream in.
 
@@ -100,7 +104,7 @@ def titles_per_person_stream(
     raise a count.
     """
     rows = typed_stream(
-        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        spark, source_dir, CREDITS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, fmt=fmt
     )
     counts = (
         rows.where(F.col("person_id").isNotNull())
@@ -130,11 +134,12 @@ def good_movies_by_year_stream(
     from_year: int = 2000,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Running count of movies rated above ``min_rating`` per year from
     ``from_year`` while ratings stream in; titles are a static table."""
     rows = typed_stream(
-        spark, source_dir, RATINGS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        spark, source_dir, RATINGS, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger, fmt=fmt
     )
     years = movies(titles).where(F.col("start_year") >= from_year).select("title_id", "start_year")
     counts = (

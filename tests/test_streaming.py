@@ -131,3 +131,20 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
         F.count(F.lit(1)).alias("entry_count")
     )
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
+
+
+def test_tab_separated_files_stream_in(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    table = pq.read_table(os.path.join(data_path("sf0.001"), "title_principals.parquet")).to_pylist()
+    columns = ["tconst", "ordering", "nconst", "category", "job", "characters"]
+    half = len(table) // 2
+    for i, part in enumerate((table[:half], table[half:])):
+        with open(os.path.join(source, f"title_principals-{i}.tsv"), "w", encoding="utf-8") as f:
+            f.write("\t".join(columns) + "\n")
+            for row in part:
+                f.write("\t".join("" if row[c] is None else row[c] for c in columns) + "\n")
+    out, checkpoint = stream_paths(os.path.join(scratch, "job"))
+    got = ingest_credits_stream(spark, source, out, checkpoint, fmt="tsv", max_files_per_trigger=1)
+    expected = Catalog.from_dumps(spark, data_path("sf0.001")).credits
+    assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
