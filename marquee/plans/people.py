@@ -115,18 +115,23 @@ WHERE c.title_id IN (SELECT title_id FROM film) AND c.person_id <> (SELECT id FR
 """
 
 
-def frequent_actor_pairs(cat: Catalog, *, distinct_titles: bool = False) -> DataFrame:
+def frequent_actor_pairs(
+    cat: Catalog, *, distinct_titles: bool = False, require_character: bool = False
+) -> DataFrame:
     """Pairs of actors or actresses sharing movies, weighted by credit rows:
     in a movie where p has a rows and q has b rows the pair gains a * b.
-    With ``distinct_titles`` every shared movie counts once instead.
+    With ``distinct_titles`` every shared movie counts once instead; with
+    ``require_character`` only credits that name a character count.
 
     Credits are first collapsed to one weighted row per (movie, person), then
     paired with the bucketed self-join, so a huge cast is spread over many
     tasks.  Names are joined last; the inner joins drop unknown people.
     """
+    acting = with_category(cat.credits, ACTING)
+    if require_character:
+        acting = acting.where(F.col("characters").isNotNull())
     weighted = (
-        with_category(cat.credits, ACTING)
-        .join(movie_ids(cat.titles), "title_id", "left_semi")
+        acting.join(movie_ids(cat.titles), "title_id", "left_semi")
         .groupBy("title_id", "person_id")
         .agg((F.lit(1) if distinct_titles else F.count(F.lit(1))).cast("long").alias("w"))
     )

@@ -192,3 +192,15 @@ def test_optional_population_and_counting_rules(spark):
     assert sorted((r.person_id, r.total_movie_count) for r in rows) == [("nm1", 1), ("nm2", 1)]
     assert people.actor_filmography(cat, person_id="nm2").count() == 0
     assert people.actor_filmography(cat, person_id="nm2", categories=["actress"]).count() == 1
+
+
+def test_pairs_can_require_a_character(spark):
+    cat = catalog(
+        spark,
+        titles=[title("tt01")],
+        credits=[credit("tt01", 1, "nm1", characters='["A"]'), credit("tt01", 2, "nm2"), credit("tt01", 3, "nm3", characters='["C"]')],
+        people=[person("nm1", "A"), person("nm2", "B"), person("nm3", "C")],
+    )
+    assert people.frequent_actor_pairs(cat).count() == 3
+    only = people.frequent_actor_pairs(cat, require_character=True).collect()
+    assert [(r.actor_1_id, r.actor_2_id) for r in only] == [("nm1", "nm3")]
