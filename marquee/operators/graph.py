@@ -19,12 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
-
-
-def _persist_step(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from marquee.session import materialize as _persist_step
 
 
 def bfs_distances(edges: DataFrame, source: Column, max_rounds: int = 10_000) -> DataFrame:

@@ -11,6 +11,7 @@ from marquee.operators.lookup import person_by_name
 from marquee.operators.pairs import member_pairs
 from marquee.operators.topk import top_k_per_group
 from marquee.plans.common import movie_ids, with_category
+from marquee.session import materialize
 
 
 def _person_title_edges(cat: Catalog) -> DataFrame:
@@ -62,12 +63,28 @@ def person_rank(cat: Catalog, *, damping: float = 0.85) -> DataFrame:
     return pagerank(edges, damping=damping).select(F.col("node").alias("person_id"), "score")
 
 
-def similar_titles_by_cast(cat: Catalog, *, k: int = 5) -> DataFrame:
+def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200) -> DataFrame:
     """For each movie, the ``k`` other movies whose casts (actors, actresses
-    and self credits) overlap it most by Jaccard similarity.
+    and self credits) overlap it most by Jaccard similarity, ties to the
+    lower title id.
 
-    Shared cast counts come from pairing the movies of each person with the
-    bucketed pair join, so a prolific person is spread over many tasks.
+    Pairing the movies of every person would cost the square of the busiest
+    person's movie count.  Instead people with more than ``heavy_movies``
+    movies are *heavy*:
+
+    * movies are paired only through light people (bucketed pair join);
+    * each movie keeps the sorted list of its heavy people, so the heavy part
+      of any candidate's overlap is an array intersection;
+    * a heavy person also offers each of their movies their ``k + 1`` movies
+      with the smallest casts (then lowest ids).  For a movie with one heavy
+      person this is exact: any movie sharing only that person scores
+      1 / (a + b - 1), which falls with its cast size b;
+    * a movie with several heavy people is certified when its k-th score
+      beats the best any unseen candidate could reach; the few that are not
+      are compared with every movie of their heavy people.
+
+    Exact for every threshold; the threshold only moves work between the
+    paths.
     """
     cast = (
         with_category(cat.credits, ("actor", "actress", "self"))
@@ -76,28 +93,97 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5) -> DataFrame:
         .join(movie_ids(cat.titles), "title_id", "left_semi")
         .distinct()
     )
-    sizes = cast.groupBy("title_id").agg(F.count(F.lit(1)).alias("_size"))
-    shared = (
-        member_pairs(cast, "person_id", "title_id")
-        .groupBy("member_1", "member_2")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    sizes = cast.groupBy("title_id").agg(F.count(F.lit(1)).alias("size"))
+    degree = cast.groupBy("person_id").agg(F.count(F.lit(1)).alias("_deg"))
+    with_degree = cast.join(degree, "person_id")
+    light = with_degree.where(F.col("_deg") <= heavy_movies).select("title_id", "person_id")
+    heavy = with_degree.where(F.col("_deg") > heavy_movies).select("title_id", "person_id")
+    hubs = heavy.groupBy("title_id").agg(F.array_sort(F.collect_list("person_id")).alias("hubs"))
+    movies = sizes.join(hubs, "title_id", "left").select(
+        "title_id", "size", F.coalesce("hubs", F.array().cast("array<string>")).alias("hubs")
     )
-    s1 = sizes.select(F.col("title_id").alias("member_1"), F.col("_size").alias("_s1"))
-    s2 = sizes.select(F.col("title_id").alias("member_2"), F.col("_size").alias("_s2"))
-    scored = shared.join(s1, "member_1").join(s2, "member_2").withColumn(
-        "similarity", F.col("shared") / (F.col("_s1") + F.col("_s2") - F.col("shared"))
+
+    light_pairs = (
+        member_pairs(light, "person_id", "title_id")
+        .groupBy("member_1", "member_2")
+        .agg(F.count(F.lit(1)).alias("_light"))
     )
-    both = scored.select(
-        F.col("member_1").alias("title_id"), F.col("member_2").alias("similar_title_id"), "shared", "similarity"
+    light_both = light_pairs.select(
+        F.col("member_1").alias("title_id"), F.col("member_2").alias("similar_title_id"), "_light"
     ).unionByName(
-        scored.select(
-            F.col("member_2").alias("title_id"), F.col("member_1").alias("similar_title_id"), "shared", "similarity"
+        light_pairs.select(F.col("member_2").alias("title_id"), F.col("member_1").alias("similar_title_id"), "_light")
+    )
+
+    by_hub = heavy.join(sizes, "title_id").select(F.col("person_id").alias("hub"), "title_id", "size")
+    prefix = top_k_per_group(by_hub, ["hub"], [F.col("size"), F.col("title_id")], k + 1, rank_col="_r")
+    offered = (
+        heavy.select("title_id", F.col("person_id").alias("hub"))
+        .join(prefix.select("hub", F.col("title_id").alias("similar_title_id")), "hub")
+        .where(F.col("title_id") != F.col("similar_title_id"))
+        .select("title_id", "similar_title_id")
+    )
+
+    m = movies.select("title_id", F.col("size").alias("_a"), F.col("hubs").alias("_ha"))
+    c = movies.select(F.col("title_id").alias("similar_title_id"), F.col("size").alias("_b"), F.col("hubs").alias("_hb"))
+
+    def score(pairs: DataFrame) -> DataFrame:
+        """Exact overlap and similarity of (title_id, similar_title_id, _light)."""
+        shared = F.col("_light") + F.size(F.array_intersect("_ha", "_hb"))
+        return pairs.join(m, "title_id").join(c, "similar_title_id").select(
+            "title_id",
+            "similar_title_id",
+            shared.cast("long").alias("shared"),
+            (shared / (F.col("_a") + F.col("_b") - shared)).alias("similarity"),
+        )
+
+    def candidates(light_part: DataFrame, other: DataFrame) -> DataFrame:
+        """Union of light pairs and other pairs, one row each with the light
+        overlap (0 for pairs that share no light person)."""
+        return (
+            light_part.unionByName(other.select("title_id", "similar_title_id", F.lit(0).cast("long").alias("_light")))
+            .groupBy("title_id", "similar_title_id")
+            .agg(F.max("_light").alias("_light"))
+        )
+
+    order = [F.col("similarity").desc(), F.col("similar_title_id")]
+    # Scored once for every movie and again for the uncertain ones: keep it.
+    enumerated_pairs = materialize(candidates(light_both, offered))
+    top = top_k_per_group(score(enumerated_pairs), ["title_id"], order, k)
+
+    # Certify movies with several heavy people: an unseen candidate shares at
+    # most h of them and has a cast at least as large as the k+1-th offered
+    # movie of each, so it scores at most h / (a + b_min - h).
+    kth = top.where(F.col("rank") == k).select("title_id", F.col("similarity").alias("_kth"))
+    cut = (
+        prefix.where(F.col("_r") == k + 1)
+        .select("hub", F.col("size").alias("_b_cut"))
+    )
+    bounds = (
+        heavy.select("title_id", F.col("person_id").alias("hub"))
+        .join(cut, "hub")
+        .groupBy("title_id")
+        .agg(F.min("_b_cut").alias("_b_min"))
+        .join(movies, "title_id")
+        .where(F.size("hubs") >= 2)
+        .select(
+            "title_id",
+            (F.size("hubs") / (F.col("size") + F.col("_b_min") - F.size("hubs"))).alias("_bound"),
         )
     )
-    top = top_k_per_group(
-        both, ["title_id"], [F.col("similarity").desc(), F.col("similar_title_id")], k
+    uncertain = bounds.join(kth, "title_id", "left").where(
+        F.col("_kth").isNull() | (F.col("_kth") <= F.col("_bound"))
+    ).select("title_id")
+    full = (
+        heavy.join(uncertain, "title_id", "left_semi")
+        .select("title_id", F.col("person_id").alias("hub"))
+        .join(by_hub.select("hub", F.col("title_id").alias("similar_title_id")), "hub")
+        .where(F.col("title_id") != F.col("similar_title_id"))
+        .select("title_id", "similar_title_id")
     )
-    return top.select("title_id", "rank", "similar_title_id", "shared", "similarity")
+    rescored = score(candidates(enumerated_pairs.join(uncertain, "title_id", "left_semi"), full))
+    settled = top.join(uncertain, "title_id", "left_anti")
+    redone = top_k_per_group(rescored, ["title_id"], order, k)
+    return settled.unionByName(redone).select("title_id", "rank", "similar_title_id", "shared", "similarity")
 
 
 SIMILAR_TITLES_BY_CAST_SQL = """

@@ -50,3 +50,10 @@ def work_path(spark: SparkSession, purpose: str, *parts: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "marquee", purpose, digest)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its
+    lineage; for results that several branches of one job reuse."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

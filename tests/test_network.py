@@ -130,3 +130,16 @@ def test_recommendations_match_brute_force(spark):
         for r in network.collaborator_recommendation(cat).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("threshold", [1, 3])
+def test_cast_similarity_is_exact_through_heavy_people(spark, threshold):
+    from marquee.sources.ingest import with_catalog
+
+    from conftest import duck, rows_of
+
+    path = data_path("sf0.01")
+    cat = Catalog.from_dumps(spark, path)
+    expected = duck(path).execute(with_catalog(network.SIMILAR_TITLES_BY_CAST_SQL)).df()
+    got = network.similar_titles_by_cast(cat, heavy_movies=threshold).toPandas()
+    assert rows_of(got) == rows_of(expected)
