@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_search, inverted_index, near_duplicates, packing, subwords
+from marquee.llm import (
+    exact_search,
+    inverted_index,
+    licenses,
+    main_text,
+    near_duplicates,
+    packing,
+    passages,
+    subwords,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +68,29 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how its wording differs."""
+    return licenses.license_notices(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+#: One document in four, by a checksum of its id, never trains the toxicity model.
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score; those from 0.3 on count as toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(f"not {HELD_OUT}"))
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
