@@ -193,7 +193,8 @@ def _chained(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "low", "high", "runs"])
 
     found = docs.mapInArrow(seed_rows, "seed long, doc_id long, at int")
-    shared = (
+    # Written first, so that the join deals its rows anew and a seed that very many documents have can be split.
+    shared = materialize(
         found.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")

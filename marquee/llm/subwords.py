@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import word_ids
+from marquee.llm.words import id_type, word_ids
 
 
 def encode_documents(
@@ -32,7 +32,7 @@ def encode_documents(
     tokenizer_json: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = 16_000_000,
+    block_bytes: int = 8_000_000,
 ) -> DataFrame:
     """The token ids of every whole text, without special tokens around it.
 
@@ -45,7 +45,7 @@ def encode_documents(
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
+    blocks, dtype = 1 + size // block_bytes, id_type(len(pieces(tokenizer_json)))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,7 @@ def encode_documents(
         for packed in lists["words"]:
             asked = zstandard.decompress(packed.as_py()).split(b" ")
             for w in set(asked).difference(met):
-                met[w] = words.__missing__(w)
+                met[w] = words.of_word(w)
             ids = [met[w] for w in asked]
             counts = np.fromiter(map(len, ids), "<u4", len(ids)) // words.dtype.itemsize
             out.append((squeeze.compress(counts.tobytes()), squeeze.compress(b"".join(ids))))
@@ -87,7 +87,7 @@ def encode_documents(
 
     def put_in_place(packs: pa.Table, encoded: pa.Table) -> pa.Table:
         texts = _texts(packs)
-        lists, dtype, of_word = _distinct_words(texts, blocks), word_ids(tokenizer_json).dtype, {}
+        lists, of_word = _distinct_words(texts, blocks), {}
         for row in encoded.to_pylist():
             counts = np.frombuffer(zstandard.decompress(row["counts"]), "<u4")
             ids = np.frombuffer(zstandard.decompress(row["ids"]), dtype).astype("<u4").tobytes()
@@ -146,8 +146,8 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(tokenizer_json)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                some = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 200):
+                some = batch.slice(start, 200)
                 ids = (np.frombuffer(i.as_py(), "<u4").tolist() for i in some["ids"])
                 texts = pa.array([" ".join(map(table.__getitem__, i)) for i in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([some["doc_id"], some["ids"], texts], ["doc_id", "ids", "text"])

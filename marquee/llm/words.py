@@ -32,7 +32,7 @@ class WordIds(dict):
     At most ``remember`` words are kept; beyond that it starts afresh.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, remember: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, remember: int = 300_000):
         self.tokenizer, self.model, self.dtype, self.remember = tokenizer, tokenizer.model, dtype, remember
         self.letters = byte_letters()
         # The short way for plain words holds for tokenizers that lower-case and split as PLAIN_PIECE does.
@@ -45,12 +45,16 @@ class WordIds(dict):
         pieces = PLAIN_PIECE.findall(word.lower())
         return [t.id for p in pieces for t in self.model.tokenize(p if p.isascii() else p.translate(self.letters))]
 
+    def of_word(self, word: bytes) -> bytes:
+        """A word's ids, worked out anew."""
+        text = word.decode("utf-8", "replace")
+        ids = self.of_plain(text) if self.short and PLAIN_WORD.fullmatch(text) else self.of_any(text)
+        return np.array(ids, self.dtype).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.remember:
             self.clear()
-        text = word.decode("utf-8", "replace")
-        ids = self.of_plain(text) if self.short and PLAIN_WORD.fullmatch(text) else self.of_any(text)
-        self[word] = out = np.array(ids, self.dtype).tobytes()
+        self[word] = out = self.of_word(word)
         return out
 
     def of_text(self, text: bytes | None) -> bytes:
