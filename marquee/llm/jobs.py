@@ -60,8 +60,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and of the text decoded from them."""
-    tokenizer = vocabulary()
-    decoded = subwords.decode_documents(subwords.encode_documents(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = subwords.encode_documents(read_table(spark, data_dir, "documents"), vocabulary(), decode=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

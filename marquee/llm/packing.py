@@ -148,11 +148,11 @@ def pack_documents(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer_json)
         for batch in batches:
-            where = [project(np.frombuffer(words.of_text(t.as_py()), words.dtype)) for t in batch["text"]]
+            where = [project(np.frombuffer(i, words.dtype)) for i in words.of_texts(t.as_py() for t in batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array(where, pa.list_(pa.float64())), batch["spread"]], ["place", "spread"])
 
     rows = docs.count()
-    drawn = docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=3).limit(2 * sample_rows)
+    drawn = docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=3)
     drawn = drawn.mapInArrow(place, "place array<double>, spread long").toPandas()
     places = np.array(drawn["place"].tolist()).reshape(-1, AXES) if len(drawn) else np.zeros((1, AXES))
     steps = np.quantile(places, np.arange(1, 1 << AXIS_BITS) / (1 << AXIS_BITS), axis=0).T
@@ -170,19 +170,18 @@ def pack_documents(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = [words.of_text(t.as_py()) for t in batch["text"]]
+            ids = list(words.of_texts(t.as_py() for t in batch["text"]))
             where = np.stack([project(np.frombuffer(i, words.dtype)) for i in ids])
             key = curve_keys(where, batch["spread"].to_numpy())
             task = np.searchsorted(ranges, key, side="right")
             columns = [batch["doc_id"], pa.array(task, pa.int32()), pa.array(key), pa.array([i + end for i in ids], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "task", "key", "ids"])
 
+    dtype = word_ids(tokenizer_json).dtype
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = word_ids(tokenizer_json).dtype
         open_parts, sequence = [], None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             sequence = (batch["task"][0].as_py() << 40) if sequence is None else sequence
             ids = [np.frombuffer(i.as_py(), dtype).astype("<u4") for i in batch["ids"]]
             new = [Part(d, 0, len(i), i) for d, i in zip(batch["doc_id"], ids, strict=True)]

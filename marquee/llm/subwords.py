@@ -33,6 +33,7 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = 8_000_000,
+    decode: bool = False,
 ) -> DataFrame:
     """The token ids of every whole text, without special tokens around it.
 
@@ -40,7 +41,8 @@ def encode_documents(
     white space.  Returns ``doc_id, ids`` (little-endian unsigned 32-bit) for
     every row; a NULL text counts as empty and has no ids.  Repeated rows are
     encoded one by one; an empty table gives no rows.  ``block_bytes`` is the
-    size of text that one task handles at a time.
+    size of text that one task handles at a time.  With ``decode``, the ids' text is
+    added as :func:`decode_documents` would, without another pass.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
@@ -77,8 +79,8 @@ def encode_documents(
         words, squeeze, met, out = word_ids(tokenizer_json), zstandard.ZstdCompressor(level=1), {}, []
         for packed in lists["words"]:
             asked = zstandard.decompress(packed.as_py()).split(b" ")
-            for w in set(asked).difference(met):
-                met[w] = words.of_word(w)
+            new = list(set(asked).difference(met))
+            met.update(zip(new, words.of_words(new), strict=True))
             ids = [met[w] for w in asked]
             counts = np.fromiter(map(len, ids), "<u4", len(ids)) // words.dtype.itemsize
             out.append((squeeze.compress(counts.tobytes()), squeeze.compress(b"".join(ids))))
@@ -96,7 +98,8 @@ def encode_documents(
             of_word.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
         made = [b"".join(map(of_word.__getitem__, t.split())) for t in texts]
         doc_ids = pa.chunked_array([c.flatten() for c in packs["doc_ids"].chunks], packs.schema.field("doc_ids").type.value_type)
-        return pa.table({"doc_id": doc_ids, "ids": pa.array(made, pa.large_binary()).cast(pa.binary())})
+        columns = {"doc_id": doc_ids, "ids": pa.array(made, pa.binary())}
+        return pa.table(columns | ({"text": decode_ids(columns["ids"], tokenizer_json)} if decode else {}))
 
     packs = docs.mapInArrow(pack, f"block long, doc_ids array<{kind}>, sizes array<int>, texts binary")
     encoded = (
@@ -105,7 +108,9 @@ def encode_documents(
         .groupBy("part")
         .applyInArrow(encode_words, "block long, part long, counts binary, ids binary")
     )
-    return packs.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_in_place, f"doc_id {kind}, ids binary")
+    return packs.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+        put_in_place, f"doc_id {kind}, ids binary" + ", text string" * decode
+    )
 
 
 def _texts(packs: pa.Table) -> list[bytes]:
@@ -136,6 +141,12 @@ def pieces(tokenizer_json: str) -> list[str | None]:
     return [by_id.get(i) for i in range(max(by_id) + 1)]
 
 
+def decode_ids(ids: pa.Array, tokenizer_json: str) -> pa.Array:
+    """Join each row's ids with the vocabulary and the pieces with spaces."""
+    table = pieces(tokenizer_json)
+    return pa.array((" ".join(map(table.__getitem__, np.frombuffer(i.as_py(), "<u4").tolist())) for i in ids), pa.string())
+
+
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """The text of every row's ``ids``: their pieces, special ones included, with a space between.
 
@@ -144,12 +155,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces(tokenizer_json)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                some = batch.slice(start, 200)
-                ids = (np.frombuffer(i.as_py(), "<u4").tolist() for i in some["ids"])
-                texts = pa.array([" ".join(map(table.__getitem__, i)) for i in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([some["doc_id"], some["ids"], texts], ["doc_id", "ids", "text"])
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+            yield batch.append_column("text", decode_ids(batch["ids"], tokenizer_json))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, text string")

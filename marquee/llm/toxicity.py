@@ -119,7 +119,7 @@ class ToxicityModel(NamedTuple):
 
 
 def learn_toxicity(
-    docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, max_terms: int = 20_000, voters: int = 300
+    docs: DataFrame, labelled: DataFrame, sample_rows: int = 10_000, max_terms: int = 20_000, voters: int = 300
 ) -> ToxicityModel:
     """Train on the texts of ``docs`` whose ``doc_id`` is in ``labelled``.
 
@@ -152,9 +152,10 @@ def learn_toxicity(
             yield pa.RecordBatch.from_arrays([batch["toxic"], found], ["toxic", "terms"])
 
     kind = examples.schema["toxic"].dataType.simpleString()
-    sample = examples.mapInArrow(list_terms, f"toxic {kind}, terms array<int>").toPandas()
-    labels = sample["toxic"].to_numpy(np.float64) if len(sample) else np.zeros(0)
-    weights, offset = _fit(labels, list(sample["terms"]), len(names) * len(LEVELS), voters)
+    sample = examples.mapInArrow(list_terms, f"toxic {kind}, terms array<int>").toArrow().combine_chunks()
+    labels, terms = sample["toxic"].to_numpy().astype(np.float64), sample["terms"].combine_chunks()
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), np.asarray(terms.value_lengths()))
+    weights, offset = _fit(labels, rows, np.asarray(terms.flatten()), len(names) * len(LEVELS), voters)
     used = {t: i for t, i in known.items() if t in PATTERNS or weights[i * len(LEVELS) : (i + 1) * len(LEVELS)].any()}
     return ToxicityModel(used, weights, offset)
 
@@ -182,15 +183,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     return docs.mapInArrow(score, StructType([*docs.schema, StructField(column, DoubleType())]))
 
 
-def _fit(labels: np.ndarray, terms: list[np.ndarray], width: int, voters: int) -> tuple[np.ndarray, float]:
-    """Weight of every term and the intercept."""
+def _fit(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray, width: int, voters: int) -> tuple[np.ndarray, float]:
+    """Weight of every term and the intercept; example ``rows[i]`` has ``terms[i]``."""
     rate = labels.mean() if len(labels) else 0.0
     if rate in (0.0, 1.0):
         return np.zeros(width), np.inf if rate else -np.inf
-    rows = np.repeat(np.arange(len(labels)), [len(t) for t in terms])
-    terms = np.concatenate(terms).astype(np.int64)
     often = np.bincount(terms, minlength=width)
-    toxic = np.bincount(terms, labels[rows], minlength=width)
+    toxic = np.bincount(terms[labels[rows] > 0], minlength=width)
     clean = often - toxic
     # Evidence that toxic texts have a term more often; the bar rises with the number of terms tried.
     evidence = toxic * np.log(np.maximum(toxic, 1) / np.maximum(rate * often, 1e-9)) + clean * np.log(

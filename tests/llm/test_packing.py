@@ -27,9 +27,8 @@ def test_curve_visits_every_cell_in_single_steps(axes, bits):
 def test_ids_equal_the_tokenizers_own(vocabulary):
     tokenizer, words = Tokenizer.from_str(vocabulary), word_ids(vocabulary)
     texts = ["", "Plain words, here.", "it's 2x<|endoftext|>y \x1c\x0b z é É İΣ", "á ́b 你好😀 ½²", "!'S <|start 'll"]
-    for text in texts:
-        got = np.frombuffer(words.of_text(text.encode()), words.dtype).tolist()
-        assert got == tokenizer.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts * 2, words.of_texts(t.encode() for t in texts * 2), strict=True):
+        assert np.frombuffer(ids, words.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert words.short
 
 

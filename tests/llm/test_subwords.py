@@ -16,7 +16,9 @@ def test_round_trip_equals_the_tokenizers_own(spark, block_bytes):
     texts = ["Some plain words, and some.", None, "", " \n\t", "É é\x1cz it's<|endoftext|>", "\x85   ", "long " * 5000, *["copy of this"] * 40]
     rows = [(i, t, f"x{i}") for i, t in enumerate(texts)] + [(3, texts[3], "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(4)
-    got = decode_documents(encode_documents(docs, content, block_bytes=block_bytes), content).collect()
+    encoded = encode_documents(docs, content, block_bytes=block_bytes, decode=True)
+    got = decode_documents(encoded, content).collect()
+    assert sorted(encoded.collect()) == sorted(got)
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
     for r in got:
         ids = tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
