@@ -123,7 +123,7 @@ def pack_documents(
     end_id: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample_rows: int = 10_000,
+    sample_rows: int = 4_000,
 ) -> DataFrame:
     """Pack every document's token ids, each ended by ``end_id``, into sequences of ``size``.
 

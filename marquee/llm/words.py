@@ -76,11 +76,10 @@ class WordIds(dict):
         return self.new.setdefault(word, bytearray())
 
     def fill(self) -> None:
-        words = list(self.new)
-        for word, ids in zip(words, self.of_words(words), strict=True):
-            self.new[word][:] = ids
-            if len(self) < self.remember:
-                self[word] = ids
+        ids = self.of_words(list(self.new))
+        for place, found in zip(self.new.values(), ids, strict=True):
+            place += found
+        self.update(islice(zip(self.new, ids, strict=True), max(0, self.remember - len(self))))
         self.new.clear()
 
     def of_texts(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
