@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # The dumps write a missing value as a backslash followed by a capital N.
 MISSING_MARKER = "\\N"
 
-_INT_TEXT = r"^[0-9]{1,9}$"
-_DECIMAL_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_INT_TEXT = r"^[0-9]{1,9}\z"
+_DECIMAL_TEXT = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def present(raw: Column) -> Column:

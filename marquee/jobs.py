@@ -30,7 +30,7 @@ from marquee.plans import (
     sketches,
     titles,
 )
-from marquee.session import work_path
+from marquee.session import run_path, work_path
 from marquee.sources.raw import read_raw_dumps
 from marquee.sources.sinks import read_csv, write_csv
 from marquee.streaming import jobs as streams
@@ -117,6 +117,7 @@ actor_debuts = catalog_job(people.actor_debuts)
 actors_by_high_rated_movies = catalog_job(people.actors_by_high_rated_movies)
 titles_per_person = catalog_job(people.titles_per_person)
 top_people_per_category = catalog_job(people.top_people_per_category)
+person_decade_activity = catalog_job(people.person_decade_activity)
 person_career_summary = catalog_job(people.person_career_summary)
 director_track_record = catalog_job(people.director_track_record)
 age_at_first_credit = catalog_job(people.age_at_first_credit)
@@ -133,6 +134,7 @@ participants_with_title_totals = catalog_job(credits.participants_with_title_tot
 credit_rank_in_title = catalog_job(credits.credit_rank_in_title)
 titles_without_writers = catalog_job(credits.titles_without_writers)
 director_coverage = catalog_job(credits.director_coverage)
+title_credit_completeness = catalog_job(credits.title_credit_completeness)
 credits_per_title = catalog_job(credits.credits_per_title)
 
 
@@ -167,7 +169,7 @@ approx_profile_cardinality = catalog_job(profile.approx_profile_cardinality)
 
 def profile_catalog(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Profile all seven tables in one run and store the profile as a table."""
-    path = work_path(spark, "profile", os.path.abspath(dump_dir))
+    path = run_path(spark, "profile")
     return profile.write_profile(Catalog.from_dumps(spark, dump_dir), path)
 
 
@@ -176,6 +178,11 @@ referential_integrity_report = catalog_job(quality.referential_integrity_report)
 crew_credit_consistency = catalog_job(quality.crew_credit_consistency)
 
 
+def profile_table(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Profile of one analysis result, the career summary of every person."""
+    return profile.profile_table(people.person_career_summary(Catalog.from_dumps(spark, dump_dir)))
+
+
 def unparsable_value_report(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Per typed raw column: missing fields, unparsable fields, smallest bad text."""
     return quality.unparsable_value_report(read_raw_dumps(spark, dump_dir))
@@ -189,38 +196,36 @@ def credit_duplicate_report(spark: SparkSession, dump_dir: str) -> DataFrame:
 # Staging, sinks and the main run
 def load_catalog(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stage the eight typed tables as Parquet; one row per table with its rows."""
-    stage = work_path(spark, "catalog", os.path.abspath(dump_dir))
+    stage = run_path(spark, "catalog")
     return load_catalog_tables(spark, dump_dir, stage)
 
 
 def sink_csv(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Write the titles table as headed CSV and read the folder back."""
     titles_df = Catalog.from_dumps(spark, dump_dir).titles
-    path = work_path(spark, "titles_csv", os.path.abspath(dump_dir))
+    path = run_path(spark, "titles_csv")
     write_csv(titles_df, path)
     return read_csv(spark, path, titles_df.schema)
 
 
 def export_reports(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Stage the catalogue once, then write all 26 standard reports as CSV."""
-    key = os.path.abspath(dump_dir)
-    stage = work_path(spark, "catalog", key)
+    stage = run_path(spark, "catalog")
     load_catalog_tables(spark, dump_dir, stage)
     return reports.export_reports(
         Catalog.from_stage(spark, stage),
-        work_path(spark, "reports", key),
+        run_path(spark, "reports"),
         reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year),
     )
 
 
 def catalog_report_run(spark: SparkSession, dump_dir: str) -> DataFrame:
     """The main run: stage, profile and write all 26 standard reports."""
-    key = os.path.abspath(dump_dir)
     return reports.catalog_report_run(
         spark,
         dump_dir,
-        work_path(spark, "report_run", key),
-        work_path(spark, "report_run_stage", key),
+        run_path(spark, "report_run"),
+        run_path(spark, "report_run_stage"),
         reports.standard_reports(STANDARD_RUN.subject_name, STANDARD_RUN.as_of_year),
     )
 

@@ -16,9 +16,12 @@ number per iteration (a count or a change), never the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import component_of_linked
 from marquee.session import materialize as _persist_step
 
 
@@ -28,72 +31,43 @@ def bfs_distances(edges: DataFrame, source: Column, max_rounds: int = 10_000) ->
     ``edges`` holds distinct (group_id, member_id) rows of the bipartite graph
     (titles and people).  Returns ``member_id, distance`` with the source at 0.
     ``source`` is a column expression for the source id (a literal or a scalar
-    subquery); a NULL source gives no rows.
+    subquery); a NULL source gives no rows.  Raises a RuntimeError if people are
+    still being reached after ``max_rounds`` hops.
     """
-    spark = edges.sparkSession
+    spark, edges = edges.sparkSession, _persist_step(edges)
     frontier = _persist_step(
         spark.range(1).select(source.alias("member_id")).where(F.col("member_id").isNotNull())
     )
-    visited = frontier.select("member_id", F.lit(0).alias("distance"))
-    seen_groups = spark.createDataFrame([], "group_id string")
-    distance = 0
-    while distance < max_rounds:
-        groups = (
-            edges.join(frontier, "member_id", "left_semi")
-            .select("group_id")
-            .distinct()
-            .join(seen_groups, "group_id", "left_anti")
-        )
+    rounds, seen_groups = [frontier], []
+    while not frontier.isEmpty():
+        if len(rounds) > max_rounds:
+            raise RuntimeError(f"people are still being reached after {max_rounds} hops; raise max_rounds")
+        groups = edges.join(frontier, "member_id", "left_semi").select("group_id").distinct()
+        if seen_groups:
+            groups = groups.join(reduce(DataFrame.unionByName, seen_groups), "group_id", "left_anti")
         groups = _persist_step(groups)
-        distance += 1
-        reached = (
-            edges.join(groups, "group_id", "left_semi")
-            .select("member_id")
-            .distinct()
-            .join(visited.select("member_id"), "member_id", "left_anti")
-        )
-        frontier = _persist_step(reached)
-        if frontier.isEmpty():
-            break
-        visited = _persist_step(visited.unionByName(frontier.select("member_id", F.lit(distance).alias("distance"))))
-        seen_groups = _persist_step(seen_groups.unionByName(groups))
-    return visited
+        seen_groups.append(groups)
+        reached = edges.join(groups, "group_id", "left_semi").select("member_id").distinct()
+        frontier = _persist_step(reached.join(reduce(DataFrame.unionByName, rounds), "member_id", "left_anti"))
+        rounds.append(frontier)
+    return reduce(DataFrame.unionByName, [r.select("member_id", F.lit(d).alias("distance")) for d, r in enumerate(rounds)])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest member id of each member's component in the bipartite graph.
 
     ``nodes`` lists every member_id (members without groups are their own
-    component); ``edges`` holds distinct (group_id, member_id).  Labels start
-    as the member's own id.  Every round takes, per group, the smallest label
-    of its members and hands it back to them, then lets each member jump to
-    its label's label (a label is always a member of the same component), so
-    long chains collapse in a logarithmic number of rounds.  Stops when no
-    label changes.  Returns ``member_id, component_id``.
+    component); ``edges`` holds (group_id, member_id).  Linking each member to
+    the smallest one of its group connects what the group connects, so the
+    links are as many as the edges.  Returns ``member_id, component_id``; raises
+    a RuntimeError if ``max_rounds`` don't suffice.
     """
-    labels = _persist_step(nodes.select("member_id", F.col("member_id").alias("label")))
-    for _ in range(max_rounds):
-        group_label = (
-            edges.join(labels, "member_id").groupBy("group_id").agg(F.min("label").alias("_gl"))
-        )
-        offered = edges.join(group_label, "group_id").groupBy("member_id").agg(F.min("_gl").alias("_offer"))
-        propagated = labels.join(offered, "member_id", "left").select(
-            "member_id",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-        )
-        hops = propagated.select(F.col("member_id").alias("label"), F.col("label").alias("_jump"))
-        jumped = F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label")))
-        updated = _persist_step(
-            propagated.join(hops, "label", "left").select(
-                "member_id", jumped.alias("label"), (jumped < F.col("_old")).alias("_changed")
-            )
-        )
-        stable = updated.where(F.col("_changed")).isEmpty()
-        labels = updated.select("member_id", "label")
-        if stable:
-            break
-    return labels.select("member_id", F.col("label").alias("component_id"))
+    edges = _persist_step(edges)
+    first = edges.groupBy("group_id").agg(F.min("member_id").alias("first_id"))
+    labels = component_of_linked(edges.join(first, "group_id").select("member_id", "first_id"), max_rounds)
+    return nodes.join(labels.withColumnRenamed("node", "member_id"), "member_id", "left").select(
+        "member_id", F.coalesce("component_id", "member_id").alias("component_id")
+    )
 
 
 def pagerank(
@@ -113,7 +87,8 @@ def pagerank(
     stops once it is below ``tolerance``.  Each block shrinks the remaining
     error by about ``damping ** check_every`` (0.44 for the defaults), so the
     relative error left per score is about ``tolerance`` (0.1%).
-    Returns ``node, score`` summing to 1.
+    Returns ``node, score`` summing to 1; raises a RuntimeError if scores
+    still change after ``max_rounds``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
@@ -150,5 +125,5 @@ def pagerank(
             .first()["d"]
         )
         if delta is not None and delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"scores still change by {delta:.2g} after {max_rounds} rounds; raise max_rounds or tolerance")

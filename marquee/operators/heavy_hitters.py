@@ -1,69 +1,17 @@
-"""Frequent values with bounded memory: mergeable Misra-Gries summaries.
-
-Each task reads its rows in Arrow batches and keeps at most ``k`` counters:
-after adding a batch's value counts it subtracts the (k+1)-th largest
-counter from all of them and drops those that fall to zero.  Summaries of
-different tasks are merged by adding counters (a grouped sum).  Every
-estimate is then an undercount by at most n / (k + 1), where n is the
-number of rows, and any value holding more than n / (k + 1) rows survives.
-Only ``k`` rows per task cross the network, whatever the skew.
-"""
+"""Values that hold a large share of a table's rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Merged summary of ``column``: ``value, estimate`` (undercounts by at
-    most n / (k + 1)) and one row with ``value`` NULL and ``is_total`` true
-    whose ``estimate`` is the exact number of rows n."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counts = values.dropna().value_counts()
-            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame(
-            {
-                "value": list(counters.index.astype(str)) + [None],
-                "estimate": list(counters.values.astype("int64")) + [total],
-                "is_total": [False] * len(counters) + [True],
-            }
-        )
-
-    per_task = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        summarise, "value string, estimate long, is_total boolean"
-    )
-    return per_task.groupBy("is_total", "value").agg(F.sum("estimate").alias("estimate"))
-
-
-def frequent_values(df: DataFrame, column: str, min_share: float, slack: float) -> DataFrame:
-    """Values holding at least ``min_share`` of the rows, never those below
-    ``min_share - slack``, each with a count within ``slack / 2`` of the rows.
+def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
+    """Non-NULL values holding at least ``min_share`` of all rows: ``value, rows``.
 
-    Uses ``k = ceil(2 / slack)`` counters, so estimates undercount by at most
-    ``slack / 2`` of n, and reports values whose estimate reaches
-    ``min_share - slack / 2``.
+    A count per value, which each task pre-aggregates before the shuffle, so a
+    value that fills a third of the table costs one row per task.
     """
-    k = int(-(-2 // slack))
-    summary = misra_gries(df, column, k)
-    n = summary.where(F.col("is_total")).select(F.sum("estimate")).scalar()
-    return summary.where(~F.col("is_total") & (F.col("estimate") >= F.lit(min_share - slack / 2) * n)).select(
-        F.col("value"), F.col("estimate")
-    )
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("value").isNotNull() & (F.col("rows") >= F.lit(min_share) * total))

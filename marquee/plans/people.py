@@ -637,3 +637,20 @@ per_genre AS (SELECT person_id, genre, count(*) AS titles
 SELECT p.person_id, p.genre, p.titles, p.titles / t.total AS share
 FROM per_genre p JOIN totals t ON t.person_id = p.person_id
 """
+
+
+def person_decade_activity(cat: Catalog) -> DataFrame:
+    """Distinct credited titles per person and decade of start year; titles without a known year form a group of their own."""
+    decade = F.col("start_year") - F.col("start_year") % 10
+    pairs = cat.credits.where(F.col("person_id").isNotNull()).select("person_id", "title_id").distinct()
+    return (
+        pairs.join(cat.titles.select("title_id", decade.cast("int").alias("decade")), "title_id", "left")
+        .groupBy("person_id", "decade")
+        .agg(F.count("title_id").alias("titles"))
+    )
+
+
+PERSON_DECADE_ACTIVITY_SQL = """
+SELECT c.person_id, t.start_year - t.start_year % 10 AS decade, count(DISTINCT c.title_id) AS titles
+FROM credits c LEFT JOIN titles t ON t.title_id = c.title_id WHERE c.person_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    ByteType,
     DataType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -29,7 +31,7 @@ from marquee.catalog import Catalog
 from marquee.functions.values import MISSING_MARKER
 from marquee.sources.schemas import PROFILED_TABLES
 
-NUMERIC_TYPES = (ShortType, IntegerType, LongType, FloatType, DoubleType)
+NUMERIC_TYPES = (ByteType, DecimalType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
 
 def is_numeric(t: DataType) -> bool:
@@ -43,13 +45,13 @@ def missing_predicate(
     numeric_marker: float | None = -1,
 ) -> Column:
     """When a value counts as missing: NULL always; text equal to a marker;
-    an array holding exactly one marker element; a number equal to the
-    numeric marker.  Booleans are missing only when NULL."""
+    an array of exactly one element, a marker other than the empty text; a
+    number equal to the numeric marker.  Booleans are missing only when NULL."""
     markers = list(text_markers)
     if isinstance(t, StringType) and markers:
         return c.isNull() | c.isin(markers)
     if isinstance(t, ArrayType) and isinstance(t.elementType, StringType) and markers:
-        return c.isNull() | ((F.size(c) == 1) & c.getItem(0).isin(markers))
+        return c.isNull() | ((F.size(c) == 1) & c.getItem(0).isin([m for m in markers if m]))
     if is_numeric(t) and numeric_marker is not None:
         return c.isNull() | (c == F.lit(numeric_marker))
     return c.isNull()
@@ -133,12 +135,20 @@ def text_cardinality(df: DataFrame, table_name: str) -> DataFrame:
     if not text_cols:
         return df.sparkSession.createDataFrame([], "table_name string, column_name string, distinct_count bigint")
     long = df.select([F.col(f"`{c}`") for c in text_cols]).unpivot([], text_cols, "column_name", "value")
-    return (
+    counts = (
         long.groupBy("column_name", "value")
         .agg(F.lit(1).alias("_one"))
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("distinct_count"))
-        .select(F.lit(table_name).alias("table_name"), "column_name", "distinct_count")
+    )
+    return _for_each_column(counts, text_cols, table_name, "distinct_count")
+
+
+def _for_each_column(counts: DataFrame, columns: list[str], table_name: str, value: str) -> DataFrame:
+    """``counts`` with a row for every column; those of a table without rows are 0."""
+    every = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return every.join(counts, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.coalesce(value, F.lit(0).cast("bigint")).alias(value)
     )
 
 
@@ -155,9 +165,10 @@ def approx_text_cardinality(df: DataFrame, table_name: str, lg_config_k: int = 1
     if not text_cols:
         return df.sparkSession.createDataFrame([], "table_name string, column_name string, distinct_estimate bigint")
     long = df.select([F.col(f"`{c}`") for c in text_cols]).unpivot([], text_cols, "column_name", "value")
-    return long.groupBy("column_name").agg(
+    counts = long.groupBy("column_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).alias("distinct_estimate")
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "distinct_estimate")
+    )
+    return _for_each_column(counts, text_cols, table_name, "distinct_estimate")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -261,6 +272,19 @@ def profile_catalog(
     return stats.join(distinct, ["table_name", "column_name"], "left").select(*PROFILE_COLUMNS)
 
 
+def profile_table(df: DataFrame) -> DataFrame:
+    """Full profile of any one table, an analysis result included.
+
+    One row per column, in order: ``position`` (from 1), name, type, rows,
+    missing values, distinct values (text columns) and numeric statistics.  A
+    table without rows gives counts of 0.
+    """
+    place = F.array_position(F.array(*map(F.lit, df.columns)), F.col("column_name")).cast("int")
+    stats = column_stats(df, "").withColumn("position", place)
+    full = stats.join(text_cardinality(df, "").drop("table_name"), "column_name", "left")
+    return full.select("position", *PROFILE_COLUMNS[1:]).orderBy("position")
+
+
 def write_profile(cat: Catalog, path: str) -> DataFrame:
     """Compute :func:`profile_catalog`, store it as Parquet at ``path``
     (replacing earlier output) and return the stored table."""

@@ -21,9 +21,8 @@ def approx_distinct_titles_per_person(cat: Catalog, *, lg_config_k: int = 12) ->
     )
 
 
-def approx_frequent_people(cat: Catalog, *, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """People holding at least ``min_share`` of all credit rows (none below
-    ``min_share - slack``), each with a count within ``slack`` of the rows."""
-    return frequent_values(cat.credits, "person_id", min_share, slack).select(
-        F.col("value").alias("person_id"), F.col("estimate").alias("credits_estimate")
+def approx_frequent_people(cat: Catalog, *, min_share: float = 0.01) -> DataFrame:
+    """People holding at least ``min_share`` of all credit rows, with their number of rows."""
+    return frequent_values(cat.credits, "person_id", min_share).select(
+        F.col("value").alias("person_id"), F.col("rows").alias("credits_estimate")
     )

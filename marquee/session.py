@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,11 @@ def work_path(spark: SparkSession, purpose: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "marquee", purpose, digest)
 
 
+def run_path(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the shared folder for one run of a job, so that results of earlier runs stay readable."""
+    return os.path.join(shared_dir(spark), "marquee", purpose, uuid4().hex)
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and read it back, cutting its
     lineage; for results that several branches of one job reuse."""

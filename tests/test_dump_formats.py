@@ -44,3 +44,13 @@ def both(spark, tmp_path_factory):
 def test_text_dumps_match_parquet(both, table):
     parquet, text = both
     assert rows_of(text.table(table).toPandas()) == rows_of(parquet.table(table).toPandas())
+
+
+def test_a_new_delivery_at_the_same_path_is_read_anew(spark, scratch):
+    from marquee.sources.dumps import read_dump
+    from marquee.sources.schemas import RATINGS
+
+    path = f"{scratch}/{RATINGS.dump}.parquet"
+    for names, value in ((("a", "b", "c"), "tt1"), (("x", "y", "z"), "tt2")):
+        spark.createDataFrame([(value, "7.0", "5")], list(names)).write.mode("overwrite").parquet(path)
+        assert read_dump(spark, scratch, RATINGS).first()[0] == value

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 """Parsing rules of ingest on hand-built raw rows (the rows are made up for
 the test, including the deliberately malformed ones)."""
 
@@ -69,3 +70,12 @@ def test_country_codes_drop_leading_zeros(spark):
 def test_rows_are_never_dropped(spark):
     rows = [("tt1",) + (None,) * 8, ("tt1",) + (None,) * 8, (None,) * 9]
     assert len(_titles(spark, rows)) == 3
+
+
+def test_numbers_followed_by_a_line_break_are_not_numbers(spark):
+    from marquee.functions.values import parse_double, parse_int
+
+    row = spark.createDataFrame([("123\n", "7.0\n", "12", "7.5")], "a string, b string, c string, d string").select(
+        parse_int(F.col("a")), parse_double(F.col("b")), parse_int(F.col("c")), parse_double(F.col("d"))
+    )
+    assert tuple(row.first()) == (None, None, 12, 7.5)

@@ -5,11 +5,13 @@ import collections
 import itertools
 import random
 
+import pytest
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.operators.graph import bfs_distances, connected_components, pagerank
-from marquee.operators.heavy_hitters import frequent_values, misra_gries
+from marquee.operators.heavy_hitters import frequent_values
 from marquee.operators.pairs import member_pairs
 from marquee.operators.topk import global_top_k, top_k_per_group
 
@@ -59,12 +61,10 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
     n = len(values)
     exact = collections.Counter(v for v in values if v is not None)
-    got = {r.value: r.estimate for r in frequent_values(df, "v", 0.01, 0.001).collect()}
+    got = {r.value: r.rows for r in frequent_values(df, "v", 0.01).collect()}
     assert {v for v, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[v] >= 0.009 * n for v in got)
     assert all(abs(got[v] - exact[v]) <= 0.001 * n for v in got)
-    summary = misra_gries(df, "v", 50).collect()
-    assert [r.estimate for r in summary if r.is_total] == [n]
 
 
 def _graph():
@@ -106,3 +106,11 @@ def test_pagerank_matches_power_iteration(spark):
     assert all(abs(got[n] - r[ix[n]]) <= 1e-6 * r[ix[n]] for n in nodes)
     assert all(abs(default[n] - r[ix[n]]) <= 1e-2 * r[ix[n]] for n in nodes)
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_unfinished_searches_are_errors(spark):
+    chain = [(f"t{i}", f"n{i + j:02}") for i in range(20) for j in (0, 1)]
+    edges = spark.createDataFrame(chain, "group_id string, member_id string")
+    for search in (lambda: bfs_distances(edges, F.lit("n00"), max_rounds=3), lambda: connected_components(edges.select("member_id").distinct(), edges, max_rounds=1)):
+        with pytest.raises(RuntimeError):
+            search()

@@ -37,3 +37,20 @@ def test_missing_markers_are_parameters(spark):
     assert stats == {"s": 2, "i": 2}
     plain = {r.column_name: r.missing_count for r in column_stats(df, "t", (), None).collect()}
     assert plain == {"s": 1, "i": 1}
+
+
+def test_profile_of_a_table_without_rows(spark):
+    from marquee.plans import profile
+
+    df = spark.createDataFrame([], "name string, n int, tags array<string>")
+    got = [(r.position, r.column_name, r.row_count, r.missing_count, r.distinct_count, r.mean) for r in profile.profile_table(df).collect()]
+    assert got == [(1, "name", 0, 0, 0, None), (2, "n", 0, 0, None, None), (3, "tags", 0, 0, None, None)]
+
+
+def test_profile_of_any_table(spark):
+    from marquee.plans import profile
+
+    rows = [("a", 1, [""]), ("a", -1, ["\\N"]), (None, 4, ["\\N", "x"]), ("", None, None)]
+    got = {r.column_name: r for r in profile.profile_table(spark.createDataFrame(rows, "name string, n int, tags array<string>")).collect()}
+    assert [got[c].missing_count for c in ("name", "n", "tags")] == [2, 2, 2]
+    assert got["name"].distinct_count == 3 and got["n"].non_null_count == 3 and got["n"].max == 4.0
