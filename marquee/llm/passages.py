@@ -18,8 +18,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.session import materialize
 
@@ -208,9 +210,9 @@ def _chained(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_repeats(docs: DataFrame, min_words: int, similarity: float, how: str) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` as binary, others) with the column ``repeats``, the list of their repeated passages."""
-    texts = docs.select("doc_id", "text")
+def _with_chains(docs: DataFrame, how: str) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` as binary, others) with the column ``chains``: each with the source's words around it."""
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     chains = materialize(_chained(texts))
     wanted = chains.groupBy("source_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
@@ -231,29 +233,23 @@ def _with_repeats(docs: DataFrame, min_words: int, similarity: float, how: str)
     source = texts.join(wanted, texts.doc_id == wanted.source_id).select("source_id", "text", "spans")
     source = source.mapInArrow(fetch, "source_id long, low int, high int, words binary").dropDuplicates(["source_id", "low", "high"])
     found = chains.join(source, ["source_id", "low", "high"]).groupBy("doc_id")
-    found = found.agg(F.collect_list(F.struct("source_id", "low", "runs", "words")).alias("chains"))
-
-    def repeats(text: bytes, found: list[dict]) -> list[dict]:
-        words, starts, ends = hash_words(text)
-        words, out = words.astype("<u4"), []
-        for c in sorted(found, key=lambda c: (c["source_id"], c["runs"])):
-            runs = [(a, s - c["low"], n) for a, s, n in zip(*(c["runs"][i::3] for i in range(3)), strict=True)]
-            at, length, source_at, edits = align(words, np.frombuffer(c["words"], "<u4"), runs)
-            if length >= min_words and edits <= (1 - similarity) * length:
-                where = int(starts[at]), int(ends[at + length - 1])
-                out.append(dict(zip(REPEAT_FIELDS, (at, length, *where, c["source_id"], source_at + c["low"], edits), strict=True)))
-        return out
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch["text"], batch["chains"], strict=True)
-            made = [repeats(t.as_py() or b"", c.as_py()) if c.is_valid else [] for t, c in rows]
-            kind = pa.list_(pa.struct([(f, pa.int64()) for f in REPEAT_FIELDS]))
-            yield batch.drop_columns(["chains"]).append_column("repeats", pa.array(made, kind))
-
-    joined = docs.join(found, "doc_id", how)
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "chains")
-    return joined.mapInArrow(add, f"{kinds}, repeats array<struct<{', '.join(f'{f}: long' for f in REPEAT_FIELDS)}>>")
+    return docs.join(found.agg(F.collect_list(F.struct("source_id", "low", "runs", "words")).alias("chains")), "doc_id", how)
+
+
+def _repeats(text: bytes, chains: list[dict], min_words: int, similarity: float) -> list[dict]:
+    """The repeated passages that a document's chains lead to."""
+    words, starts, ends = hash_words(text)
+    words, out = words.astype("<u4"), []
+    for c in sorted(chains, key=lambda c: (c["source_id"], c["runs"])):
+        source = np.frombuffer(c["words"], "<u4")
+        runs = [(a, s - c["low"], n) for a, s, n in zip(*(c["runs"][i::3] for i in range(3)), strict=True)]
+        if runs[-1][0] + runs[-1][2] > len(words) or runs[-1][1] + runs[-1][2] > len(source):
+            continue  # a chain of another text with the same id
+        at, length, source_at, edits = align(words, source, runs)
+        if length >= min_words and edits <= (1 - similarity) * length:
+            where = int(starts[at]), int(ends[at + length - 1])
+            out.append(dict(zip(REPEAT_FIELDS, (at, length, *where, c["source_id"], source_at + c["low"], edits), strict=True)))
+    return out
 
 
 REPEAT_FIELDS = ("start_word", "n_words", "start_byte", "end_byte", "source_id", "source_start_word", "differing_words")
@@ -268,10 +264,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     ``n_words``, ``start_byte`` and ``end_byte`` in UTF-8), ``source_id``,
     ``source_start_word`` and ``differing_words``.  Passages may overlap when they
     come from several sources.  NULL and short texts have none, repetition inside
-    one document is not reported, and rows that share an id count as one document.
+    one document is not reported, and rows that share an id count as one document;
+    rows without an id take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = _with_repeats(docs, min_words, similarity, "inner")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([(f, pa.int64()) for f in REPEAT_FIELDS]))
+        for batch in batches:
+            made = [_repeats(t.as_py() or b"", c.as_py(), min_words, similarity) for t, c in zip(batch["text"], batch["chains"], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(made, kind)], ["doc_id", "repeats"])
+
+    fields = ", ".join(f"{f}: long" for f in REPEAT_FIELDS)
+    found = _with_chains(docs, "inner").mapInArrow(find, f"doc_id long, repeats array<struct<{fields}>>")
     return found.select("doc_id", F.inline("repeats"))
 
 
@@ -279,25 +284,29 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: f
     """``docs`` without passages that an earlier document has too; the first occurrence stays.
 
     Documents of which nothing but white space is left are dropped.  All others
-    are kept with all their columns, and those without repeated passages, NULL
-    and empty texts among them, are unchanged.
+    are kept with all their columns, and those without repeated passages or without
+    an id, NULL and empty texts among them, are unchanged.
     """
     columns = docs.columns
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("text", F.col("text").cast("binary"))
-    found = _with_repeats(docs, min_words, similarity, "left")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(text: bytes | None, chains: list[dict]) -> bytes | None:
+        """What is left of a text; None if that is only white space."""
+        at, kept = 0, []
+        for start, end in sorted((r["start_byte"], r["end_byte"]) for r in _repeats(text or b"", chains, min_words, similarity)):
+            kept.append(text[at : max(at, start)])
+            at = max(at, end)
+        left = b"".join([*kept, text[at:]]) if kept else text
+        return left if not kept or left.strip() else None
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, repeats in zip(batch["text"], batch["repeats"], strict=True):
-                text, at, kept = text.as_py(), 0, []
-                for start, end in sorted((r["start_byte"], r["end_byte"]) for r in repeats.as_py()):
-                    kept.append(text[at : max(at, start)])
-                    at = max(at, end)
-                texts.append(text if not kept else b"".join([*kept, text[at:]]))
+            rows = zip(batch["text"], batch["chains"], strict=True)
+            texts = pa.array([cut(t.as_py(), c.as_py()) if c.is_valid else t.as_py() for t, c in rows], pa.binary())
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+            trimmed = batch.drop_columns(["chains"]).set_column(at, "text", texts)
+            yield trimmed.filter(pc.or_(texts.is_valid(), batch["text"].is_null()))
 
-    trimmed = found.mapInArrow(cut, found.schema)
-    left = (F.size("repeats") == 0) | F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]")
-    return trimmed.where(left).withColumn("text", F.col("text").cast("string")).select(*columns)
+    trimmed = _with_chains(docs, "left")
+    trimmed = trimmed.mapInArrow(trim, StructType([f for f in trimmed.schema if f.name != "chains"]))
+    return trimmed.withColumn("text", F.col("text").cast("string")).select(*columns)

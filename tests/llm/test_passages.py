@@ -90,3 +90,12 @@ def test_tables_without_repeats(spark):
     for df, n in ((docs, 2), (docs.limit(0), 0)):
         assert passages.repeated_passages(df).collect() == []
         assert passages.remove_repeated_passages(df).count() == n
+
+
+def test_ids_that_are_missing_or_shared_by_different_texts(spark):
+    long = " ".join(invented(np.random.default_rng(1), 120))
+    data = [(1, long), (2, long), (2, "short"), (2, None), (None, long), (None, None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    assert {(r.doc_id, r.n_words) for r in passages.repeated_passages(docs).collect()} == {(2, 120)}
+    left = [(r.doc_id, r.text) for r in passages.remove_repeated_passages(docs).collect()]
+    assert sorted(left, key=str) == sorted([d for d in data if d != (2, long)], key=str)
