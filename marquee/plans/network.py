@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
@@ -220,23 +220,30 @@ def collaboration_strengths(cat: Catalog) -> DataFrame:
 def collaborator_recommendation(
     cat: Catalog, *, k: int = 10, min_titles: int = 2, since_year: int | None = None
 ) -> DataFrame:
-    """For each active person, up to ``k`` people they have not shared a
-    title with but who are among the strongest collaborators of their own
-    collaborators.
+    """For each active person, the ``k`` people they have not shared a title
+    with to whom the strongest chain through one common collaborator leads.
 
-    A collaborator b of person a bridges to c when c is one of b's ``k``
-    strongest collaborators (most shared titles, then lowest id).  The score
-    of c for a is the sum over bridges of shared(a, b) * shared(b, c);
-    ``bridges`` counts them.  Because every bridge offers only its own top
-    ``k``, the work is linear in the number of collaboration edges, even for
-    people with thousands of collaborators.  A person is active with at
+    The chain from a over b to c is worth shared(a, b) * shared(b, c) divided
+    by the number of b's collaborators, so someone who works with everybody
+    says little about whom a will meet.  Every common collaborator and every
+    candidate is considered.  Ties go to the lower candidate id, then the
+    lower ``via_id``.
+
+    Of b's collaborators, strongest first, at most as many as a has can be a
+    or known to a, so that many and ``k`` more always hold the best ``k`` new
+    ones.  Work thus grows with the smaller number of collaborators on each
+    edge, not with the square of a busy person's.  A person is active with at
     least ``min_titles`` credited titles (started in or after ``since_year``
-    when given).  Returns ``person_id, rank, candidate_id, bridges, score``.
+    when given).  Returns ``person_id, rank, candidate_id, via_id, score``.
     """
-    strengths = collaboration_strengths(cat)
-    strongest = top_k_per_group(
-        strengths, ["person_id"], [F.col("shared").desc(), F.col("other_id")], k, rank_col="_r"
-    ).select(F.col("person_id").alias("bridge_id"), F.col("other_id").alias("candidate_id"), F.col("shared").alias("_s2"))
+    strengths = materialize(collaboration_strengths(cat))
+    strongest = Window.partitionBy("person_id").orderBy(F.col("shared").desc(), "other_id")
+    partners = strengths.select(
+        F.col("person_id").alias("via_id"),
+        F.row_number().over(strongest).alias("_place"),
+        F.col("other_id").alias("candidate_id"),
+        F.col("shared").alias("_s2"),
+    )
     pt = cat.credits.where(F.col("title_id").isNotNull() & F.col("person_id").isNotNull()).select(
         "title_id", "person_id"
     ).distinct()
@@ -245,18 +252,22 @@ def collaborator_recommendation(
     active = pt.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_titles).select(
         "person_id"
     )
-    known = strengths.select("person_id", F.col("other_id").alias("candidate_id"))
-    offers = (
+    known = strengths.groupBy("person_id").agg(F.count(F.lit(1)).cast("int").alias("_known"))
+    wanted = (
         strengths.join(active, "person_id", "left_semi")
-        .select("person_id", F.col("other_id").alias("bridge_id"), F.col("shared").alias("_s1"))
-        .join(strongest, "bridge_id")
-        .where(F.col("candidate_id") != F.col("person_id"))
-        .join(known, ["person_id", "candidate_id"], "left_anti")
+        .join(known, "person_id")
+        .withColumnRenamed("other_id", "via_id")
+        .join(known.select(F.col("person_id").alias("via_id"), F.col("_known").alias("_partners")), "via_id")
+        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.least(F.col("_known") + k, "_partners"))))
     )
-    scored = offers.groupBy("person_id", "candidate_id").agg(
-        F.count(F.lit(1)).alias("bridges"), F.sum(F.col("_s1") * F.col("_s2")).alias("score")
-    )
-    top = top_k_per_group(
-        scored, ["person_id"], [F.col("score").desc(), F.col("bridges").desc(), F.col("candidate_id")], k
+    worth = F.col("shared") * F.col("_s2") / F.col("_partners")
+    best = (
+        wanted.join(partners, ["via_id", "_place"])
+        .where(F.col("candidate_id") != F.col("person_id"))
+        .groupBy("person_id", "candidate_id")
+        .agg(F.min(F.struct((-worth).alias("below"), "via_id")).alias("_best"))
+        .join(strengths.select("person_id", F.col("other_id").alias("candidate_id")), ["person_id", "candidate_id"], "left_anti")
+        .select("person_id", "candidate_id", F.col("_best.via_id").alias("via_id"), (-F.col("_best.below")).alias("score"))
     )
-    return top.select("person_id", "rank", "candidate_id", "bridges", "score")
+    top = top_k_per_group(best, ["person_id"], [F.col("score").desc(), F.col("candidate_id")], k)
+    return top.select("person_id", "rank", "candidate_id", "via_id", "score")

@@ -98,7 +98,8 @@ def test_approximate_counts_within_bounds(setting):
     assert all(counts[p] >= 0.009 * n and abs(got[p] - counts[p]) <= 0.001 * n for p in got.index)
 
 
-def test_recommendations_match_brute_force(spark):
+@pytest.mark.parametrize("k", [1, 10])
+def test_recommendations_match_brute_force(spark, k):
     cat = Catalog.from_dumps(spark, data_path("sf0.001"))
     credits = cat.credits.toPandas().dropna(subset=["title_id", "person_id"])
     pt = credits[["title_id", "person_id"]].drop_duplicates()
@@ -112,23 +113,21 @@ def test_recommendations_match_brute_force(spark):
     neighbours = collections.defaultdict(dict)
     for (a, b), s in shared.items():
         neighbours[a][b] = s
-    strongest = {b: sorted(ns.items(), key=lambda x: (-x[1], x[0]))[:10] for b, ns in neighbours.items()}
     titles = pt.groupby("person_id").size()
     expected = {}
     for a in titles[titles >= 2].index:
-        scores = collections.defaultdict(lambda: [0, 0])
+        best = {}
         for b, s1 in neighbours.get(a, {}).items():
-            for c, s2 in strongest[b]:
+            for c, s2 in neighbours[b].items():
                 if c != a and c not in neighbours[a]:
-                    scores[c][0] += 1
-                    scores[c][1] += s1 * s2
-        ranked = sorted(scores.items(), key=lambda x: (-x[1][1], -x[1][0], x[0]))[:10]
-        for rank, (c, (bridges, score)) in enumerate(ranked, 1):
-            expected[(a, rank)] = (c, bridges, score)
+                    best[c] = min(best.get(c, (0, "")), (-(s1 * s2 / len(neighbours[b])), b))
+        for rank, (c, (below, b)) in enumerate(sorted(best.items(), key=lambda x: (x[1][0], x[0]))[:k], 1):
+            expected[(a, rank)] = (c, b, -below)
     got = {
-        (r.person_id, r.rank): (r.candidate_id, r.bridges, r.score)
-        for r in network.collaborator_recommendation(cat).collect()
+        (r.person_id, r.rank): (r.candidate_id, r.via_id, r.score)
+        for r in network.collaborator_recommendation(cat, k=k).collect()
     }
+    assert max(map(len, neighbours.values())) > 100  # a hub takes part
     assert got == expected
 
 
