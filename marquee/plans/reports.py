@@ -48,6 +48,14 @@ def standard_reports(
     }
 
 
+def _chosen(reports: dict[str, Callable[[Catalog], DataFrame]], names: Sequence[str] | None) -> list[str]:
+    """``names``, or all reports if None; raises a ValueError if one doesn't exist."""
+    unknown = [n for n in names or () if n not in reports]
+    if unknown:
+        raise ValueError(f"unknown reports: {unknown}")
+    return list(reports if names is None else names)
+
+
 def export_reports(
     cat: Catalog,
     output_dir: str,
@@ -61,12 +69,8 @@ def export_reports(
     never computed a second time just to count it.  Returns one row per
     report: ``report_name``, ``row_count``.
     """
-    chosen = list(names) if names is not None else list(reports)
-    unknown = [n for n in chosen if n not in reports]
-    if unknown:
-        raise ValueError(f"unknown reports: {unknown}")
     written = []
-    for name in chosen:
+    for name in _chosen(reports, names):
         observed = Observation(f"rows_{name}")
         df = reports[name](cat).observe(observed, F.count(F.lit(1)).alias("rows"))
         write_csv(df, os.path.join(output_dir, name))
@@ -99,3 +103,28 @@ def catalog_report_run(
     cat = Catalog.from_stage(spark, stage_dir)
     profile.write_profile(cat, os.path.join(output_dir, "catalog_profile"))
     return export_reports(cat, output_dir, reports, names)
+
+
+def delivered_dataset_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    reports: dict[str, Callable[[Catalog], DataFrame]],
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The main run over the dataset's text files under their delivered names.
+
+    Writes the typed tables to ``<output_dir>/tables``, the profile to
+    ``<output_dir>/catalog_profile`` and each chosen report to
+    ``<output_dir>/<report>``; a rerun replaces them.  Returns ``kind`` (table or
+    report), ``name`` and ``row_count``.  A missing file or an unknown report is an
+    error, raised before anything is written.
+    """
+    names, tables = _chosen(reports, names), os.path.join(output_dir, "tables")
+    loaded = load_catalog_tables(spark, input_dir, tables, fmt="delivered")
+    cat = Catalog.from_stage(spark, tables)
+    profile.write_profile(cat, os.path.join(output_dir, "catalog_profile"))
+    written = export_reports(cat, output_dir, reports, names)
+    return loaded.select(F.lit("table").alias("kind"), F.col("table_name").alias("name"), "row_count").unionByName(
+        written.select(F.lit("report").alias("kind"), F.col("report_name").alias("name"), "row_count")
+    )

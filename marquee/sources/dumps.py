@@ -16,6 +16,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.sources.schemas import TableSpec
 
+#: The file that holds each dump in the dataset as it is delivered.
+DELIVERED_FILES = {
+    "title_basics": "title.basics.tsv",
+    "title_ratings": "title.ratings.tsv",
+    "title_episodes": "title.episode.tsv",
+    "title_akas": "title.akas.tsv",
+    "title_crew": "title.crew.tsv",
+    "title_principals": "title.principals.tsv",
+    "name_basics": "name.basics.tsv",
+    "country_codes": "slim-2.csv",
+}
+
 
 def bind_by_position(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename a raw dump's columns to the layout's names, by position."""
@@ -52,14 +64,17 @@ def read_delimited_dump(
 def read_dump(spark: SparkSession, dump_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Read one raw dump from ``dump_dir`` as all-text columns named by the layout.
 
-    ``fmt`` is ``parquet`` (``<dump>.parquet``) or ``tsv`` (``<dump>.tsv``; the
-    country lookup is ``<dump>.csv``).
+    ``fmt`` is ``parquet`` (``<dump>.parquet``), ``tsv`` (``<dump>.tsv``; the
+    country lookup is ``<dump>.csv``) or ``delivered`` (text files under the
+    names in :data:`DELIVERED_FILES`).
     """
     if fmt == "parquet":
         return bind_by_position(spark.read.parquet(os.path.join(dump_dir, f"{spec.dump}.parquet")), spec)
     if fmt == "tsv":
         ext = "tsv" if spec.delimiter == "\t" else "csv"
         return read_delimited_dump(spark, os.path.join(dump_dir, f"{spec.dump}.{ext}"), spec)
+    if fmt == "delivered":
+        return read_delimited_dump(spark, os.path.join(dump_dir, DELIVERED_FILES[spec.dump]), spec)
     raise ValueError(f"unknown dump format {fmt!r}")
 
 
