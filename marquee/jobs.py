@@ -135,6 +135,7 @@ credit_rank_in_title = catalog_job(credits.credit_rank_in_title)
 titles_without_writers = catalog_job(credits.titles_without_writers)
 director_coverage = catalog_job(credits.director_coverage)
 title_credit_completeness = catalog_job(credits.title_credit_completeness)
+movie_team_track_record = catalog_job(credits.movie_team_track_record)
 credits_per_title = catalog_job(credits.credits_per_title)
 
 
