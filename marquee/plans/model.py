@@ -76,12 +76,15 @@ NUMERIC_FEATURES = (
 
 def rating_model(cat: Catalog, *, seed: int = 42, max_iter: int = 25, max_depth: int = 4) -> DataFrame:
     """Held-out titles with their actual rating and the model's prediction
-    (clipped to 1.0..10.0).  The same inputs and seed give the same output."""
+    (clipped to 1.0..10.0).  The same inputs and seed give the same output,
+    in whatever order the input rows come."""
     labelled = rating_features(cat).join(
         cat.ratings.where(F.col("rating").isNotNull()).select("title_id", "rating"), "title_id"
     )
-    # Every pipeline stage passes over the training rows; keep them once.
-    train = labelled.where(~F.col("held_out")).persist()
+    # Every pipeline stage passes over the training rows; keep them once.  MLlib
+    # draws split candidates by a row's position, so positions must not vary.
+    parts = int(cat.titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = labelled.where(~F.col("held_out")).repartition(parts, "title_id").sortWithinPartitions("title_id").persist()
     test = labelled.where(F.col("held_out"))
     pipeline = Pipeline(
         stages=[
@@ -97,7 +100,6 @@ def rating_model(cat: Catalog, *, seed: int = 42, max_iter: int = 25, max_depth:
                 maxIter=max_iter,
                 maxDepth=max_depth,
                 stepSize=0.1,
-                subsamplingRate=0.8,
                 seed=seed,
             ),
         ]

@@ -1,5 +1,6 @@
 """The rating model beats the mean rating on held-out titles and is repeatable."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_path
@@ -24,8 +25,9 @@ def test_model_beats_the_mean_and_repeats(spark):
     assert m.rmse <= 0.95 * m.base
     assert 1.0 <= m.lo and m.hi <= 10.0
     first = {r.title_id: r.predicted for r in out.collect()}
-    second = {r.title_id: r.predicted for r in rating_model(cat).collect()}
-    assert first == second
+    dealt_anew = Catalog(**{name: df.repartition(5) for name, df in cat.tables().items()})
+    second = {r.title_id: r.predicted for r in rating_model(dealt_anew).collect()}
+    assert first == pytest.approx(second)
 
 
 def test_clusters_cover_every_title_and_repeat(spark):
