@@ -13,6 +13,7 @@ differ.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -120,17 +121,13 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, in
 
 
 def document_chains(at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """A document's chains by source, without those inside a longer one."""
+    """A document's chains, by source."""
     order = np.argsort(source, kind="stable")
     found = []
     for rows in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-        found += [(int(source[rows[0]]), runs) for runs in chain(at[rows], source_at[rows])]
-    found.sort(key=lambda f: f[1][0][0] - f[1][-1][0] - f[1][-1][2])
-    kept: list[tuple[int, list[tuple[int, int, int]]]] = []
-    for source_id, runs in found:
-        if not any(k[0][0] <= runs[0][0] and runs[-1][0] + runs[-1][2] <= k[-1][0] + k[-1][2] for _, k in kept):
-            kept.append((source_id, runs))
-    return kept
+        if len(rows) > 1:
+            found += [(int(source[rows[0]]), runs) for runs in chain(at[rows], source_at[rows])]
+    return found
 
 
 def _differing(a: list[int], b: list[int]) -> int:
@@ -240,15 +237,30 @@ def _repeats(text: bytes, chains: list[dict], min_words: int, similarity: float)
     """The repeated passages that a document's chains lead to."""
     words, starts, ends = hash_words(text)
     words, out = words.astype("<u4"), []
-    for c in sorted(chains, key=lambda c: (c["source_id"], c["runs"])):
-        source = np.frombuffer(c["words"], "<u4")
+    left = []
+    for c in chains:
         runs = [(a, s - c["low"], n) for a, s, n in zip(*(c["runs"][i::3] for i in range(3)), strict=True)]
-        if runs[-1][0] + runs[-1][2] > len(words) or runs[-1][1] + runs[-1][2] > len(source):
-            continue  # a chain of another text with the same id
+        source = np.frombuffer(c["words"], "<u4")
+        # A chain of another text with the same id can reach over the end.
+        if runs[-1][0] + runs[-1][2] <= len(words) and runs[-1][1] + runs[-1][2] <= len(source):
+            left.append((runs[0][0] - runs[-1][0] - runs[-1][2], c["source_id"], runs, c["low"], len(left), source))
+    heapq.heapify(left)
+    inside = lambda a, b: any(r["start_word"] <= a and b <= r["start_word"] + r["n_words"] for r in out)
+    while left:  # the longest first
+        _, source_id, runs, low, i, source = heapq.heappop(left)
+        if inside(runs[0][0], runs[-1][0] + runs[-1][2]):
+            continue
         at, length, source_at, edits = align(words, source, runs)
         if length >= min_words and edits <= (1 - similarity) * length:
-            where = int(starts[at]), int(ends[at + length - 1])
-            out.append(dict(zip(REPEAT_FIELDS, (at, length, *where, c["source_id"], source_at + c["low"], edits), strict=True)))
+            if not inside(at, at + length):
+                where = int(starts[at]), int(ends[at + length - 1])
+                out = [r for r in out if r["start_word"] < at or r["start_word"] + r["n_words"] > at + length]
+                out.append(dict(zip(REPEAT_FIELDS, (at, length, *where, source_id, source_at + low, edits), strict=True)))
+        elif length >= min_words and len(runs) > 1:
+            # Too different as a whole; the parts beside the widest gap can still be repeats.
+            cut = max(range(1, len(runs)), key=lambda k: max(runs[k][j] - runs[k - 1][j] - runs[k - 1][2] for j in (0, 1)))
+            for part in (runs[:cut], runs[cut:]):
+                heapq.heappush(left, (part[0][0] - part[-1][0] - part[-1][2], source_id, part, low, i, source))
     return out
 
 

@@ -99,3 +99,19 @@ def test_ids_that_are_missing_or_shared_by_different_texts(spark):
     assert {(r.doc_id, r.n_words) for r in passages.repeated_passages(docs).collect()} == {(2, 120)}
     left = [(r.doc_id, r.text) for r in passages.remove_repeated_passages(docs).collect()]
     assert sorted(left, key=str) == sorted([d for d in data if d != (2, long)], key=str)
+
+
+def found_in(spark, rows):
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    return {(r.doc_id, r.source_id): r for r in passages.repeated_passages(docs).collect()}
+
+
+def test_exact_repeat_inside_a_chain_that_differs_too_much(spark):
+    # Invented words: a passage, its revision with another middle, and a copy of the revision's inner part.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(0, 90, 3):
+        head, middle, tail, other = (invented(rng, n) for n in (32, 26, 32, 26))
+        rows += [(i, head + middle + tail), (i + 1, invented(rng, 9) + head[4:] + other + tail[:-4]), (i + 2, head + other + tail)]
+    got = found_in(spark, rows)
+    assert all((i + 2, i + 1) in got and got[i + 2, i + 1].n_words >= 82 for i in range(0, 90, 3))
