@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from marquee.session import materialize
 
-SEED_WORDS, WINDOW = 5, 20
+SEED_WORDS, WINDOW, RUN_GAP = 5, 1, 20
 GAP_COST, MAX_GAP, MARGIN, PAGE = 0.25, 40, 64, 64
 BASE = 0x9E3779B97F4A7C15
 
@@ -77,7 +77,7 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, in
     """
     order = np.lexsort((at, at - source_at))
     at, source_at = at[order], source_at[order]
-    apart = (np.diff(at - source_at) != 0) | (np.diff(at) > SEED_WORDS + WINDOW)
+    apart = (np.diff(at - source_at) != 0) | (np.diff(at) > SEED_WORDS + RUN_GAP)
     first = np.flatnonzero(np.r_[True, apart])
     last = np.r_[first[1:], len(at)] - 1
     runs = sorted(

@@ -115,3 +115,20 @@ def test_exact_repeat_inside_a_chain_that_differs_too_much(spark):
         rows += [(i, head + middle + tail), (i + 1, invented(rng, 9) + head[4:] + other + tail[:-4]), (i + 2, head + other + tail)]
     got = found_in(spark, rows)
     assert all((i + 2, i + 1) in got and got[i + 2, i + 1].n_words >= 82 for i in range(0, 90, 3))
+
+
+def test_passages_with_many_changed_words(spark):
+    # Invented words; of each passage a tenth to almost a fifth is replaced.
+    rng = np.random.default_rng(4)
+    rows, n = [], 200
+    for share in (0.1, 0.15, 0.18):
+        for _ in range(n):
+            passage = invented(rng, 100)
+            copy = list(passage)
+            for i in rng.choice(100, int(100 * share), replace=False):
+                copy[i] = "changed"
+            i = len(rows)
+            rows += [(i, invented(rng, 30) + passage + invented(rng, 30)), (i + 1, invented(rng, 30) + copy + invented(rng, 30))]
+    got = [i for i, _ in found_in(spark, rows)]
+    recall = [sum(2 * n * k <= i < 2 * n * (k + 1) for i in set(got)) / n for k in range(3)]
+    assert recall[0] >= 0.99 and recall[1] >= 0.97 and recall[2] >= 0.9, recall
