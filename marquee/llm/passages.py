@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found by chaining shared word k-mers.
 
-Every document is reduced to seeds: of each run of neighbouring word k-mers the
-one with the smallest hash, so equal passages have equal seeds wherever they
-stand.  Each seed is linked to its first occurrence, in the document with the
-smallest id, never to all others; a passage that a third of all documents share
-costs one link for each.  Per document, the links to one source are chained:
+Every run of five words is a seed, so that passages with many changed words still
+share some.  Each seed is linked to its first occurrence, in the document with the
+smallest id, and to the first that the next words follow too: a phrase can occur
+earlier in some other text, but a passage's phrases rarely continue alike there.
+It is never linked to all others; a passage that a third of all documents share
+costs two links at most for each seed.  Per document, the links to one source are chained:
 ordered matches in both texts, at a price for gaps, with a Fenwick tree for the
 best predecessor.  The words around each chain are then aligned with the
 source's, which closes the gaps, extends both ends and counts the words that
@@ -26,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from marquee.session import materialize
 
-SEED_WORDS, WINDOW, RUN_GAP = 5, 1, 20
+SEED_WORDS, LONG_WORDS, RUN_GAP = 5, 8, 20
+BLOCK_BYTES = 8_000_000  # text whose seeds one task compares at a time
 GAP_COST, MAX_GAP, MARGIN, PAGE = 0.25, 40, 64, 64
 BASE = 0x9E3779B97F4A7C15
 
@@ -56,16 +58,33 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the k-mers that are the smallest of some window of neighbours."""
-    if len(words) < SEED_WORDS:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    grams = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
-    for i in range(SEED_WORDS):
-        grams = grams * np.uint64(BASE) + words[i : i + len(grams)]
-    grams = _mix(grams)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, min(WINDOW, len(grams)))
-    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return grams[chosen], chosen
+    """Hash of the words from each place on: of ``SEED_WORDS`` and of ``LONG_WORDS``, which can reach over the end."""
+    n = max(0, len(words) - SEED_WORDS + 1)
+    padded, grams, out = np.r_[words, np.zeros(LONG_WORDS, np.uint64)], np.zeros(n, np.uint64), []
+    for i in range(LONG_WORDS):
+        grams = grams * np.uint64(BASE) + padded[i : i + n]
+        if i + 1 in (SEED_WORDS, LONG_WORDS):
+            out.append(_mix(grams))
+    return out[0], out[1]
+
+
+def first_links(seed: np.ndarray, long: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and the rows they are linked to: the first with the same seed, and the first with the same long one as well."""
+    rows, links = np.arange(len(seed)), []
+    for key in (seed, seed << np.uint64(16) | long):
+        order = rows[np.lexsort((at[rows], doc[rows], key[rows]))]
+        new = np.r_[True, key[order][1:] != key[order][:-1]][: len(order)]
+        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+        later = doc[first] < doc[order]
+        links.append((order[later], first[later]))
+        shared = np.zeros(len(seed), bool)
+        shared[first[later]] = True
+        rows = order[later | shared[first]]
+    (row, first), (again, other) = links
+    known = np.full(len(seed), -1)
+    known[row] = first
+    more = known[again] != other
+    return np.r_[row, again[more]], np.r_[first, other[more]]
 
 
 def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -169,13 +188,36 @@ def align(words: np.ndarray, source: np.ndarray, runs: list[tuple[int, int, int]
 def _chained(docs: DataFrame) -> DataFrame:
     """``doc_id`` with its chains: source, first source word and words to fetch, and the runs."""
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
             found = [seeds(hash_words(t.as_py() or b"")[0]) for t in batch["text"]]
-            if found:
-                doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(s) for s, _ in found])
-                seed, at = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(doc_id), pa.array(at, pa.int32())], ["seed", "doc_id", "at"])
+            sizes = [len(s) for s, _ in found]
+            seed, long = (np.concatenate(x) for x in zip(*found, strict=True))
+            doc_id, at = np.repeat(batch["doc_id"].to_numpy(), sizes), np.concatenate([np.arange(n, dtype="<u4") for n in sizes])
+            block = (seed >> np.uint64(32)) % np.uint64(blocks)
+            order = np.argsort(block, kind="stable")
+            parts = [p for p in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(p)]
+            # The bytes of equal weight stand together, and places as steps: both compress better.
+            planes = lambda x, n: np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1)[:, :n].T).tobytes()
+            columns = [
+                pa.array([int(block[p[0]]) for p in parts], pa.int64()),
+                pa.array([planes(seed[p], 4) for p in parts], pa.binary()),
+                pa.array([planes(long[p], 2) for p in parts], pa.binary()),
+                pa.array([doc_id[p].tobytes() for p in parts], pa.binary()),
+                pa.array([planes(np.diff(at[p], prepend=np.uint32(0)), 4) for p in parts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "seed", "long", "doc_ids", "steps"])
+
+    def link_rows(packs: pa.Table) -> pa.Table:
+        whole = lambda x, n: np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(n, -1).T).view(f"<u{n}").ravel()
+        seed, long = (np.concatenate([whole(x, n) for x in packs[c]]).astype(np.uint64) for c, n in (("seed", 4), ("long", 2)))
+        doc_id = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in packs["doc_ids"]])
+        at = np.concatenate([np.cumsum(whole(x, 4), dtype=np.uint32) for x in packs["steps"]]).astype(np.int32)
+        row, first = first_links(seed, long, doc_id, at)
+        return pa.table({"doc_id": doc_id[row], "at": at[row], "source_id": doc_id[first], "source_at": at[first]})
 
     def chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,15 +233,8 @@ def _chained(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "low", "high", "runs"])
 
-    found = docs.mapInArrow(seed_rows, "seed long, doc_id long, at int")
-    # Written first, so that the join deals its rows anew and a seed that very many documents have can be split.
-    shared = materialize(
-        found.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id < last_id")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
-    )
-    links = found.join(shared, "seed").where("doc_id > source_id")
+    packs = docs.mapInArrow(seed_rows, "block long, seed binary, long binary, doc_ids binary, steps binary")
+    links = packs.groupBy("block").applyInArrow(link_rows, "doc_id long, at int, source_id long, source_at int")
     return (
         links.groupBy("doc_id")
         .agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("links"))

@@ -106,6 +106,15 @@ def found_in(spark, rows):
     return {(r.doc_id, r.source_id): r for r in passages.repeated_passages(docs).collect()}
 
 
+def test_passage_whose_phrases_occur_singly_in_earlier_documents(spark):
+    # Invented words; every phrase of the passage stands in some earlier document of its own.
+    rng = np.random.default_rng(2)
+    passage = invented(rng, 60)
+    rows = [(i, passage[i : i + 5]) for i in range(56)]
+    rows += [(i, invented(rng, 50) + passage + invented(rng, 50)) for i in (100, 200)]
+    assert {k: (r.start_word, r.n_words) for k, r in found_in(spark, rows).items()} == {(200, 100): (50, 60)}
+
+
 def test_exact_repeat_inside_a_chain_that_differs_too_much(spark):
     # Invented words: a passage, its revision with another middle, and a copy of the revision's inner part.
     rng = np.random.default_rng(3)
