@@ -35,9 +35,20 @@ APART_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer login menu modal nav "
     "navbar navigation newsletter notice popup promo recommended related share sharing sidebar signup social sponsored subscribe widget".split()
 )
+#: What such names are compounded with; "no-sidebar" or "comments-open" tell of a layout or a state instead.
+COMPOUNDS = APART_NAMES | frozenset(
+    "area bar block bottom box buttons container form global inner left links list main outer page panel posts primary right secondary "
+    "section site top wrap wrapper".split()
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+def _names_apart(name: str) -> bool:
+    """Whether a class or id is a name of parts that never hold the article's text, alone or in a compound."""
+    parts = set(re.split(r"[_-]+", name.rstrip("0123456789_-")))
+    return not APART_NAMES.isdisjoint(parts) and all(p in COMPOUNDS or p.isdigit() for p in parts)
+
+
 def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     """The page's candidate blocks, each with the hashes of the containers around it, and the hashes of all containers.
 
@@ -45,7 +56,7 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     page has neither, without those that the markup sets apart.
     """
     blocks, hashes, text = [], {}, []
-    open_tags: list[tuple[str, int, bool, bool]] = []  # name, where it starts, set apart, in the main part
+    open_tags: list[tuple[str, int, int, bool]] = []  # name, where it starts, set apart (1 by a name, 2 by an element), in the main part
 
     def end_block() -> None:
         words = " ".join(unescape("".join(text)).split()) if text else ""
@@ -76,10 +87,15 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
             if depth is not None:
                 close(depth, at)
             continue
-        apart, main = open_tags[-1][2:] if open_tags else (False, False)
-        named = {w for groups in NAMES.findall(tag["rest"]) for g in groups for w in re.split(r"[\s_-]+", g.lower())}
-        main = main or name in ("article", "main") or "main" in named
-        apart = apart or name in APART or (name == "header" and not main) or not APART_NAMES.isdisjoint(named)
+        apart, main = open_tags[-1][2:] if open_tags else (0, False)
+        named = {w for groups in NAMES.findall(tag["rest"]) for g in groups for w in g.lower().split()}
+        if apart == 1 and not main and name in ("article", "main"):
+            apart = 0  # the name around it was one of the layout
+        main = main or name in ("article", "main") or any("main" in re.split(r"[_-]+", w) for w in named)
+        if name in APART or (name == "header" and not main):
+            apart = 2
+        elif name != "main" and any(map(_names_apart, named)):
+            apart = max(apart, 1)
         open_tags.append((name, tag.start(), apart, main))
     text.append(html[at:])
     end_block()

@@ -37,3 +37,15 @@ def test_templates_of_a_site_are_removed(spark):
     assert got == sorted(want)
     assert main_texts(pages).where("url is null").first().text == ""
     assert main_texts(pages.limit(0)).collect() == []
+
+
+def test_names_of_layouts_and_states_keep_the_article():
+    for page in (
+        "<div class='layout no-sidebar'><p>story</div>",
+        "<div class='content with-sidebar'><article><p>story</article></div>",
+        "<article class='post comments-open'><p>story</article>",
+        "<div class='sidebar'><main><p>story</main></div>",
+    ):
+        assert texts(page) == ["story"]
+    for name in ("sidebar", "site-footer", "related-posts", "comments_list", "ad-2"):
+        assert texts(f"<p>story</p><div class='x {name}'><p>other</div>") == ["story"]
