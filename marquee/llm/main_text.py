@@ -105,12 +105,12 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     return [(words, [hashes[s] for s in around if s in hashes]) for words, around, _ in blocks], list(hashes.values())
 
 
-def main_texts(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
     """The main text of every page: ``page_id, url, text``.
 
     White space inside a block becomes one space and blocks are joined by line
     breaks.  A subtree is a template if it recurs on ``min_pages`` pages of one
-    host.  A page without main text, a NULL one too, gives an empty text; repeated
+    host and on ``min_share`` of them; pages with the same text count as one.  A page without main text, a NULL one too, gives an empty text; repeated
     rows are answered one by one; other columns of ``pages`` are ignored.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
@@ -123,16 +123,20 @@ def main_texts(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             for i, html in enumerate(batch["html"]):
                 blocks, found = read_page(html.as_py() or "")
                 around = {h for _, hashes in blocks for h in hashes}
-                rows += [(i, h, h in around) for h in set(found)]
-            index, subtree, matters = zip(*rows, strict=True) if rows else ((), (), ())
+                content = xxhash.xxh64_intdigest("\n".join(t for t, _ in blocks)) - (1 << 63)
+                rows += [(i, h, h in around, content) for h in set(found)]
+                rows.append((i, None, False, content))  # counts the host's pages
+            index, subtree, matters, content = zip(*rows, strict=True) if rows else ((), (), (), ())
             index = pa.array(index, pa.int64())
             columns = [batch["page_id"].take(index), batch["host"].take(index), pa.array(subtree, pa.int64()), pa.array(matters, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "subtree", "matters"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.int64())], ["page_id", "host", "subtree", "matters", "content"])
 
-    found = pages.mapInArrow(subtrees, f"page_id {kind}, host string, subtree long, matters boolean")
+    found = pages.mapInArrow(subtrees, f"page_id {kind}, host string, subtree long, matters boolean, content long")
+    counts = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"), F.max("matters").alias("matters"))
+    hosts = counts.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
     templates = (
-        found.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"), F.max("matters").alias("matters"))
-        .where((F.col("pages") >= min_pages) & F.col("matters")).select("host", "subtree")
+        counts.where((F.col("pages") >= min_pages) & F.col("matters")).join(hosts, "host")
+        .where(F.col("pages") >= min_share * F.col("all_pages")).select("host", "subtree")
     )
     on_page = found.where("matters").join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("templates"))
 

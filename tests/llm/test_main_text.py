@@ -49,3 +49,14 @@ def test_names_of_layouts_and_states_keep_the_article():
         assert texts(page) == ["story"]
     for name in ("sidebar", "site-footer", "related-posts", "comments_list", "ad-2"):
         assert texts(f"<p>story</p><div class='x {name}'><p>other</div>") == ["story"]
+
+
+def test_copied_articles_and_parts_that_few_pages_share_stay(spark):
+    # Invented pages: one article under six addresses, and a table that six of 200 articles have.
+    copy = "<div class=m>menu</div><article><div><p>copied story</div></article>"
+    rows = [(i, f"http://a.example/s?from={i}", copy) for i in range(6)]
+    table = "<table><tr><td>figures</table>"
+    rows += [(10 + i, f"http://b.example/{i}", f"<article><p>story {i}</p>{table * (i < 6)}</article>") for i in range(200)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(6)} == {"copied story"}
+    assert got[10] == "story 0\nfigures"
