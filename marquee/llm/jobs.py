@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     exact_search,
+    filter_audit,
+    infill,
     inverted_index,
     licenses,
     main_text,
@@ -23,6 +25,7 @@ from marquee.llm import (
     subwords,
     toxicity,
 )
+from marquee.session import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +96,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = toxicity.learn_toxicity(docs, labels.where(f"not {HELD_OUT}"))
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def infill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    stored = materialize(infill.store_frames(read_table(spark, data_dir, "documents")))
+    return infill.with_digests(infill.fill_in_middle(stored))
+
+
+def filter_interaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source's documents, in every order."""
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
