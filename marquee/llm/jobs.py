@@ -24,8 +24,9 @@ from marquee.llm import (
     passages,
     subwords,
     toxicity,
+    web_archives,
 )
-from marquee.session import materialize
+from marquee.session import materialize, run_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,6 +105,15 @@ def infill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return infill.with_digests(infill.fill_in_middle(stored))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to compressed archives and read them back: each page's payload, and the page it repeats."""
+    path = run_path(spark, "web archives")
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = web_archives.read_archives(spark, path, payloads=False)
+    page_id, refers_to = (web_archives.page_number(c) for c in ("record_id", "refers_to"))
+    return records.select(page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to"))
+
+
 def filter_interaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each source's documents, in every order."""
     return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
