@@ -51,13 +51,14 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, response_i
     return _head("WARC/1.1", fields) + block + b"\r\n\r\n"
 
 
-def learn_dictionary(pages: DataFrame) -> bytes:
+def learn_dictionary(pages: DataFrame, n_pages: int) -> bytes:
     """A zstandard dictionary of what pages have in common; empty if there are too few to learn from.
 
-    It only makes archives smaller, so :data:`SAMPLE_PAGES` pages of at most :data:`SAMPLE_PAGE_BYTES` do.
+    It only makes archives smaller, so about :data:`SAMPLE_PAGES` of the ``n_pages``
+    pages do, each of at most :data:`SAMPLE_PAGE_BYTES`.
     """
-    size = F.octet_length("payload")
-    some = pages.where((size > 0) & (size <= SAMPLE_PAGE_BYTES)).select("payload").orderBy(F.xxhash64("payload")).limit(SAMPLE_PAGES)
+    chosen = F.pmod(F.xxhash64("page_id"), F.lit(1 + n_pages // SAMPLE_PAGES)) == 0
+    some = pages.where(chosen & F.octet_length("payload").between(1, SAMPLE_PAGE_BYTES)).select("payload").limit(2 * SAMPLE_PAGES)
     try:
         return train_dictionary(DICTIONARY_BYTES, [bytes(r.payload) for r in some.collect()], k=256, d=8).as_bytes()
     except ZstdError:
@@ -76,8 +77,8 @@ def write_archives(pages: DataFrame, path: str, same_from: int = 1000, date: str
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
-    dictionary = learn_dictionary(pages)
-    total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    n_pages, total = pages.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("payload")), F.lit(0))).first()
+    dictionary = learn_dictionary(pages, n_pages)
 
     # Salted, as a third of all pages can have one payload.
     pages = pages.select("*", F.sha1("payload").alias("digest"), F.pmod(F.hash("page_id"), F.lit(SALTS)).alias("salt"))

@@ -54,7 +54,7 @@ def archive(data, dictionary=b""):
 
 def test_dictionaries_can_be_compressed(spark):
     rows = [(i, f"http://x.example/{i}", f"<html><body class='page'><p>{hashlib.sha1(str(i).encode()).hexdigest()}</p></body>" * 9) for i in range(300)]
-    dictionary = web_archives.learn_dictionary(pages(spark, rows).selectExpr("cast(html as binary) payload"))
+    dictionary = web_archives.learn_dictionary(pages(spark, rows).selectExpr("page_id", "cast(html as binary) payload"), 300)
     assert dictionary
     packer = ZstdCompressor(dict_data=web_archives.ZstdCompressionDict(dictionary))
     records = [web_archives.make_record(i, url, html.encode(), None, DATE) for i, url, html in rows]
