@@ -23,11 +23,14 @@ from marquee.plans import (
     network,
     people,
     profile,
+    publishing,
     quality,
     regions,
     reports,
+    search,
     series,
     sketches,
+    teams,
     titles,
 )
 from marquee.session import run_path, work_path
@@ -42,14 +45,16 @@ class RunSettings:
 
     ``subject_name`` is the person the actor-centred reports follow,
     ``subject_id`` the person whose filmography is listed, ``as_of_year`` the
-    year the recent-genre report counts back from, and ``search_text`` the
-    text the title search looks for.
+    year the recent-genre report counts back from, ``search_text`` the
+    text the title search looks for, and ``searches`` the batch that the ranked
+    search answers.
     """
 
     subject_name: str = "Dorren Valecourt"
     subject_id: str = "nm0000007"
     as_of_year: int = 2025
     search_text: str = "lantern"
+    searches: tuple[str, ...] = ("Morning Lantern", "episode 12", "the redux")
 
 
 STANDARD_RUN = RunSettings()
@@ -79,6 +84,7 @@ movie_ids_after_year = catalog_job(titles.movie_ids_after_year)
 unrated_titles_by_type = catalog_job(titles.unrated_titles_by_type)
 titles_by_decade_and_type = catalog_job(titles.titles_by_decade_and_type)
 rating_histogram = catalog_job(titles.rating_histogram)
+catalog_totals_by_level = catalog_job(titles.catalog_totals_by_level)
 
 # Genres
 avg_runtime_by_genre = catalog_job(genres.avg_runtime_by_genre)
@@ -103,6 +109,7 @@ season_rating_change = catalog_job(series.season_rating_change)
 episode_numbering_issues = catalog_job(series.episode_numbering_issues)
 series_cast_regulars = catalog_job(series.series_cast_regulars)
 series_airing_gaps = catalog_job(series.series_airing_gaps)
+concurrent_series = catalog_job(series.concurrent_series)
 
 # People
 person_id_by_name = catalog_job(people.person_id_by_name, name=STANDARD_RUN.subject_name)
@@ -137,6 +144,7 @@ director_coverage = catalog_job(credits.director_coverage)
 title_credit_completeness = catalog_job(credits.title_credit_completeness)
 movie_team_track_record = catalog_job(credits.movie_team_track_record)
 credits_per_title = catalog_job(credits.credits_per_title)
+career_rating_changes = catalog_job(credits.career_rating_changes)
 
 
 # Ingest: the typed tables themselves
@@ -231,12 +239,30 @@ def catalog_report_run(spark: SparkSession, dump_dir: str) -> DataFrame:
     )
 
 
+# Publishing and search
+def publish_clean_catalog(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Publish the catalogue without repeats and rows with unknown references; returns those rows with their faults."""
+    return publishing.publish_clean_catalog(Catalog.from_dumps(spark, dump_dir), run_path(spark, "clean_catalog"))
+
+
+def title_documents(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Write one nested JSON document per title."""
+    return publishing.title_documents(Catalog.from_dumps(spark, dump_dir), run_path(spark, "title_documents"))
+
+
+def ranked_title_search(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Index all titles and localised titles, and answer the standard run's searches."""
+    return search.ranked_title_search(Catalog.from_dumps(spark, dump_dir), run_path(spark, "title_index"), STANDARD_RUN.searches)
+
+
 # The collaboration network
 collaboration_distance = catalog_job(network.collaboration_distance, name=STANDARD_RUN.subject_name)
 collaboration_components = catalog_job(network.collaboration_components)
 person_rank = catalog_job(network.person_rank)
 similar_titles_by_cast = catalog_job(network.similar_titles_by_cast)
 collaborator_recommendation = catalog_job(network.collaborator_recommendation)
+recurring_trios = catalog_job(teams.recurring_trios)
+collaboration_communities = catalog_job(teams.collaboration_communities)
 
 # Learning
 rating_model = catalog_job(model.rating_model)

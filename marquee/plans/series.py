@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.functions.ratings import half_up_two_decimals, rating_tenths
+from marquee.operators.pairs import member_pairs
 from marquee.operators.topk import top_k_per_group
 
 
@@ -228,3 +229,47 @@ FROM episodes e JOIN titles t ON t.title_id = e.title_id
 WHERE e.series_id IS NOT NULL AND t.start_year IS NOT NULL
 GROUP BY e.series_id
 """
+
+
+def concurrent_series(cat: Catalog, *, bin_years: int = 10) -> DataFrame:
+    """Pairs of series that were on air in a common year and share credited people.
+
+    A series is on air from its start year to its end year, or still if that is
+    unknown; one that ends before it starts takes no part.  Returns ``series_1 <
+    series_2``, ``first_year`` and ``last_year`` in common (NULL if both still run) and
+    ``shared_people``, credited on both themselves rather than on episodes.
+
+    Spans are cut into bins of ``bin_years``, so only series of a person that run in the same
+    years meet.  Two that meet in several bins count in the one where the later begins.
+    """
+    on_air = cat.titles.where(F.col("title_type").isin("tvSeries", "tvMiniSeries") & F.col("start_year").isNotNull())
+    on_air = on_air.where("end_year is null or end_year >= start_year").select("title_id", "start_year", "end_year")
+    # Nothing begins after the latest start, so a series that still runs needs no later bins.
+    latest = on_air.agg(F.max("start_year")).scalar()
+    bins = F.sequence(F.floor(F.col("start_year") / bin_years), F.floor(F.least(F.coalesce("end_year", latest), latest) / bin_years))
+    credited = cat.credits.where("person_id is not null").select("title_id", "person_id").distinct()
+    spans = credited.join(on_air, "title_id").select("person_id", F.struct("title_id", "start_year", "end_year").alias("series"), F.explode(bins).alias("bin"))
+    pairs = member_pairs(spans.select(F.struct("person_id", "bin").alias("slot"), "series"), "slot", "series")
+
+    first_year = F.greatest("member_1.start_year", "member_2.start_year")
+    last_year = F.least("member_1.end_year", "member_2.end_year")  # NULL only if both are
+    common = (F.floor(first_year / bin_years) == F.col("slot.bin")) & (last_year.isNull() | (last_year >= first_year))
+    return (
+        pairs.where(common)
+        .groupBy(
+            F.col("member_1.title_id").alias("series_1"), F.col("member_2.title_id").alias("series_2"),
+            first_year.alias("first_year"), last_year.alias("last_year"),
+        )
+        .agg(F.count(F.lit(1)).alias("shared_people"))
+    )
+
+
+CONCURRENT_SERIES_SQL = """
+WITH s AS (SELECT DISTINCT title_id, person_id, start_year, coalesce(end_year, 999999999) AS end_year
+           FROM titles JOIN credits USING (title_id)
+           WHERE title_type IN ('tvSeries', 'tvMiniSeries') AND person_id IS NOT NULL AND start_year <= coalesce(end_year, 999999999))
+SELECT a.title_id AS series_1, b.title_id AS series_2, greatest(a.start_year, b.start_year) AS first_year,
+       nullif(least(a.end_year, b.end_year), 999999999) AS last_year, count(*) AS shared_people
+FROM s a JOIN s b ON a.person_id = b.person_id AND a.title_id < b.title_id AND a.start_year <= b.end_year AND b.start_year <= a.end_year
+GROUP BY ALL
+"""

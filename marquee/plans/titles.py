@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.functions.ratings import rating_tenths
 from marquee.operators.topk import top_k_per_group
 from marquee.plans.common import movies
 
@@ -215,3 +216,42 @@ FROM titles t JOIN ratings r ON t.title_id = r.title_id
 WHERE r.rating IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def catalog_totals_by_level(cat: Catalog) -> DataFrame:
+    """Titles, rated titles and their mean rating for every choice of type, decade and genre to split by.
+
+    ``by_type``, ``by_decade`` and ``by_genre`` tell which columns a row's level is split
+    by; of those, NULL is the group of unknown values.  A title counts in each of its
+    different genres, but once in levels that aren't split by genre.
+    """
+    genres = F.coalesce(F.array_distinct("genres"), F.array(F.lit(None).cast("string")))
+    ratings = cat.ratings.select("title_id", F.lit(1).alias("is_rated"), rating_tenths(F.col("rating")).alias("tenths"))
+    each = cat.titles.select("title_id", "title_type", (F.col("start_year") - F.col("start_year") % 10).alias("decade"), genres.alias("genres"))
+    rows = each.join(ratings, "title_id", "left").select("title_type", "decade", "is_rated", "tenths", F.posexplode("genres").alias("place", "genre"))
+    by_type, by_decade, by_genre = (F.grouping(c) == 0 for c in ("title_type", "decade", "genre"))
+    once = F.col("place") == 0
+
+    def total(amount: Column) -> Column:
+        """The sum over titles; each has a row per genre, of which the first stands for it where genres don't matter."""
+        return F.coalesce(F.when(by_genre, F.sum(amount)).otherwise(F.sum(F.when(once, amount))), F.lit(0))
+
+    totals = rows.cube("title_type", "decade", "genre").agg(
+        by_type.alias("by_type"), by_decade.alias("by_decade"), by_genre.alias("by_genre"),
+        total(F.lit(1)).alias("titles"), total(F.col("is_rated")).alias("rated"),
+        total(F.col("tenths")).alias("tenths"), total(F.col("tenths").isNotNull().cast("int")).alias("known"),
+    )
+    mean = F.when(F.col("known") > 0, F.col("tenths") / F.col("known") / 10).alias("avg_rating")
+    # Without titles, a cube still has its grand total.
+    return totals.where("titles > 0").select("by_type", "by_decade", "by_genre", "title_type", "decade", "genre", "titles", "rated", mean)
+
+
+CATALOG_TOTALS_BY_LEVEL_SQL = """
+WITH t AS (SELECT title_id, title_type, start_year - start_year % 10 AS decade, unnest(coalesce(list_distinct(genres), [NULL])) AS genre FROM titles),
+r AS (SELECT title_id, rating, TRUE AS is_rated FROM ratings),
+keyed AS (SELECT DISTINCT by_type, by_decade, by_genre, CASE WHEN by_type THEN title_type END AS title_type,
+                 CASE WHEN by_decade THEN decade END AS decade, CASE WHEN by_genre THEN genre END AS genre, title_id
+          FROM t, (VALUES (TRUE), (FALSE)) a(by_type), (VALUES (TRUE), (FALSE)) b(by_decade), (VALUES (TRUE), (FALSE)) c(by_genre))
+SELECT by_type, by_decade, by_genre, title_type, decade, genre, count(*) AS titles, count(is_rated) AS rated, avg(rating) AS avg_rating
+FROM keyed LEFT JOIN r USING (title_id) GROUP BY ALL
+"""

@@ -7,7 +7,8 @@ import os
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[str, str] = {}
 
@@ -63,3 +64,13 @@ def materialize(df):
     lineage; for results that several branches of one job reuse."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None if there is no such folder; a damaged one raises an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

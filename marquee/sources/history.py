@@ -22,11 +22,11 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.session import read_parquet_if_any
 from marquee.sources.schemas import SPECS_BY_NAME
 
 # Key columns of the tables whose rows have one identity each; the others
@@ -49,13 +49,6 @@ def _with_fingerprint(df: DataFrame) -> DataFrame:
     return df.select(row.alias(_ROW), F.sha2(F.to_json(row), 256).alias(_FP))
 
 
-def _log(spark: SparkSession, history_dir: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(history_dir, table))
-    except AnalysisException:
-        return None
-
-
 def _state(log: DataFrame, before: int | None = None, upto: int | None = None) -> DataFrame:
     """Fingerprint, row and copies per row of the table in a range of deliveries."""
     if before is not None:
@@ -71,7 +64,7 @@ def _state(log: DataFrame, before: int | None = None, upto: int | None = None) -
 def table_as_of(spark: SparkSession, history_dir: str, table: str, delivery: int | None = None) -> DataFrame:
     """The table as it was after ``delivery`` (the latest when None)."""
     spec = SPECS_BY_NAME[table]
-    log = _log(spark, history_dir, table)
+    log = read_parquet_if_any(spark, os.path.join(history_dir, table))
     if log is None:
         return spark.createDataFrame([], spec.schema)
     state = _state(log, upto=delivery)
@@ -89,7 +82,7 @@ def refresh_table(
         .groupBy(_FP)
         .agg(F.first(_ROW).alias(_ROW), F.count(F.lit(1)).alias("copies"))
     )
-    log = _log(spark, history_dir, table)
+    log = read_parquet_if_any(spark, os.path.join(history_dir, table))
     current = spark.createDataFrame([], incoming.schema) if log is None else _state(log, before=delivery)
     old = current.select(_FP, F.col(_ROW).alias("_old_row"), F.col("copies").alias("_old"))
     new = incoming.select(_FP, F.col(_ROW).alias("_new_row"), F.col("copies").alias("_new"))

@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+
+from marquee.session import read_parquet_if_any
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -32,9 +33,8 @@ def latest_values(spark: SparkSession, path: str, keys: Sequence[str], schema: S
     ``schema`` lists the key and value columns; an empty changelog gives an
     empty table of that schema.
     """
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    log = read_parquet_if_any(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     return log.groupBy(*keys).agg(

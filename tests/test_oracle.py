@@ -5,13 +5,13 @@ copy that holds NULLs, repeated rows and repeated keys."""
 import pytest
 
 from marquee.catalog import Catalog
-from marquee.plans import credits, genres, network, people, profile, quality, regions, series, titles
+from marquee.plans import credits, genres, network, people, profile, quality, regions, series, teams, titles
 from marquee.sources.ingest import ingest_sql, with_catalog
 from marquee.sources.raw import read_raw_dumps
 
 from conftest import data_path, duck, rows_of
 
-MODULES = (titles, genres, regions, series, people, credits, profile, quality, network)
+MODULES = (titles, genres, regions, series, people, credits, profile, quality, network, teams)
 
 # Parameters of the analyses whose SQL fixes a subject, a year or a search text.
 PARAMS = {
