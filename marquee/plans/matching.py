@@ -23,10 +23,11 @@ def comparable(title: Column) -> Column:
 
 
 def grams(text: Column) -> Column:
-    """The different three-character substrings of a text."""
+    """The different three-character substrings of a text, each as one number that holds the three code points."""
+    code = lambda i: F.ascii(F.substring(text, i, F.lit(1))).cast("long")
     starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - 2, F.lit(1)))
-    found = F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
-    return F.when(F.char_length(text) >= 3, found).otherwise(F.array().cast("array<string>"))
+    found = F.array_distinct(F.transform(starts, lambda i: (code(i) * (1 << 21) + code(i + 1)) * (1 << 21) + code(i + 2)))
+    return F.when(F.char_length(text) >= 3, found).otherwise(F.array().cast("array<long>"))
 
 
 def _rare_first(texts: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -51,15 +52,19 @@ def similar_texts(left: DataFrame, right: DataFrame, min_similarity: float) -> D
         size = F.size("grams")
         first = F.slice("grams", F.lit(1), (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))
         ranked = _rare_first(texts, frequent).select(F.col("text").alias(f"{name}_text"), F.col("grams").alias(f"{name}_grams"), first.alias(f"{name}_first"))
-        return ranked.select("*", F.explode(f"{name}_first").alias("gram"))
+        return ranked.select("*", F.posexplode(f"{name}_first").alias(f"{name}_place", "gram"))
 
     n_left, n_right = F.size("left_grams"), F.size("right_grams")
-    alike = (n_left >= n_right * min_similarity) & (n_right >= n_left * min_similarity)
-    # A pair can meet at several grams; only the first of them counts.
-    alike &= F.col("gram") == F.array_intersect("left_first", "right_first")[0]
-    met = side(left, "left").join(side(right, "right"), "gram").where(alike)
+    # If this is the first gram in common, there can't be more of them than are left on either side.
+    most = F.least(n_left - F.col("left_place"), n_right - F.col("right_place"))
+    possible = most >= (n_left + n_right) * (min_similarity / (1 + min_similarity)) - 1e-9
+    is_first = F.col("gram") == F.array_intersect("left_first", "right_first")[0]
     both = F.size(F.array_intersect("left_grams", "right_grams"))
-    pairs = met.select("left_text", "right_text", (both / (n_left + n_right - both)).alias("similarity"))
+    # The work is in the pairs; a fixed number of partitions keeps Spark from merging them for having few bytes.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = side(left, "left").repartition(tasks, "gram").join(side(right, "right").repartition(tasks, "gram"), "gram")
+    pairs = met.where(possible & is_first)
+    pairs = pairs.select("left_text", "right_text", (both / (n_left + n_right - both)).alias("similarity"))
     return pairs.where(F.col("similarity") >= min_similarity)
 
 
