@@ -287,9 +287,15 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 def write_profile(cat: Catalog, path: str) -> DataFrame:
     """Compute :func:`profile_catalog`, store it as Parquet at ``path``
-    (replacing earlier output) and return the stored table."""
-    profile = profile_catalog(cat)
+    (replacing earlier output) and return the stored table.
+
+    Values and their statistics are separate passes over a table; the typed
+    rows are kept in between, so raw dumps are parsed once."""
+    kept = {name: df.persist() for name, df in _profiled(cat).items()}
+    profile = profile_catalog(Catalog(**kept))
     profile.write.mode("overwrite").parquet(path)
+    for df in kept.values():
+        df.unpersist()
     return profile.sparkSession.read.parquet(path)
 
 
@@ -297,7 +303,7 @@ def _sql_missing(column: str, kind: str) -> str:
     if kind == "text":
         return f"{column} IS NULL OR {column} IN ('', '\\N')"
     if kind == "list":
-        return f"{column} IS NULL OR (len({column}) = 1 AND {column}[1] IN ('', '\\N'))"
+        return f"{column} IS NULL OR (len({column}) = 1 AND {column}[1] = '\\N')"
     if kind in ("int", "double"):
         return f"{column} IS NULL OR {column} = -1"
     return f"{column} IS NULL"
