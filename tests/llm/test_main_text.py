@@ -1,8 +1,7 @@
-from marquee.llm.main_text import main_texts, read_page
+import time
 
-
-def texts(html):
-    return [t for t, _ in read_page(html)[0]]
+from marquee.llm.main_text import main_blocks as texts
+from marquee.llm.main_text import main_texts
 
 
 def test_markup_of_one_page():
@@ -60,3 +59,34 @@ def test_copied_articles_and_parts_that_few_pages_share_stay(spark):
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {got[i] for i in range(6)} == {"copied story"}
     assert got[10] == "story 0\nfigures"
+
+
+def test_the_main_part_is_the_one_with_the_text():
+    story = "<p>A story of some length.</p><p>It goes on for a while.</p><p>Then it ends.</p>" * 3
+    want = ["A story of some length.", "It goes on for a while.", "Then it ends."] * 3
+    for page in (
+        f"<header class='main-header'><p>Site</p></header><div class='content'>{story}</div>",
+        f"<div class='main-logo'></div><div class='content'>{story}</div>",
+        f"<div>{story}</div><article class='card'><p>Read this too</article>",
+        f"<p>short lead</p><div role='main'>{story}</div>",
+        f"<p>short lead</p><div class='x main-content'>{story}</div>",
+    ):
+        assert texts(page) == want
+    assert texts("<p>unnamed words before it</p><article><p>one short line</article>") == ["one short line"]
+
+
+def test_controls_hold_no_text():
+    assert texts("<p>one <button>Share</button>two <label for=x>Name</label></p><select><option>a</select><p>three") == ["one two", "three"]
+    assert texts("<p>one <button>never closed<p>two") == ["one", "two"]
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.perf_counter()
+    assert texts("<div>" * 100_000 + "<p>deep" + "</section>" * 100_000) == ["deep"]
+    assert texts("<section>" + "<div><p>x" * 50_000 + "</section>" * 3)[:2] == ["x", "x"]
+    assert time.perf_counter() - start < 20
+
+
+def test_bytes_that_are_no_text(spark):
+    page = spark.sql("select 1L page_id, 'http://a.example/' url, cast(x'3c703e61ff62' as string) html")
+    assert main_texts(page).first().text == "a\ufffdb"
