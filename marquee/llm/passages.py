@@ -1,22 +1,26 @@
 """Passages that repeat across documents, found by chaining shared word k-mers.
 
 Every run of five words is a seed, so that passages with many changed words still
-share some.  Each seed is linked to its first occurrence, in the document with the
-smallest id, and to the first that the next words follow too: a phrase can occur
-earlier in some other text, but a passage's phrases rarely continue alike there.
-It is never linked to all others; a passage that a third of all documents share
-costs two links at most for each seed.  Per document, the links to one source are chained:
-ordered matches in both texts, at a price for gaps, with a Fenwick tree for the
-best predecessor.  The words around each chain are then aligned with the
-source's, which closes the gaps, extends both ends and counts the words that
-differ.
+share some.  Documents are dealt into slices.  Each slice names its different seeds
+once, and learns which of them other documents have too.  For those it then asks for the
+first place, in the document with the smallest id, of the seed and of the longer runs of
+words that start with it: a phrase can occur earlier in some other text, but a run as long
+as a whole passage only where the passage does.  So a phrase that a third of all documents
+share is one question per slice, and no list of its places is ever made.
+
+Per document, the links to one source are chained: ordered matches in both texts, at a
+price for gaps, with a Fenwick tree for the best predecessor.  The words around each chain
+are then aligned with the source's, which closes the gaps, extends both ends and counts
+the words that differ.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,13 @@ from pyspark.sql.types import StructType
 
 from marquee.session import materialize
 
-SEED_WORDS, LONG_WORDS, RUN_GAP = 5, 8, 20
-BLOCK_BYTES = 8_000_000  # text whose seeds one task compares at a time
+SEED_WORDS, RUN_GAP = 5, 20
+SLICE_BYTES = 8_000_000  # text whose words a task holds at a time
+PART_BYTES = 1 << 20
+SPACE = re.compile(rb"[\t-\r ]")
+CHAINS = "chains of repeated passages"  # a column name that tables don't have
+#: Bytes that the numbers passed between slices and blocks take.
+WIDTHS = {"keys": 4, "docs": 8, "places": 4}
 GAP_COST, MAX_GAP, MARGIN, PAGE = 0.25, 40, 64, 64
 BASE = 0x9E3779B97F4A7C15
 
@@ -48,6 +57,17 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end (in bytes) of each word; A-Z count as a-z, and ASCII white space separates words."""
+    found, at = [], 0
+    while at < len(text) or not found:  # long texts in parts, which end at white space
+        end = SPACE.search(text, at + PART_BYTES) if len(text) > at + PART_BYTES else None
+        part = text[at : end.start() if end else len(text)]
+        hashes, starts, ends = _hash_part(part)
+        found.append((hashes, starts + at, ends + at))
+        at += len(part) or 1
+    return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _hash_part(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(text.lower(), np.uint8)
     inside = np.r_[False, (codes != 32) & ((codes < 9) | (codes > 13)), False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -57,34 +77,72 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the words from each place on: of ``SEED_WORDS`` and of ``LONG_WORDS``, which can reach over the end."""
-    n = max(0, len(words) - SEED_WORDS + 1)
-    padded, grams, out = np.r_[words, np.zeros(LONG_WORDS, np.uint64)], np.zeros(n, np.uint64), []
-    for i in range(LONG_WORDS):
-        grams = grams * np.uint64(BASE) + padded[i : i + n]
-        if i + 1 in (SEED_WORDS, LONG_WORDS):
-            out.append(_mix(grams))
-    return out[0], out[1]
-
-
-def first_links(seed: np.ndarray, long: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the rows they are linked to: the first with the same seed, and the first with the same long one as well."""
-    rows, links = np.arange(len(seed)), []
-    for key in (seed, seed << np.uint64(16) | long):
-        order = rows[np.lexsort((at[rows], doc[rows], key[rows]))]
-        new = np.r_[True, key[order][1:] != key[order][:-1]][: len(order)]
-        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
-        later = doc[first] < doc[order]
-        links.append((order[later], first[later]))
-        shared = np.zeros(len(seed), bool)
-        shared[first[later]] = True
-        rows = order[later | shared[first]]
-    (row, first), (again, other) = links
-    known = np.full(len(seed), -1)
-    known[row] = first
-    more = known[again] != other
-    return np.r_[row, again[more]], np.r_[first, other[more]]
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each place on; the last places, which have fewer, get one that means nothing."""
+    after = lambda x, k: np.r_[x[k:], np.zeros(min(k, len(x)), np.uint64)]
+    out, length, power, size = np.zeros(len(words), np.uint64), 0, words, 1
+    while size <= n:  # power is the hash of the next ``size`` words
+        shift = np.uint64(pow(BASE, size, 1 << 64))
+        if n & size:
+            out, length = out * shift + after(power, length), length + size
+        power, size = power * shift + after(power, size), 2 * size
+    return _mix(out + np.uint64(n))
+
+
+def run_lengths(min_words: int) -> list[int]:
+    """How long the runs are whose first places are asked for: seeds, doubled runs, and whole passages."""
+    lengths = [SEED_WORDS]
+    while 4 * lengths[-1] <= min_words:
+        lengths.append(2 * lengths[-1])
+    return lengths + [min_words] * (min_words > lengths[-1])
+
+
+class Slice:
+    """The words of some documents, in the order of their ids."""
+
+    def __init__(self, docs: pa.Table):
+        ids = docs["doc_id"].to_numpy()
+        order = np.argsort(ids, kind="stable")
+        texts = docs["text"].take(pa.array(order))
+        hashes = [hash_words(t.as_py() or b"")[0] for t in texts]
+        sizes = np.array([len(h) for h in hashes], np.int64)
+        self.words = np.concatenate([np.empty(0, np.uint64), *hashes])
+        self.doc_id = np.repeat(ids[order], sizes)
+        ends = np.cumsum(sizes)
+        self.at = np.arange(len(self.words)) - np.repeat(ends - sizes, sizes)
+        self.left = np.repeat(ends, sizes) - np.arange(len(self.words))
+
+    def keys(self, n: int, blocks: int, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows from which ``n`` words follow in their document, and for each its key: the block above 32 bits of the run's hash."""
+        rows = np.flatnonzero(self.left >= n) if rows is None else rows[self.left[rows] >= n]
+        hashes = run_hashes(self.words, n)[rows]
+        return rows, (hashes >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+
+
+def runs_of(rows: np.ndarray, n: int) -> np.ndarray:
+    """Those of some ascending rows after which the next ``n - 1`` are there as well."""
+    return rows[: len(rows) - n + 1][rows[n - 1 :] - rows[: len(rows) - n + 1] == n - 1] if len(rows) >= n else rows[:0]
+
+
+def groups(key: np.ndarray, *then: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts by ``key`` and then by others, where each different key starts in it, and how often it occurs."""
+    order = np.lexsort((*then[::-1], key)) if then else np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0][: len(key)])
+    return order, starts, np.diff(np.r_[starts, len(key)])
+
+
+def to_planes(name: str, numbers: np.ndarray) -> bytes:
+    """Numbers with the bytes of equal weight together, which compresses better; sorted keys as differences."""
+    numbers = np.diff(numbers, prepend=0) if name == "keys" else numbers
+    return np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : WIDTHS[name]].T).tobytes()
+
+
+def from_planes(name: str, data: pa.BinaryScalar) -> np.ndarray:
+    given = np.frombuffer(data.as_py(), np.uint8).reshape(WIDTHS[name], -1).T
+    numbers = np.zeros((len(given), 8), np.uint8)
+    numbers[:, : WIDTHS[name]] = given
+    numbers = numbers.reshape(-1).view("<i8")
+    return np.cumsum(numbers) if name == "keys" else numbers
 
 
 def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -185,67 +243,116 @@ def align(words: np.ndarray, source: np.ndarray, runs: list[tuple[int, int, int]
     return start, at + more - start, source_start, edits + replaced
 
 
-def _chained(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with its chains: source, first source word and words to fetch, and the runs."""
+PACK = "to int, origin int, keys binary"
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-
-    def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 2048) for b in batches for i in range(0, b.num_rows, 2048)):
-            found = [seeds(hash_words(t.as_py() or b"")[0]) for t in batch["text"]]
-            sizes = [len(s) for s, _ in found]
-            seed, long = (np.concatenate(x) for x in zip(*found, strict=True))
-            doc_id, at = np.repeat(batch["doc_id"].to_numpy(), sizes), np.concatenate([np.arange(n, dtype="<u4") for n in sizes])
-            block = (seed >> np.uint64(32)) % np.uint64(blocks)
-            order = np.argsort(block, kind="stable")
-            parts = [p for p in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(p)]
-            # The bytes of equal weight stand together, and places as steps: both compress better.
-            planes = lambda x, n: np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1)[:, :n].T).tobytes()
-            columns = [
-                pa.array([int(block[p[0]]) for p in parts], pa.int64()),
-                pa.array([planes(seed[p], 4) for p in parts], pa.binary()),
-                pa.array([planes(long[p], 2) for p in parts], pa.binary()),
-                pa.array([doc_id[p].tobytes() for p in parts], pa.binary()),
-                pa.array([planes(np.diff(at[p], prepend=np.uint32(0)), 4) for p in parts], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "seed", "long", "doc_ids", "steps"])
-
-    def link_rows(packs: pa.Table) -> pa.Table:
-        whole = lambda x, n: np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(n, -1).T).view(f"<u{n}").ravel()
-        seed, long = (np.concatenate([whole(x, n) for x in packs[c]]).astype(np.uint64) for c, n in (("seed", 4), ("long", 2)))
-        doc_id = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in packs["doc_ids"]])
-        at = np.concatenate([np.cumsum(whole(x, 4), dtype=np.uint32) for x in packs["steps"]]).astype(np.int32)
-        row, first = first_links(seed, long, doc_id, at)
-        return pa.table({"doc_id": doc_id[row], "at": at[row], "source_id": doc_id[first], "source_at": at[first]})
-
-    def chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc_id, links in zip(batch["doc_id"].to_pylist(), batch["links"], strict=True):
-                at, source, source_at = (links.values.field(i).to_numpy() for i in range(3))
-                for source_id, runs in document_chains(at, source, source_at):
-                    low = max(0, runs[0][1] - MARGIN) // PAGE * PAGE
-                    high = -(-(runs[-1][1] + runs[-1][2] + MARGIN) // PAGE) * PAGE
-                    out.append((doc_id, source_id, low, high, [x for run in runs for x in run]))
-            if out:
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
-                columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "low", "high", "runs"])
-
-    packs = docs.mapInArrow(seed_rows, "block long, seed binary, long binary, doc_ids binary, steps binary")
-    links = packs.groupBy("block").applyInArrow(link_rows, "doc_id long, at int, source_id long, source_at int")
-    return (
-        links.groupBy("doc_id")
-        .agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("links"))
-        .mapInArrow(chain_rows, "doc_id long, source_id long, low int, high int, runs array<int>")
-    )
+
+def _packs(origin: int, key: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Sorted keys of a slice and what belongs to each, a row for every block they go to."""
+    block = (key >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.r_[True, np.diff(block) != 0][: len(key)])
+    parts = [slice(*ends) for ends in pairwise(np.r_[starts, len(key)])]
+    columns = {"keys": (key & np.uint64(0xFFFFFFFF)).astype(np.int64), **columns}
+    data = {n: pa.array([to_planes(n, c[p]) for p in parts], pa.binary()) for n, c in columns.items()}
+    return pa.table({"to": pa.array(block[starts]), "origin": pa.array(np.full(len(starts), origin, np.int32)), **data})
 
 
-def _with_chains(docs: DataFrame, how: str) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` as binary, others) with the column ``chains``: each with the source's words around it."""
+def _chained(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` with its chains: source, first source word and words to fetch, and the runs."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, lengths = 1 + size // SLICE_BYTES, run_lengths(min_words)
+    by_slice = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("slice")).groupBy("slice")
+
+    def name_seeds(docs: pa.Table) -> pa.Table:
+        """The slice's different seeds."""
+        _, key = Slice(docs).keys(SEED_WORDS, blocks)
+        return _packs(docs["slice"][0].as_py(), np.unique(key))
+
+    def find_shared(packs: pa.Table) -> pa.Table:
+        """A bit for each seed: whether other slices have it too."""
+        keys = [from_planes("keys", k) for k in packs["keys"]]
+        order, _, times = groups(np.concatenate(keys))
+        shared = np.empty(len(order), bool)
+        shared[order] = np.repeat(times > 1, times)
+        bits = [np.packbits(s).tobytes() for s in np.split(shared, np.cumsum([len(k) for k in keys])[:-1])]
+        return pa.table({"slice": packs["origin"], "block": packs["to"], "shared": pa.array(bits, pa.binary())})
+
+    def ask(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        """For runs of seeds that other documents have too: the first place in the slice, and in its last bit whether other documents of the slice have more."""
+        part = Slice(docs)
+        rows, key = part.keys(SEED_WORDS, blocks)
+        order, starts, times = groups(key)
+        sizes = np.unique(key[order][starts] >> np.uint64(32), return_counts=True)[1]
+        bits = [np.unpackbits(np.frombuffer(b.as_py(), np.uint8), count=n) for b, n in zip(shared.sort_by("block")["shared"], sizes, strict=True)]
+        known = np.concatenate([np.empty(0, np.uint8), *bits]) > 0
+        ids, again = part.doc_id[rows][order], np.empty(len(rows), bool)
+        again[order] = np.repeat(known | (ids[starts] != ids[starts + times - 1]), times)
+        found = [part.keys(n, blocks, runs_of(rows[again], n - SEED_WORDS + 1)) for n in lengths]
+        rows, key = (np.concatenate(x) for x in zip(*found, strict=True))
+        order, starts, times = groups(key)
+        first, ids = rows[order][starts], part.doc_id[rows][order]
+        places = part.at[first] * 2 + (ids[starts] != ids[starts + times - 1])
+        return _packs(docs["slice"][0].as_py() if docs.num_rows else 0, key[order][starts], docs=part.doc_id[first], places=places)
+
+    def answer(packs: pa.Table) -> pa.Table:
+        """The first place of all for each run, to slices that have the run in a later document."""
+        columns = {c: [from_planes(c, x) for x in packs[c]] for c in WIDTHS}
+        key, ids, places = map(np.concatenate, columns.values())
+        order, starts, times = groups(key, ids, places)
+        first = np.empty(len(key), np.int64)
+        first[order] = np.repeat(order[starts], times)
+        later = (ids[first] < ids) | (places & 1 == 1)
+        ends = np.cumsum([0, *map(len, columns["keys"])])
+        rows = [a + np.flatnonzero(later[a:b]) for a, b in pairwise(ends)]
+        found = {"keys": key, "docs": ids[first], "places": places[first] >> 1}
+        packed = {n: pa.array([to_planes(n, c[r]) for r in rows], pa.binary()) for n, c in found.items()}
+        return pa.table({"slice": packs["origin"], "block": packs["to"], **packed})
+
+    def chain_slice(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        names = ("doc_id", "source_id", "low", "high", "runs")
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
+        rows = list(_slice_chains(Slice(docs), answers, lengths, blocks)) if answers.num_rows else []
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [()] * 5, kinds, strict=True)], names)
+
+    named = by_slice.applyInArrow(name_seeds, PACK)
+    shared = named.groupBy("to").applyInArrow(find_shared, "slice int, block int, shared binary")
+    asked = by_slice.cogroup(shared.groupBy("slice")).applyInArrow(ask, f"{PACK}, docs binary, places binary")
+    places = asked.groupBy("to").applyInArrow(answer, "slice int, block int, keys binary, docs binary, places binary")
+    return by_slice.cogroup(places.groupBy("slice")).applyInArrow(chain_slice, "doc_id long, source_id long, low int, high int, runs array<int>")
+
+
+def _slice_chains(part: Slice, answers: pa.Table, lengths: list[int], blocks: int) -> Iterator[tuple]:
+    """The chains of a slice's documents: document, source, first source word and words to fetch, and the runs."""
+    answers = answers.sort_by("block")
+    low, source_id, source_at = ([from_planes(c, x) for x in answers[c]] for c in WIDTHS)
+    known = np.concatenate([k | b << 32 for k, b in zip(low, answers["block"].to_pylist(), strict=True)]).astype(np.uint64)
+    source_id, source_at = np.concatenate(source_id), np.concatenate(source_at)
+    seeds, linked = None, []
+    for n in lengths if len(known) else ():
+        # Where a long run has an earlier place, so have all its seeds.
+        rows, key = part.keys(n, blocks, None if seeds is None else runs_of(seeds, n - SEED_WORDS + 1))
+        place = np.minimum(np.searchsorted(known, key), len(known) - 1)
+        met = (known[place] == key) & (source_id[place] < part.doc_id[rows])
+        rows, place = rows[met], place[met]
+        seeds = rows if seeds is None else seeds
+        linked.append((rows, source_id[place], source_at[place]))
+    if not linked:
+        return
+    row, source, start = (np.concatenate(x) for x in zip(*linked, strict=True))
+    order = np.lexsort((start, source, row))
+    new = np.r_[True, (np.diff(row[order]) != 0) | (np.diff(source[order]) != 0) | (np.diff(start[order]) != 0)][: len(row)]
+    row, source, start = (x[order][new] for x in (row, source, start))
+    ids = part.doc_id[row]
+    for a, b in pairwise(np.flatnonzero(np.r_[True, np.diff(ids) != 0, True])) if len(ids) else ():
+        for source_id, runs in document_chains(part.at[row[a:b]], source[a:b], start[a:b]):
+            low = max(0, runs[0][1] - MARGIN) // PAGE * PAGE
+            high = -(-(runs[-1][1] + runs[-1][2] + MARGIN) // PAGE) * PAGE
+            yield int(ids[a]), source_id, low, high, [x for run in runs for x in run]
+
+
+def _with_chains(docs: DataFrame, how: str, min_words: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` as binary, others) with the column :data:`CHAINS`: each with the source's words around it."""
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    chains = materialize(_chained(texts))
+    chains = materialize(_chained(texts, min_words))
     wanted = chains.groupBy("source_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +372,7 @@ def _with_chains(docs: DataFrame, how: str) -> DataFrame:
     source = texts.join(wanted, texts.doc_id == wanted.source_id).select("source_id", "text", "spans")
     source = source.mapInArrow(fetch, "source_id long, low int, high int, words binary").dropDuplicates(["source_id", "low", "high"])
     found = chains.join(source, ["source_id", "low", "high"]).groupBy("doc_id")
-    return docs.join(found.agg(F.collect_list(F.struct("source_id", "low", "runs", "words")).alias("chains")), "doc_id", how)
+    return docs.join(found.agg(F.collect_list(F.struct("source_id", "low", "runs", "words")).alias(CHAINS)), "doc_id", how)
 
 
 def _repeats(text: bytes, chains: list[dict], min_words: int, similarity: float) -> list[dict]:
@@ -319,11 +426,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(f, pa.int64()) for f in REPEAT_FIELDS]))
         for batch in batches:
-            made = [_repeats(t.as_py() or b"", c.as_py(), min_words, similarity) for t, c in zip(batch["text"], batch["chains"], strict=True)]
+            made = [_repeats(t.as_py() or b"", c.as_py(), min_words, similarity) for t, c in zip(batch["text"], batch[CHAINS], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(made, kind)], ["doc_id", "repeats"])
 
     fields = ", ".join(f"{f}: long" for f in REPEAT_FIELDS)
-    found = _with_chains(docs, "inner").mapInArrow(find, f"doc_id long, repeats array<struct<{fields}>>")
+    found = _with_chains(docs, "inner", min_words).mapInArrow(find, f"doc_id long, repeats array<struct<{fields}>>")
     return found.select("doc_id", F.inline("repeats"))
 
 
@@ -348,12 +455,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: f
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["text"], batch["chains"], strict=True)
+            rows = zip(batch["text"], batch[CHAINS], strict=True)
             texts = pa.array([cut(t.as_py(), c.as_py()) if c.is_valid else t.as_py() for t, c in rows], pa.binary())
             at = batch.schema.get_field_index("text")
-            trimmed = batch.drop_columns(["chains"]).set_column(at, "text", texts)
+            trimmed = batch.drop_columns([CHAINS]).set_column(at, "text", texts)
             yield trimmed.filter(pc.or_(texts.is_valid(), batch["text"].is_null()))
 
-    trimmed = _with_chains(docs, "left")
-    trimmed = trimmed.mapInArrow(trim, StructType([f for f in trimmed.schema if f.name != "chains"]))
+    trimmed = _with_chains(docs, "left", min_words)
+    trimmed = trimmed.mapInArrow(trim, StructType([f for f in trimmed.schema if f.name != CHAINS]))
     return trimmed.withColumn("text", F.col("text").cast("string")).select(*columns)

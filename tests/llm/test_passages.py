@@ -141,3 +141,48 @@ def test_passages_with_many_changed_words(spark):
     got = [i for i, _ in found_in(spark, rows)]
     recall = [sum(2 * n * k <= i < 2 * n * (k + 1) for i in set(got)) / n for k in range(3)]
     assert recall[0] >= 0.99 and recall[1] >= 0.97 and recall[2] >= 0.9, recall
+
+
+def test_run_hashes():
+    words = np.random.default_rng(0).integers(0, 3, 400).astype(np.uint64)
+    for n in (1, 5, 10, 50):
+        hashes, runs = passages.run_hashes(words, n), [tuple(words[i : i + n]) for i in range(400 - n + 1)]
+        assert len(set(zip(runs, hashes, strict=False))) == len(set(runs)) == len(set(hashes[: len(runs)].tolist()))
+    assert passages.run_lengths(50) == [5, 10, 20, 50] and passages.run_lengths(5) == [5]
+
+
+def test_long_texts_hash_alike_in_parts():
+    text = b"some words " * 300_000
+    hashes, starts, ends = passages.hash_words(text)
+    assert len(hashes) == 600_000 and len(set(hashes.tolist())) == 2
+    assert (starts[-1], ends[-1]) == (len(text) - 6, len(text) - 1)
+
+
+def test_passage_whose_runs_of_many_words_occur_singly_in_earlier_documents(spark):
+    # Invented words; runs of eight and of twenty words of the passage each stand in an earlier document.
+    rng = np.random.default_rng(6)
+    passage = invented(rng, 60)
+    rows = [(i, passage[i : i + 8]) for i in range(53)] + [(60 + i, passage[i : i + 20]) for i in range(41)]
+    rows += [(i, invented(rng, 50) + passage + invented(rng, 50)) for i in (200, 300)]
+    assert {k: (r.start_word, r.n_words) for k, r in found_in(spark, rows).items()} == {(300, 200): (50, 60)}
+
+
+def test_exact_repeats_equal_those_of_comparing_all(spark, monkeypatch):
+    # Invented words from a small vocabulary, in several slices; documents are mixed from common passages.
+    monkeypatch.setattr(passages, "SLICE_BYTES", 20_000)
+    rng = np.random.default_rng(7)
+    common = [invented(rng, n) for n in rng.integers(20, 90, 12)]
+    rows = [(int(i), sum((common[k] if rng.random() < 0.5 else invented(rng, 30) for k in rng.integers(0, 12, 4)), [])) for i in rng.permutation(150)]
+    seen, repeated = {}, {}
+    for i, words in sorted(rows):
+        runs = [tuple(words[a : a + 50]) for a in range(len(words) - 49)]
+        repeated[i] = {a + k for a, run in enumerate(runs) if seen.get(run, i) < i for k in range(50)}
+        for run in runs:
+            seen.setdefault(run, i)
+    found = {i: set() for i, _ in rows}
+    for (i, _), r in ((k, r) for k, r in found_in(spark, rows).items()):
+        found[i] |= set(range(r.start_word, r.start_word + r.n_words))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    for r in passages.repeated_passages(docs).collect():
+        found[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
+    assert any(repeated.values()) and all(repeated[i] <= found[i] for i in repeated)
