@@ -59,11 +59,20 @@ def run_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "marquee", purpose, uuid4().hex)
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back, cutting its
-    lineage; for results that several branches of one job reuse."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    lineage; for results that several branches of one job reuse.
+
+    The shuffle files it was made from are deleted at once rather than at the end
+    of the application, so the steps of a long job don't add up on disk."""
+    spark, cleanup = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(cleanup, None)
+    spark.conf.set(cleanup, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(cleanup, before or "false")
 
 
 def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
