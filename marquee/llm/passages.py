@@ -3,8 +3,8 @@
 Every run of five words is a seed, so that passages with many changed words still
 share some.  Documents are dealt into slices.  Each slice names its different seeds
 once, and learns which of them other documents have too.  For those it then asks for the
-first place, in the document with the smallest id, of the seed and of the longer runs of
-words that start with it: a phrase can occur earlier in some other text, but a run as long
+first place, in the document with the smallest id, of the seed and of some longer runs of
+words that start with one: a phrase can occur earlier in some other text, but a run as long
 as a whole passage only where the passage does.  So a phrase that a third of all documents
 share is one question per slice, and no list of its places is ever made.
 
@@ -34,6 +34,7 @@ from marquee.session import materialize
 SEED_WORDS, RUN_GAP = 5, 20
 SLICE_BYTES = 8_000_000  # text whose words a task holds at a time
 PART_BYTES = 1 << 20
+WINDOW = 8  # a power of two
 SPACE = re.compile(rb"[\t-\r ]")
 CHAINS = "chains of repeated passages"  # a column name that tables don't have
 #: Bytes that the numbers passed between slices and blocks take.
@@ -90,11 +91,28 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def run_lengths(min_words: int) -> list[int]:
-    """How long the runs are whose first places are asked for: seeds, doubled runs, and whole passages."""
-    lengths = [SEED_WORDS]
-    while 4 * lengths[-1] <= min_words:
+    """How long the runs are whose first places are asked for: seeds, then doubled runs, then almost whole passages.
+
+    Of runs longer than seeds, one in each :data:`WINDOW` in a row is asked for, so
+    every repeat of ``min_words`` has one of the longest.
+    """
+    lengths, longest = [SEED_WORDS], min_words - WINDOW + 1
+    while 4 * lengths[-1] <= longest:
         lengths.append(2 * lengths[-1])
-    return lengths + [min_words] * (min_words > lengths[-1])
+    return lengths + [longest] * (longest > lengths[-1])
+
+
+def smallest_of_windows(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are the smallest among some :data:`WINDOW` in a row; the largest number stands for places without one."""
+    none = np.iinfo(np.uint64).max
+    low = np.r_[hashes, np.full(WINDOW - 1, none)]
+    for step in (1 << i for i in range(WINDOW.bit_length() - 1)):
+        low = np.minimum(low[:-step], low[step:])
+    # A hash is the smallest of a window if it equals the highest of the lows of the windows around it.
+    high = np.r_[np.zeros(WINDOW - 1, np.uint64), low]
+    for step in (1 << i for i in range(WINDOW.bit_length() - 1)):
+        high = np.maximum(high[:-step], high[step:])
+    return (hashes == high) & (hashes != none)
 
 
 class Slice:
@@ -112,10 +130,17 @@ class Slice:
         self.at = np.arange(len(self.words)) - np.repeat(ends - sizes, sizes)
         self.left = np.repeat(ends, sizes) - np.arange(len(self.words))
 
-    def keys(self, n: int, blocks: int, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows from which ``n`` words follow in their document, and for each its key: the block above 32 bits of the run's hash."""
-        rows = np.flatnonzero(self.left >= n) if rows is None else rows[self.left[rows] >= n]
-        hashes = run_hashes(self.words, n)[rows]
+    def keys(self, n: int, blocks: int, rows: np.ndarray | None = None, some: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Rows from which ``n`` words follow in their document, and for each its key: the block above 32 bits of the run's hash.
+
+        With ``some``, only those that are the smallest of a window.
+        """
+        rows, hashes = np.flatnonzero(self.left >= n) if rows is None else rows[self.left[rows] >= n], run_hashes(self.words, n)
+        if some:
+            sparse = np.full(len(hashes), np.iinfo(np.uint64).max)
+            sparse[rows] = hashes[rows]
+            rows = np.flatnonzero(smallest_of_windows(sparse))
+        hashes = hashes[rows]
         return rows, (hashes >> np.uint64(32)) % np.uint64(blocks) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
@@ -286,7 +311,7 @@ def _chained(docs: DataFrame, min_words: int) -> DataFrame:
         known = np.concatenate([np.empty(0, np.uint8), *bits]) > 0
         ids, again = part.doc_id[rows][order], np.empty(len(rows), bool)
         again[order] = np.repeat(known | (ids[starts] != ids[starts + times - 1]), times)
-        found = [part.keys(n, blocks, runs_of(rows[again], n - SEED_WORDS + 1)) for n in lengths]
+        found = [part.keys(n, blocks, runs_of(rows[again], n - SEED_WORDS + 1), some=n > SEED_WORDS) for n in lengths]
         rows, key = (np.concatenate(x) for x in zip(*found, strict=True))
         order, starts, times = groups(key)
         first, ids = rows[order][starts], part.doc_id[rows][order]
@@ -326,15 +351,20 @@ def _slice_chains(part: Slice, answers: pa.Table, lengths: list[int], blocks: in
     low, source_id, source_at = ([from_planes(c, x) for x in answers[c]] for c in WIDTHS)
     known = np.concatenate([k | b << 32 for k, b in zip(low, answers["block"].to_pylist(), strict=True)]).astype(np.uint64)
     source_id, source_at = np.concatenate(source_id), np.concatenate(source_at)
+    maybe = np.zeros(1 << 24, bool)  # rules out most keys without searching them
+    maybe[known & np.uint64(0xFFFFFF)] = True
     seeds, linked = None, []
     for n in lengths if len(known) else ():
         # Where a long run has an earlier place, so have all its seeds.
         rows, key = part.keys(n, blocks, None if seeds is None else runs_of(seeds, n - SEED_WORDS + 1))
+        likely = maybe[key & np.uint64(0xFFFFFF)]
+        rows, key = rows[likely], key[likely]
         place = np.minimum(np.searchsorted(known, key), len(known) - 1)
         met = (known[place] == key) & (source_id[place] < part.doc_id[rows])
         rows, place = rows[met], place[met]
         seeds = rows if seeds is None else seeds
-        linked.append((rows, source_id[place], source_at[place]))
+        # A long run links its first seed and its last one.
+        linked += [(rows + k, source_id[place], source_at[place] + k) for k in {0, n - SEED_WORDS}]
     if not linked:
         return
     row, source, start = (np.concatenate(x) for x in zip(*linked, strict=True))

@@ -148,7 +148,7 @@ def test_run_hashes():
     for n in (1, 5, 10, 50):
         hashes, runs = passages.run_hashes(words, n), [tuple(words[i : i + n]) for i in range(400 - n + 1)]
         assert len(set(zip(runs, hashes, strict=False))) == len(set(runs)) == len(set(hashes[: len(runs)].tolist()))
-    assert passages.run_lengths(50) == [5, 10, 20, 50] and passages.run_lengths(5) == [5]
+    assert passages.run_lengths(50) == [5, 10, 20, 43] and passages.run_lengths(5) == [5]
 
 
 def test_long_texts_hash_alike_in_parts():
@@ -186,3 +186,10 @@ def test_exact_repeats_equal_those_of_comparing_all(spark, monkeypatch):
     for r in passages.repeated_passages(docs).collect():
         found[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
     assert any(repeated.values()) and all(repeated[i] <= found[i] for i in repeated)
+
+
+def test_every_window_has_a_chosen_run():
+    hashes = np.random.default_rng(1).integers(0, 1000, 300).astype(np.uint64)
+    chosen = np.flatnonzero(passages.smallest_of_windows(hashes))
+    windows = [hashes[i : i + passages.WINDOW] for i in range(300 - passages.WINDOW + 1)]
+    assert set(chosen) >= {i + int(w.argmin()) for i, w in enumerate(windows)} and len(chosen) < 100
