@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import heapq
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,13 @@ from marquee.session import materialize
 
 SEED_WORDS, RUN_GAP = 5, 20
 SLICE_BYTES = 8_000_000  # text whose words a task holds at a time
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 WINDOW = 8  # a power of two
 SPACE = re.compile(rb"[\t-\r ]")
 CHAINS = "chains of repeated passages"  # a column name that tables don't have
 #: Bytes that the numbers passed between slices and blocks take.
 WIDTHS = {"keys": 4, "docs": 8, "places": 4}
+LEAST_SPAN = 0.2  # of a passage's words, over which its chain has to reach
 GAP_COST, MAX_GAP, MARGIN, PAGE = 0.25, 40, 64, 64
 BASE = 0x9E3779B97F4A7C15
 
@@ -73,7 +75,7 @@ def _hash_part(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.r_[False, (codes != 32) & ((codes < 9) | (codes > 13)), False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(12, len(codes).bit_length()))
+    power, inverse = _powers(max(2 * PART_BYTES, 1 << len(codes).bit_length()))
     sums = np.r_[np.uint64(0), np.cumsum((codes + np.uint64(1)) * power[: len(codes)], dtype=np.uint64)]
     return _mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
@@ -121,10 +123,10 @@ class Slice:
     def __init__(self, docs: pa.Table):
         ids = docs["doc_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
-        texts = docs["text"].take(pa.array(order))
-        hashes = [hash_words(t.as_py() or b"")[0] for t in texts]
-        sizes = np.array([len(h) for h in hashes], np.int64)
-        self.words = np.concatenate([np.empty(0, np.uint64), *hashes])
+        texts = [t.as_py() or b"" for t in docs["text"].take(pa.array(order))]
+        self.words, starts, _ = hash_words(b" ".join(texts))
+        edges = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        sizes = np.diff(edges)
         self.doc_id = np.repeat(ids[order], sizes)
         ends = np.cumsum(sizes)
         self.at = np.arange(len(self.words)) - np.repeat(ends - sizes, sizes)
@@ -171,7 +173,12 @@ def from_planes(name: str, data: pa.BinaryScalar) -> np.ndarray:
 
 
 def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Chains of matching runs (start, start in the source, words), each from at least two seeds.
+    """The runs of :func:`covered_chains`."""
+    return [runs for runs, _ in covered_chains(at, source_at)]
+
+
+def covered_chains(at: np.ndarray, source_at: np.ndarray) -> list[tuple[list[tuple[int, int, int]], int]]:
+    """Chains of matching runs (start, start in the source, words), each from at least two seeds, and how many words its seeds cover.
 
     Seeds on one diagonal that follow each other closely form a run.  A run
     extends the chain that scores best before it in both texts; words matched
@@ -182,16 +189,17 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, in
     apart = (np.diff(at - source_at) != 0) | (np.diff(at) > SEED_WORDS + RUN_GAP)
     first = np.flatnonzero(np.r_[True, apart])
     last = np.r_[first[1:], len(at)] - 1
-    runs = sorted(
-        zip(at[first].tolist(), source_at[first].tolist(), (at[last] - at[first] + SEED_WORDS).tolist(), (last - first + 1).tolist(), strict=True)
-    )
-    ends = sorted({s + n for _, s, n, _ in runs})
+    covered = np.r_[0, np.cumsum(np.minimum(np.diff(at), SEED_WORDS))]
+    covered = covered[last] - covered[first] + SEED_WORDS
+    runs = np.stack([at[first], source_at[first], at[last] - at[first] + SEED_WORDS, last - first + 1, covered], axis=1)
+    runs = sorted(map(tuple, runs.tolist()))
+    ends = sorted({s + n for _, s, n, *_ in runs})
     place = {end: i + 1 for i, end in enumerate(ends)}
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)  # best (score + cost of its end, run) by end in the source
     by_end, done = sorted(range(len(runs)), key=lambda r: runs[r][0] + runs[r][2]), 0
     score, before = [0.0] * len(runs), [-1] * len(runs)
     source_ends = np.array(ends)
-    for r, (a, s, n, _) in enumerate(runs):
+    for r, (a, s, n, *_) in enumerate(runs):
         while done < len(runs) and runs[by_end[done]][0] + runs[by_end[done]][2] <= a:
             j = by_end[done]
             end, source_end = runs[j][0] + runs[j][2], runs[j][1] + runs[j][2]
@@ -211,25 +219,36 @@ def chain(at: np.ndarray, source_at: np.ndarray) -> list[list[tuple[int, int, in
             score[r] = n
     used, out = [False] * len(runs), []
     for r in sorted(range(len(runs)), key=lambda r: -score[r]):
-        found, met = [], 0
+        found, met, words = [], 0, 0
         while r >= 0 and not used[r]:
             used[r] = True
             found.append(runs[r][:3])
-            met += runs[r][3]
+            met, words = met + runs[r][3], words + runs[r][4]
             r = before[r]
         if met > 1:
-            out.append(found[::-1])
+            out.append((found[::-1], words))
     return out
 
 
-def document_chains(at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> list[tuple[int, list[tuple[int, int, int]]]]:
-    """A document's chains, by source."""
-    order = np.argsort(source, kind="stable")
-    found = []
-    for rows in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-        if len(rows) > 1:
-            found += [(int(source[rows[0]]), runs) for runs in chain(at[rows], source_at[rows])]
-    return found
+def needed_chains(chains: list[tuple[int, list, int]], min_words: int, similarity: float) -> list[tuple[int, list]]:
+    """Source and runs of a document's chains, without those inside another that is sure to be a repeated passage.
+
+    Sure are long chains whose seeds leave out at most half of the words that may differ.
+    """
+    spans = [(runs[0][0], runs[-1][0] + runs[-1][2]) for _, runs, _ in chains]
+    sure = [
+        (a, -b, i) for i, ((a, b), (*_, covered)) in enumerate(zip(spans, chains, strict=True))
+        if b - a >= min_words and b - a - covered <= (1 - similarity) / 2 * (b - a)
+    ]
+    sure.sort()
+    # For each start, the sure chain from there or before that reaches furthest.
+    furthest = list(accumulate(sure, lambda x, y: y if y[1] < x[1] else x))
+    kept = []
+    for i, (a, b) in enumerate(spans):
+        before = bisect_right(sure, (a, 1, 0))
+        if not before or -furthest[before - 1][1] < b or furthest[before - 1][2] == i:
+            kept.append(chains[i][:2])
+    return kept
 
 
 def _differing(a: list[int], b: list[int]) -> int:
@@ -281,7 +300,7 @@ def _packs(origin: int, key: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return pa.table({"to": pa.array(block[starts]), "origin": pa.array(np.full(len(starts), origin, np.int32)), **data})
 
 
-def _chained(docs: DataFrame, min_words: int) -> DataFrame:
+def _chained(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """``doc_id`` with its chains: source, first source word and words to fetch, and the runs."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, lengths = 1 + size // SLICE_BYTES, run_lengths(min_words)
@@ -290,7 +309,8 @@ def _chained(docs: DataFrame, min_words: int) -> DataFrame:
     def name_seeds(docs: pa.Table) -> pa.Table:
         """The slice's different seeds."""
         _, key = Slice(docs).keys(SEED_WORDS, blocks)
-        return _packs(docs["slice"][0].as_py(), np.unique(key))
+        key.sort()
+        return _packs(docs["slice"][0].as_py(), key[np.r_[True, np.diff(key) != 0][: len(key)]])
 
     def find_shared(packs: pa.Table) -> pa.Table:
         """A bit for each seed: whether other slices have it too."""
@@ -306,7 +326,8 @@ def _chained(docs: DataFrame, min_words: int) -> DataFrame:
         part = Slice(docs)
         rows, key = part.keys(SEED_WORDS, blocks)
         order, starts, times = groups(key)
-        sizes = np.unique(key[order][starts] >> np.uint64(32), return_counts=True)[1]
+        block = key[order][starts] >> np.uint64(32)
+        sizes = np.diff(np.flatnonzero(np.r_[True, np.diff(block) != 0, True])) if len(block) else []
         bits = [np.unpackbits(np.frombuffer(b.as_py(), np.uint8), count=n) for b, n in zip(shared.sort_by("block")["shared"], sizes, strict=True)]
         known = np.concatenate([np.empty(0, np.uint8), *bits]) > 0
         ids, again = part.doc_id[rows][order], np.empty(len(rows), bool)
@@ -335,7 +356,7 @@ def _chained(docs: DataFrame, min_words: int) -> DataFrame:
     def chain_slice(docs: pa.Table, answers: pa.Table) -> pa.Table:
         names = ("doc_id", "source_id", "low", "high", "runs")
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()))
-        rows = list(_slice_chains(Slice(docs), answers, lengths, blocks)) if answers.num_rows else []
+        rows = list(_slice_chains(Slice(docs), answers, blocks, min_words, similarity)) if answers.num_rows else []
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [()] * 5, kinds, strict=True)], names)
 
     named = by_slice.applyInArrow(name_seeds, PACK)
@@ -345,7 +366,7 @@ def _chained(docs: DataFrame, min_words: int) -> DataFrame:
     return by_slice.cogroup(places.groupBy("slice")).applyInArrow(chain_slice, "doc_id long, source_id long, low int, high int, runs array<int>")
 
 
-def _slice_chains(part: Slice, answers: pa.Table, lengths: list[int], blocks: int) -> Iterator[tuple]:
+def _slice_chains(part: Slice, answers: pa.Table, blocks: int, min_words: int, similarity: float) -> Iterator[tuple]:
     """The chains of a slice's documents: document, source, first source word and words to fetch, and the runs."""
     answers = answers.sort_by("block")
     low, source_id, source_at = ([from_planes(c, x) for x in answers[c]] for c in WIDTHS)
@@ -353,7 +374,7 @@ def _slice_chains(part: Slice, answers: pa.Table, lengths: list[int], blocks: in
     source_id, source_at = np.concatenate(source_id), np.concatenate(source_at)
     maybe = np.zeros(1 << 24, bool)  # rules out most keys without searching them
     maybe[known & np.uint64(0xFFFFFF)] = True
-    seeds, linked = None, []
+    seeds, linked, lengths = None, [], run_lengths(min_words)
     for n in lengths if len(known) else ():
         # Where a long run has an earlier place, so have all its seeds.
         rows, key = part.keys(n, blocks, None if seeds is None else runs_of(seeds, n - SEED_WORDS + 1))
@@ -363,26 +384,33 @@ def _slice_chains(part: Slice, answers: pa.Table, lengths: list[int], blocks: in
         met = (known[place] == key) & (source_id[place] < part.doc_id[rows])
         rows, place = rows[met], place[met]
         seeds = rows if seeds is None else seeds
-        # A long run links its first seed and its last one.
-        linked += [(rows + k, source_id[place], source_at[place] + k) for k in {0, n - SEED_WORDS}]
+        # A run of almost a whole passage is enough for a chain: it links its first seed and its last one.
+        linked += [(rows + k, source_id[place], source_at[place] + k) for k in ({0, n - SEED_WORDS} if n == lengths[-1] else {0})]
     if not linked:
         return
     row, source, start = (np.concatenate(x) for x in zip(*linked, strict=True))
-    order = np.lexsort((start, source, row))
-    new = np.r_[True, (np.diff(row[order]) != 0) | (np.diff(source[order]) != 0) | (np.diff(start[order]) != 0)][: len(row)]
-    row, source, start = (x[order][new] for x in (row, source, start))
-    ids = part.doc_id[row]
-    for a, b in pairwise(np.flatnonzero(np.r_[True, np.diff(ids) != 0, True])) if len(ids) else ():
-        for source_id, runs in document_chains(part.at[row[a:b]], source[a:b], start[a:b]):
+    order = np.lexsort((start, row, source, part.doc_id[row]))
+    links = np.stack([part.doc_id[row], source, row, start])[:, order]
+    links = links[:, np.r_[True, (np.diff(links) != 0).any(axis=0)][: len(row)]]
+    ends = np.flatnonzero(np.r_[True, (np.diff(links[:2]) != 0).any(axis=0), True]) if links.size else links[0]
+    found: dict[int, list] = {}
+    for a, b in pairwise(ends):
+        # One seed makes no chain, and neither do seeds over a fraction of a passage.
+        if b - a > 1 and links[2, b - 1] - links[2, a] + SEED_WORDS >= min_words * LEAST_SPAN:
+            doc_id, source_id = links[:2, a].tolist()
+            some = covered_chains(part.at[links[2, a:b]], links[3, a:b])
+            found.setdefault(doc_id, []).extend((source_id, r, n) for r, n in some if r[-1][0] + r[-1][2] - r[0][0] >= min_words * LEAST_SPAN)
+    for doc_id, chains in found.items():
+        for source_id, runs in needed_chains(chains, min_words, similarity):
             low = max(0, runs[0][1] - MARGIN) // PAGE * PAGE
             high = -(-(runs[-1][1] + runs[-1][2] + MARGIN) // PAGE) * PAGE
-            yield int(ids[a]), source_id, low, high, [x for run in runs for x in run]
+            yield doc_id, source_id, low, high, [x for run in runs for x in run]
 
 
-def _with_chains(docs: DataFrame, how: str, min_words: int) -> DataFrame:
+def _with_chains(docs: DataFrame, how: str, min_words: int, similarity: float) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` as binary, others) with the column :data:`CHAINS`: each with the source's words around it."""
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    chains = materialize(_chained(texts, min_words))
+    chains = materialize(_chained(texts, min_words, similarity))
     wanted = chains.groupBy("source_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -460,7 +488,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(made, kind)], ["doc_id", "repeats"])
 
     fields = ", ".join(f"{f}: long" for f in REPEAT_FIELDS)
-    found = _with_chains(docs, "inner", min_words).mapInArrow(find, f"doc_id long, repeats array<struct<{fields}>>")
+    found = _with_chains(docs, "inner", min_words, similarity).mapInArrow(find, f"doc_id long, repeats array<struct<{fields}>>")
     return found.select("doc_id", F.inline("repeats"))
 
 
@@ -491,6 +519,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: f
             trimmed = batch.drop_columns([CHAINS]).set_column(at, "text", texts)
             yield trimmed.filter(pc.or_(texts.is_valid(), batch["text"].is_null()))
 
-    trimmed = _with_chains(docs, "left", min_words)
+    trimmed = _with_chains(docs, "left", min_words, similarity)
     trimmed = trimmed.mapInArrow(trim, StructType([f for f in trimmed.schema if f.name != CHAINS]))
     return trimmed.withColumn("text", F.col("text").cast("string")).select(*columns)

@@ -171,16 +171,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     Nothing but the text enters a score.  NULL and empty texts are scored like
     texts without any sign of toxicity.
     """
-    docs = docs.drop(column)
+    kept = [c for c in docs.columns if c != column]
+    docs = docs.select(*(F.col(f"`{c}`").cast("binary").alias(c) if c == "text" else F.col(f"`{c}`") for c in kept))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(model.known)
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch["text"])
-            odds = np.array([model.offset + sum(model.weights[present(terms, t.encode())].tolist()) for t in texts])
+            texts = (t.as_py() or b"" for t in batch["text"])
+            odds = np.array([model.offset + sum(model.weights[present(terms, t)].tolist()) for t in texts])
             yield batch.append_column(column, pa.array((1 + np.tanh(odds / 2)) / 2, pa.float64()))
 
-    return docs.mapInArrow(score, StructType([*docs.schema, StructField(column, DoubleType())]))
+    scored = docs.mapInArrow(score, StructType([*docs.schema, StructField(column, DoubleType())]))
+    return scored.withColumn("text", F.col("text").cast("string"))
 
 
 def _fit(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray, width: int, voters: int) -> tuple[np.ndarray, float]:

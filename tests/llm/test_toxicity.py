@@ -40,3 +40,12 @@ def test_without_examples_of_both_kinds(spark):
         labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
         assert [r.score for r in with_toxicity(docs, learn_toxicity(docs, labelled)).collect()] == [score] * 2
     assert with_toxicity(docs.limit(0), learn_toxicity(docs.limit(0), labelled)).collect() == []
+
+
+def test_bytes_that_are_no_text_get_a_score(spark):
+    docs = spark.createDataFrame([(1, "plain words", "x"), (2, "dirt", "x")], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels)
+    odd = spark.sql("select 3L doc_id, cast(x'61ff62' as string) text, 'kept' score")
+    row = with_toxicity(odd, model, "toxic score").selectExpr("*", "hex(text) bytes").drop("text").first()
+    assert 0 <= row["toxic score"] <= 1 and (row.score, row.bytes) == ("kept", "61FF62")
