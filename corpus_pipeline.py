@@ -25,7 +25,8 @@ TOXIC_FROM = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below :data:`TOXIC_FROM`; the labels table trains the model."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(f"not {HELD_OUT}"))
-    return with_toxicity(docs, model, "toxicity score").where(F.col("toxicity score") < TOXIC_FROM).select(*docs.columns)
+    score = max(docs.columns, key=len) + " score"  # a name that no column has
+    return with_toxicity(docs, model, score).where(F.col(f"`{score}`") < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
