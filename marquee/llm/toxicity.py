@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marquee.session import materialize
 
@@ -171,18 +170,17 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     Nothing but the text enters a score.  NULL and empty texts are scored like
     texts without any sign of toxicity.
     """
-    kept = [c for c in docs.columns if c != column]
-    docs = docs.select(*(F.col(f"`{c}`").cast("binary").alias(c) if c == "text" else F.col(f"`{c}`") for c in kept))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")  # only scores come back from Python, while the rows stay in Spark
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms = Terms(model.known)
-        for batch in batches:
-            texts = (t.as_py() or b"" for t in batch["text"])
-            odds = np.array([model.offset + sum(model.weights[present(terms, t)].tolist()) for t in texts])
-            yield batch.append_column(column, pa.array((1 + np.tanh(odds / 2)) / 2, pa.float64()))
+        for texts in batches:
+            found = (present(terms, t.as_py() or b"") for t in texts)
+            odds = np.array([model.offset + sum(model.weights[f].tolist()) for f in found])
+            yield pa.array((1 + np.tanh(odds / 2)) / 2, pa.float64())
 
-    scored = docs.mapInArrow(score, StructType([*docs.schema, StructField(column, DoubleType())]))
-    return scored.withColumn("text", F.col("text").cast("string"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != column]
+    return docs.select(*kept, score(F.col("text").cast("binary")).alias(column))
 
 
 def _fit(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray, width: int, voters: int) -> tuple[np.ndarray, float]:
