@@ -28,13 +28,14 @@ SPEAKERS = {
     **dict.fromkeys(("user", "human", "customer", "question", "q", "me", "prompter"), 2),
     **dict.fromkeys(("assistant", "ai", "bot", "answer", "a", "agent", "model", "gpt"), 3),
 }
+# Runs of spaces are never given back, so a line of nothing but spaces is read in linear time.
 MARKER = re.compile(
-    r"\s*(?:<\|(?:im_start\|>)?|###\s*|\*\*|\[|<)?\s*(" + "|".join(sorted(SPEAKERS, key=len, reverse=True)) + r")\b\s*"
-    r"(?:\|>|\*\*:?|\]:?|>|:\*\*|:|\s-\s|$)\s*",
+    r"\s*+(?:<\|(?:im_start\|>)?|###|\*\*|\[|<)?+\s*+(" + "|".join(sorted(SPEAKERS, key=len, reverse=True)) + r")\b\s*+"
+    r"(?:\|>|\*\*:?|\]:?|>|:\*\*|:|(?<=\s)-\s|$)\s*+",
     re.IGNORECASE,
 )
 DASH = re.compile(r"\s*(?:[-–—*>]|\d+[.)])\s+")
-WIDTHS = (5, 2, 4, 2)  # values of each feature
+WIDTHS = (5, 2, 10, 2)  # values of each feature
 
 
 def look_at(lines: list[str]) -> list[tuple[int, int, int, int]]:
@@ -43,7 +44,7 @@ def look_at(lines: list[str]) -> list[tuple[int, int, int, int]]:
     for line in lines:
         marker = MARKER.match(line)
         kind = SPEAKERS[marker[1].lower()] if marker else 4 if DASH.match(line) else 0
-        out.append((kind, int(line.rstrip().endswith("?")), min(3, len(line) // 60), int(blank)))
+        out.append((kind, int(line.rstrip().endswith("?")), min(9, len(line).bit_length()), int(blank)))
         blank = not line.strip()
     return out
 

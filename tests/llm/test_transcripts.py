@@ -1,4 +1,5 @@
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -41,6 +42,21 @@ def test_path_is_the_best_of_all_paths(model):
     assert score(tr.most_probable_states(seen, model)) == pytest.approx(score(best))
 
 
+@pytest.mark.parametrize(
+    ("line", "speaker"),
+    [("### User", "user"), ("<|im_start|>assistant", "assistant"), ("**Bot:** hi", "bot"), ("[ context ]: x", "context"), ("q - why", "q"), ("a-b", None), ("Users: x", None)],
+)
+def test_speaker_markers(line, speaker):
+    marker = tr.MARKER.match(line)
+    assert (marker and marker[1].lower()) == speaker
+
+
+def test_lines_of_spaces_take_linear_time():
+    begin = time.perf_counter()
+    assert tr.look_at([" " * 1_000_000, "user" + " " * 1_000_000 + "x"]) == [(0, 0, 9, 0), (0, 0, 9, 1)]
+    assert time.perf_counter() - begin < 1
+
+
 def test_turns_and_their_rendering(spark, model):
     rows = [(c * 2 + m, "\n".join(marks[r] + t for r, t in chat), None) for c, chat in enumerate(CHATS) for m, marks in enumerate(MARKS)]
     rows += [(50, None, "x"), (51, " \n", "x"), (50, None, "x"), (52, "line\n" * 20_000, "x")]
