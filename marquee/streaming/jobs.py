@@ -79,7 +79,7 @@ def credits_per_title_stream(
     run_to_completion(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(batch_writer(table_dir, ["title_id"]))
     )
     current = latest_values(spark, table_dir, ["title_id"], _TITLE_COUNTS)
     return titles.select("title_id", "title").join(current, "title_id").select("title_id", "title", "entry_count")
@@ -116,7 +116,7 @@ def titles_per_person_stream(
     run_to_completion(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(batch_writer(table_dir, ["person_id"]))
     )
     return latest_values(spark, table_dir, ["person_id"], _PERSON_TITLES)
 
@@ -152,7 +152,7 @@ def good_movies_by_year_stream(
     run_to_completion(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
+        .foreachBatch(batch_writer(table_dir, ["start_year"]))
     )
     return latest_values(spark, table_dir, ["start_year"], _YEAR_COUNTS).orderBy("start_year")
 

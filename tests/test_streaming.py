@@ -93,7 +93,7 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     source = os.path.join(scratch, "in")
     table, checkpoint = stream_paths(os.path.join(scratch, "job"))
     _deliver("title_principals", source, range(0, 4))
-    write = batch_writer(table)
+    write = batch_writer(table, ["title_id"])
     failed = []
 
     def write_then_fail_once(batch, batch_id):
