@@ -41,6 +41,16 @@ def test_matches_equal_those_of_comparing_all_pairs(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(by_comparing_all(entries, rows), key=str)
 
 
+def test_entries_with_a_close_match_are_not_compared_widely(spark, monkeypatch):
+    alike, asked = matching._alike, []
+    monkeypatch.setattr(matching, "_alike", lambda rows, *more: asked.append(rows.count()) or alike(rows, *more))
+    cat = catalog(spark, titles=[title(f"tt{i}", name=f"the long voyage number {i}") for i in range(20)] + [title("tt99", name="abcdefgh")])
+    entries = [(str(i), f"the long voyage number {i}", None) for i in range(20)] + [("99", "abcdxfgh", None)]
+    got = matching.match_titles(cat, spark.createDataFrame(entries, "entry_id string, entry_title string, entry_year int")).collect()
+    assert {r.entry_id: r.matched_title_id for r in got} == {str(i): f"tt{i}" for i in range(20)} | {"99": None}
+    assert asked == [21, 1, 1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ranked_search_matches_sql(spark, scratch, folder):
     got = search.ranked_title_search(Catalog.from_dumps(spark, data_path(folder)), scratch, SEARCHES).toPandas()
