@@ -1,16 +1,17 @@
 """License notices in documents, found by conditional compression.
 
 The text around words that such notices use forms candidate blocks, which are read
-in overlapping windows.  A license is found where its words really stand in a
-window, but for few exact differences.  Of several that fit, the one with most words
-in common is reported, then the one that helps compression most: a notice
-compresses well with the wording of its license as a raw dictionary.
+in overlapping windows.  Where a window shares words with a license, a stretch as long
+as its wording is compressed alone and with the wording as a raw dictionary.  The
+licenses are ranked by the bytes that this saves, less those that the wording still
+takes with the stretch at hand, so that a longer license doesn't win by words that aren't
+there.  In that order they are confirmed by comparing word by word, with few exact
+differences.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,7 +30,7 @@ REACH = 1200  # bytes around a cue word that can belong to its notice
 WORD = re.compile(rb"[^\W_]+(?:[.'][^\W_]+)*")
 SPAN, OVERLAP = 1000, 400  # words of a window, and how many it shares with the next: more than any notice has
 STATEMENT_WORDS = 20  # shorter wordings do little but name the license
-SQUEEZE = zstandard.ZstdCompressionParameters.from_level(6, source_size=16_384)
+SQUEEZE = zstandard.ZstdCompressionParameters.from_level(19, source_size=16_384)  # lower levels store short texts as they are
 FIELDS = ("license", "start_byte", "end_byte", "saved_bytes", "differing_words", "differences")
 
 
@@ -53,7 +54,8 @@ class License(NamedTuple):
     wording: list[bytes]
     fixed: frozenset[int]  # places of the words that name the license, which a notice must have
     runs: dict[tuple[bytes, ...], list[int]]  # where each run of a few words stands
-    dictionary: zstandard.ZstdCompressionDict
+    said: bytes  # the wording as one text
+    compressor: zstandard.ZstdCompressor  # with the wording as its dictionary
 
 
 @lru_cache(maxsize=1)
@@ -68,37 +70,57 @@ def _licenses() -> list[License]:
         n, runs = min(3, len(wording)), {}
         for i in range(len(wording) - n + 1):
             runs.setdefault(tuple(wording[i : i + n]), []).append(i)
-        dictionary = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        out.setdefault(tuple(wording), License(name, wording, fixed, runs, dictionary))
+        plain = b" ".join(wording)
+        out.setdefault(tuple(wording), License(name, wording, fixed, runs, plain, _reader(plain)))
     return list(out.values())
 
 
-def places(template: License, words: list[bytes]) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Where the wording stands among the words, how many differ and how; the places that share most runs come first."""
-    _, wording, fixed, runs, _ = template
-    n, slack, met = min(3, len(wording)), len(wording) // 5, set()
-    votes = Counter(j - i for j in range(len(words) - n + 1) for i in runs.get(tuple(words[j : j + n]), ()))
-    for begin in sorted(votes, key=lambda d: (-votes[d], d)):
-        low, high = max(0, begin - slack), max(0, min(len(words), begin + len(wording) + slack))
-        near = set(words[low:high])
-        if begin in met or sum(w not in near for w in wording) > slack or any(wording[i] not in near for i in fixed):
-            continue
-        steps = SequenceMatcher(None, wording, words[low:high], autojunk=False).get_opcodes()
-        # Words before and after the notice are no difference.
-        steps = steps[steps[0][0] == "insert" : len(steps) - (steps[-1][0] == "insert")]
-        changed = [s for s in steps if s[0] != "equal"]
-        differing = sum(max(b - a, d - c) for _, a, b, c, d in changed)
-        renamed = any(not fixed.isdisjoint(range(a, b)) or (a == b and {a - 1, a} <= fixed) for _, a, b, _, _ in changed)
-        if differing <= slack and not renamed:
-            said = lambda w: b" ".join(w).decode("utf-8", "replace")
-            changes = [f"{said(wording[a:b])} -> {said(words[low + c : low + d])}" for _, a, b, c, d in changed]
-            start = low + steps[0][3]
-            met.update(range(start - slack, start + slack + 1))
-            yield start, low + steps[-1][4], differing, changes
+def places(template: License, words: list[bytes]) -> Iterator[int]:
+    """Where the wording may begin among the words: runs of words in common say so, and enough of the others are near."""
+    wording, fixed, runs = template.wording, template.fixed, template.runs
+    n, slack = min(3, len(wording)), len(wording) // 5
+    for begin in sorted({j - i for j in range(len(words) - n + 1) for i in runs.get(tuple(words[j : j + n]), ())}):
+        near = set(words[max(0, begin - slack) : max(0, begin + len(wording) + slack)])
+        if sum(w not in near for w in wording) <= slack and all(wording[i] in near for i in fixed):
+            yield begin
+
+
+def _reader(text: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that has the text at hand."""
+    return zstandard.ZstdCompressor(compression_params=SQUEEZE, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+@lru_cache(maxsize=32)
+def _stretch(text: bytes) -> tuple[int, zstandard.ZstdCompressor]:
+    return len(zstandard.ZstdCompressor(compression_params=SQUEEZE).compress(text)), _reader(text)
+
+
+def savings(template: License, stretch: bytes) -> tuple[int, int]:
+    """Bytes that the wording saves in compressing the stretch: less those it takes itself with the stretch at hand, and in all."""
+    alone, reader = _stretch(stretch)
+    saved = alone - len(template.compressor.compress(stretch))
+    return saved - len(reader.compress(template.said)), saved
+
+
+def confirmed(template: License, words: list[bytes], begin: int) -> tuple[int, int, int, list[str]] | None:
+    """Where exactly the wording stands near a place, how many words differ and how; None if too many do."""
+    wording, fixed, slack = template.wording, template.fixed, len(template.wording) // 5
+    low, high = max(0, begin - slack), max(0, min(len(words), begin + len(wording) + slack))
+    steps = SequenceMatcher(None, wording, words[low:high], autojunk=False).get_opcodes()
+    # Words before and after the notice are no difference.
+    steps = steps[steps[0][0] == "insert" : len(steps) - (steps[-1][0] == "insert")]
+    changed = [s for s in steps if s[0] != "equal"]
+    differing = sum(max(b - a, d - c) for _, a, b, c, d in changed)
+    renamed = any(not fixed.isdisjoint(range(a, b)) or (a == b and {a - 1, a} <= fixed) for _, a, b, _, _ in changed)
+    if differing > slack or renamed:
+        return None
+    said = lambda w: b" ".join(w).decode("utf-8", "replace")
+    changes = [f"{said(wording[a:b])} -> {said(words[low + c : low + d])}" for _, a, b, c, d in changed]
+    return low + steps[0][3], low + steps[-1][4], differing, changes
 
 
 def _best(found: list[tuple], n: int) -> list[tuple]:
-    """Of notices that overlap, the one that most words speak for, then most bytes saved."""
+    """Of notices that overlap, the one that helps compression most."""
     taken, out = bytearray(n), []
     for notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
         _, _, start, end, *_ = notice
@@ -108,19 +130,25 @@ def _best(found: list[tuple], n: int) -> list[tuple]:
     return sorted(out, key=lambda f: f[2])
 
 
-def _in_window(words: list[bytes], text: bytes) -> list[tuple]:
-    """The notices among the words: words that speak for it, bytes saved, start, end, name, differing words and differences."""
-    known, found, alone = set(words), [], None
+def _in_window(words: list[bytes]) -> list[tuple]:
+    """The notices among the words: bytes saved less those missing, bytes saved, start, end, name, differing words and differences."""
+    known, ranked = set(words), []
     for template in _licenses():
         wording = template.wording
         if sum(w not in known for w in wording) > len(wording) // 5 or any(wording[i] not in known for i in template.fixed):
             continue
-        fits = list(places(template, words))
-        if fits:
-            alone = alone or len(zstandard.ZstdCompressor(compression_params=SQUEEZE).compress(text))
-            saved = alone - len(zstandard.ZstdCompressor(compression_params=SQUEEZE, dict_data=template.dictionary).compress(text))
-            found += [(len(wording) - 2 * d, saved, start, end, template.name, d, changes) for start, end, d, changes in fits]
-    return _best(found, len(words))
+        for begin in places(template, words):
+            gain, saved = savings(template, b" ".join(words[max(0, begin) : begin + len(wording)]))
+            ranked.append((gain, saved, begin, template))
+    taken, found = bytearray(len(words)), []
+    for gain, saved, begin, template in sorted(ranked, key=lambda r: (-r[0], -r[1], -len(r[3].wording), r[2])):
+        if all(taken[max(0, begin) : begin + len(template.wording)]):
+            continue
+        fit = confirmed(template, words, begin)
+        if fit and not any(taken[fit[0] : fit[1]]):
+            taken[fit[0] : fit[1]] = b"\1" * (fit[1] - fit[0])
+            found.append((gain, saved, fit[0], fit[1], template.name, *fit[2:]))
+    return sorted(found, key=lambda f: f[2])
 
 
 @lru_cache(maxsize=10_000)
@@ -135,11 +163,11 @@ def notices(block: bytes) -> list[tuple]:
         while parts:
             a, b = parts.pop()
             text = low[spots[a][0] : spots[b - 1][1]] if a < b else b""
-            new = _in_window(words[a:b], text) if any(cue in text for cue in CUES) else []
+            new = _in_window(words[a:b]) if any(cue in text for cue in CUES) else []
             found += [(score, saved, a + start, a + end, *more) for score, saved, start, end, *more in new]
             if new:  # what lies between can hold others, whose words the neighbours' were taken for
                 parts += zip([a, *(a + f[3] for f in new)], [*(a + f[2] for f in new), b], strict=True)
-    # A notice at the edge of one window stands whole in the next, where more words speak for it.
+    # A notice at the edge of one window stands whole in the next, where it saves more.
     return [(name, spots[start][0], spots[end - 1][1], saved, *more) for _, saved, start, end, name, *more in _best(found, len(words))]
 
 
@@ -147,8 +175,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """The license notices in every whole text.
 
     Returns one row per notice: ``doc_id, license``, where it is in the UTF-8 text
-    (``start_byte``, ``end_byte``), ``saved_bytes`` (how much shorter the text
-    around it gets with the license's wording at hand), ``differing_words`` (at most a fifth) and
+    (``start_byte``, ``end_byte``), ``saved_bytes`` (how much shorter its words
+    compress with the license's wording at hand), ``differing_words`` (at most a fifth) and
     ``differences``.  Letter case and punctuation don't count.  Texts without a
     notice, NULL and empty ones among them, give no rows; repeated rows give theirs
     again; other columns of ``docs`` are ignored.

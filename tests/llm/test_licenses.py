@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from marquee.llm import licenses
 from marquee.llm.license_texts import NOTICES, statements
 from marquee.llm.licenses import candidate_blocks, license_notices, notices
 
@@ -29,6 +30,18 @@ def test_short_statements(line, name):
     assert [n for n, *_ in found(line.encode())] == [name] * (name is not None)
 
 
+def test_compression_chooses_between_similar_licenses(monkeypatch):
+    lines = [b"Licensed under the GNU General Public License, version %d%s." % (n, later) for n in (2, 3) for later in (b"", b" or later")]
+    chosen = [[f[0] for f in notices(line)] for line in lines]
+    assert chosen == [[f"GPL-{n}.0{later} statement"] for n in (2, 3) for later in ("", "-or-later")]
+    ranking = licenses.savings
+    monkeypatch.setattr(licenses, "savings", lambda *a: tuple(-x for x in ranking(*a)))
+    notices.cache_clear()
+    changed = [[f[0] for f in notices(line)] for line in lines]
+    notices.cache_clear()
+    assert changed != chosen
+
+
 def test_long_blocks_hide_no_notice():
     # Invented prose in which a cue word comes every few hundred words.
     rng = np.random.default_rng(0)
