@@ -34,7 +34,8 @@ def bfs_distances(edges: DataFrame, source: Column, max_rounds: int = 10_000) ->
     subquery); a NULL source gives no rows.  Raises a RuntimeError if people are
     still being reached after ``max_rounds`` hops.
     """
-    spark, edges = edges.sparkSession, _persist_step(edges)
+    spark, by_member = edges.sparkSession, _persist_step(edges, by="member_id")
+    by_group = _persist_step(by_member, by="group_id")
     frontier = _persist_step(
         spark.range(1).select(source.alias("member_id")).where(F.col("member_id").isNotNull())
     )
@@ -42,12 +43,12 @@ def bfs_distances(edges: DataFrame, source: Column, max_rounds: int = 10_000) ->
     while not frontier.isEmpty():
         if len(rounds) > max_rounds:
             raise RuntimeError(f"people are still being reached after {max_rounds} hops; raise max_rounds")
-        groups = edges.join(frontier, "member_id", "left_semi").select("group_id").distinct()
+        groups = by_member.join(frontier, "member_id", "left_semi").select("group_id").distinct()
         if seen_groups:
             groups = groups.join(reduce(DataFrame.unionByName, seen_groups), "group_id", "left_anti")
         groups = _persist_step(groups)
         seen_groups.append(groups)
-        reached = edges.join(groups, "group_id", "left_semi").select("member_id").distinct()
+        reached = by_group.join(groups, "group_id", "left_semi").select("member_id").distinct()
         frontier = _persist_step(reached.join(reduce(DataFrame.unionByName, rounds), "member_id", "left_anti"))
         rounds.append(frontier)
     return reduce(DataFrame.unionByName, [r.select("member_id", F.lit(d).alias("distance")) for d, r in enumerate(rounds)])

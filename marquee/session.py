@@ -59,20 +59,27 @@ def run_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "marquee", purpose, uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back, cutting its
     lineage; for results that several branches of one job reuse.
 
     The shuffle files it was made from are deleted at once rather than at the end
-    of the application, so the steps of a long job don't add up on disk."""
-    spark, cleanup = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    of the application, so the steps of a long job don't add up on disk.  With ``by``
+    the rows are kept dealt and sorted by that column, so that joining them on it again
+    and again doesn't move them."""
+    spark, cleanup, adaptive = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.enabled"
     ensure_checkpoint_dir(spark)
-    before = spark.conf.get(cleanup, None)
+    before = {key: spark.conf.get(key, "false") for key in (cleanup, adaptive)}
+    if by is not None:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), by).sortWithinPartitions(by)
+        # Adaptive plans don't tell how their rows are dealt.
+        spark.conf.set(adaptive, "false")
     spark.conf.set(cleanup, "true")
     try:
         return df.select("*").checkpoint(eager=True)
     finally:
-        spark.conf.set(cleanup, before or "false")
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:

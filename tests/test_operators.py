@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.graph import bfs_distances, connected_components, pagerank
 from marquee.operators.heavy_hitters import frequent_values
 from marquee.operators.pairs import member_pairs
+from marquee.session import materialize
 from marquee.operators.topk import global_top_k, top_k_per_group
 
 
@@ -114,3 +115,10 @@ def test_unfinished_searches_are_errors(spark):
     for search in (lambda: bfs_distances(edges, F.lit("n00"), max_rounds=3), lambda: connected_components(edges.select("member_id").distinct(), edges, max_rounds=1)):
         with pytest.raises(RuntimeError):
             search()
+
+
+def test_rows_kept_by_a_column_are_joined_on_it_without_moving(spark):
+    kept = materialize(spark.createDataFrame([(i % 7, i) for i in range(50)], "g long, m long"), by="m")
+    joined = kept.join(spark.range(5).withColumnRenamed("id", "m").hint("merge"), "m")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.m for r in joined.collect()) == list(range(5))
