@@ -201,20 +201,88 @@ WHERE rank <= 5
 """
 
 
-def collaboration_strengths(cat: Catalog) -> DataFrame:
-    """Directed collaboration edges ``person_id, other_id, shared``: people
-    who share titles and how many distinct titles they share (both ways)."""
+#: Partners per row of :func:`partner_lists`.
+PARTNERS_PER_BLOCK = 32
+
+
+def partner_lists(cat: Catalog) -> DataFrame:
+    """Everyone's partners, people they share titles with, in blocks from the strongest on.
+
+    Returns ``person_id, block`` (from 0) and ``partners``, a list of ``other_id``, the
+    number of titles ``shared``, and ``met``, the places that those titles have for others.
+    """
     pt = (
         cat.credits.where(F.col("title_id").isNotNull() & F.col("person_id").isNotNull())
         .select("title_id", "person_id")
         .distinct()
     )
-    pairs = member_pairs(pt, "title_id", "person_id").groupBy("member_1", "member_2").agg(
-        F.count(F.lit(1)).alias("shared")
+    sizes = pt.groupBy("title_id").agg(F.count(F.lit(1)).alias("size"))
+    # Both members of a pair weigh as much as their title has people, so the root of their product is that number.
+    pairs = member_pairs(pt.join(sizes, "title_id"), "title_id", "person_id", "size").groupBy("member_1", "member_2").agg(
+        F.count(F.lit(1)).alias("shared"), F.sum(F.sqrt("weight") - 2).cast("long").alias("met")
+    )
+    strengths = pairs.select(F.col("member_1").alias("person_id"), F.col("member_2").alias("other_id"), "shared", "met").unionByName(
+        pairs.select(F.col("member_2").alias("person_id"), F.col("member_1").alias("other_id"), "shared", "met")
+    )
+    strongest = Window.partitionBy("person_id").orderBy(F.col("shared").desc(), "other_id")
+    block = F.floor((F.row_number().over(strongest) - 1) / PARTNERS_PER_BLOCK).cast("int")
+    return strengths.withColumn("block", block).groupBy("person_id", "block").agg(
+        F.collect_list(F.struct("other_id", "shared", "met")).alias("partners")
+    )
+
+
+def _new_candidates(bridges: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The strongest chain from each person over the given bridges to each new candidate,
+    as far as it is worth at least the bridge's ``least``: any ``k`` best are among them."""
+    blocks = F.sequence(F.lit(0), F.floor((F.least(F.col("known") + k, "partner_count") - 1) / PARTNERS_PER_BLOCK).cast("int"))
+    worth = F.col("shared") * F.col("onward") / F.col("partner_count")
+    return (
+        bridges.select("person_id", "via_id", "shared", "partner_count", "least", F.explode(blocks).alias("block"))
+        .join(lists.withColumnRenamed("person_id", "via_id"), ["via_id", "block"])
+        .select("person_id", "via_id", "shared", "partner_count", "least", F.inline("partners").alias("candidate_id", "onward", "met"))
+        .where((F.col("candidate_id") != F.col("person_id")) & (worth >= F.col("least")))
+        .groupBy("person_id", "candidate_id")
+        .agg(F.min(F.struct((-worth).alias("below"), "via_id")).alias("best"))
+        .join(lists.select("person_id", F.explode("partners.other_id").alias("candidate_id")), ["person_id", "candidate_id"], "left_anti")
+        .select("person_id", "candidate_id", F.col("best.via_id").alias("via_id"), (-F.col("best.below")).alias("score"))
+    )
+
+
+def useful_bridges(lists: DataFrame, active: DataFrame, k: int) -> DataFrame:
+    """The partners over whom one of an active person's ``k`` best new candidates can be reached.
+
+    First come a few partners who know many people the person has not met, relative to
+    all they know.  The k-th best candidate found through them is worth no more than the
+    final k-th best, so a partner whose best chain is worth less is no use.
+
+    Returns ``person_id, via_id, shared, known`` and ``partner_count`` (the partners of
+    the two) and ``least``, the worth that a chain needs.
+    """
+    people = lists.groupBy("person_id").agg(
+        F.sum(F.size("partners")).cast("int").alias("known"), F.max(F.array_max("partners.shared")).alias("strongest")
+    )
+    via = people.select(F.col("person_id").alias("via_id"), F.col("known").alias("partner_count"), "strongest")
+    bridges = (
+        lists.select("person_id", F.inline("partners").alias("via_id", "shared", "met"))
+        .join(via, "via_id")
+        .join(people.select("person_id", "known").join(active, "person_id", "left_semi"), "person_id")
+    )
+    nearest = Window.partitionBy("person_id").orderBy((F.col("shared") / F.col("partner_count")).desc(), "via_id")
+    first = (
+        bridges.withColumn("unmet", F.col("partner_count") - 1 - F.col("met"))
+        .where("unmet > 0")
+        .withColumn("so_far", F.sum("unmet").over(nearest.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where(F.col("so_far") - F.col("unmet") < 2 * k)
+        .withColumn("least", F.lit(0.0))
+    )
+    found = top_k_per_group(_new_candidates(first, lists, k), ["person_id"], [F.col("score").desc(), F.col("candidate_id")], k)
+    least = materialize(found.where(F.col("rank") == k).select("person_id", F.col("score").alias("least")))
+    return (
+        bridges.join(least, "person_id", "left")
+        .withColumn("least", F.coalesce("least", F.lit(0.0)))
+        .where(F.col("shared") * F.col("strongest") / F.col("partner_count") >= F.col("least"))
+        .select("person_id", "via_id", "shared", "known", "partner_count", "least")
     )
-    return pairs.select(
-        F.col("member_1").alias("person_id"), F.col("member_2").alias("other_id"), "shared"
-    ).unionByName(pairs.select(F.col("member_2").alias("person_id"), F.col("member_1").alias("other_id"), "shared"))
 
 
 def collaborator_recommendation(
@@ -231,19 +299,12 @@ def collaborator_recommendation(
 
     Of b's collaborators, strongest first, at most as many as a has can be a
     or known to a, so that many and ``k`` more always hold the best ``k`` new
-    ones.  Work thus grows with the smaller number of collaborators on each
-    edge, not with the square of a busy person's.  A person is active with at
+    ones.  Collaborators who can't lead to any of a's best ``k`` are left out
+    before chains are made (:func:`useful_bridges`).  A person is active with at
     least ``min_titles`` credited titles (started in or after ``since_year``
     when given).  Returns ``person_id, rank, candidate_id, via_id, score``.
     """
-    strengths = materialize(collaboration_strengths(cat))
-    strongest = Window.partitionBy("person_id").orderBy(F.col("shared").desc(), "other_id")
-    partners = strengths.select(
-        F.col("person_id").alias("via_id"),
-        F.row_number().over(strongest).alias("_place"),
-        F.col("other_id").alias("candidate_id"),
-        F.col("shared").alias("_s2"),
-    )
+    lists = materialize(partner_lists(cat))
     pt = cat.credits.where(F.col("title_id").isNotNull() & F.col("person_id").isNotNull()).select(
         "title_id", "person_id"
     ).distinct()
@@ -252,22 +313,6 @@ def collaborator_recommendation(
     active = pt.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_titles).select(
         "person_id"
     )
-    known = strengths.groupBy("person_id").agg(F.count(F.lit(1)).cast("int").alias("_known"))
-    wanted = (
-        strengths.join(active, "person_id", "left_semi")
-        .join(known, "person_id")
-        .withColumnRenamed("other_id", "via_id")
-        .join(known.select(F.col("person_id").alias("via_id"), F.col("_known").alias("_partners")), "via_id")
-        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.least(F.col("_known") + k, "_partners"))))
-    )
-    worth = F.col("shared") * F.col("_s2") / F.col("_partners")
-    best = (
-        wanted.join(partners, ["via_id", "_place"])
-        .where(F.col("candidate_id") != F.col("person_id"))
-        .groupBy("person_id", "candidate_id")
-        .agg(F.min(F.struct((-worth).alias("below"), "via_id")).alias("_best"))
-        .join(strengths.select("person_id", F.col("other_id").alias("candidate_id")), ["person_id", "candidate_id"], "left_anti")
-        .select("person_id", "candidate_id", F.col("_best.via_id").alias("via_id"), (-F.col("_best.below")).alias("score"))
-    )
+    best = _new_candidates(useful_bridges(lists, active, k), lists, k)
     top = top_k_per_group(best, ["person_id"], [F.col("score").desc(), F.col("candidate_id")], k)
     return top.select("person_id", "rank", "candidate_id", "via_id", "score")

@@ -131,6 +131,15 @@ def test_recommendations_match_brute_force(spark, k):
     assert got == expected
 
 
+def test_recommendations_leave_out_partners_who_lead_to_nobody_better(spark):
+    cat = Catalog.from_dumps(spark, data_path("sf0.01"))
+    lists = network.partner_lists(cat).persist()
+    everyone = lists.select("person_id").distinct()
+    links = lists.selectExpr("sum(size(partners))").first()[0]
+    assert network.useful_bridges(lists, everyone, k=10).count() < links / 3
+    lists.unpersist()
+
+
 @pytest.mark.parametrize("threshold", [1, 3])
 def test_cast_similarity_is_exact_through_heavy_people(spark, threshold):
     from marquee.sources.ingest import with_catalog
