@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
@@ -44,18 +44,35 @@ _ROW = "_row"
 _FP = "_fingerprint"
 
 
-def _with_fingerprint(df: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(row.alias(_ROW), F.sha2(F.to_json(row), 256).alias(_FP))
+def _short(digest: Column) -> Column:
+    """The first 128 bits of a hexadecimal SHA-256 as bytes: enough to tell all rows apart, and a quarter of the text to move."""
+    return F.unhex(F.substring(digest, 1, 32))
 
 
-def _state(log: DataFrame, before: int | None = None, upto: int | None = None) -> DataFrame:
-    """Fingerprint, row and copies per row of the table in a range of deliveries."""
+def _fingerprint(row: Column) -> Column:
+    return _short(F.sha2(F.to_json(row), 256))
+
+
+def _state(
+    log: DataFrame, before: int | None = None, upto: int | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Fingerprint, row and copies per row of the table in a range of deliveries.
+
+    With ``columns`` the rows hold only those values, the others being NULL."""
     if before is not None:
         log = log.where(F.col("delivery") < before)
     if upto is not None:
         log = log.where(F.col("delivery") <= upto)
-    latest = log.groupBy(_FP).agg(F.max_by(F.struct(_ROW, "copies"), "delivery").alias("_v"))
+    row = F.col(_ROW)
+    if columns is not None:
+        fields = log.schema[_ROW].dataType.fields
+        row = F.struct(*[(row[f.name] if f.name in columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields])
+    fingerprint = F.coalesce(_short(F.col(_FP)), _fingerprint(F.col(_ROW)))
+    latest = (
+        log.select(fingerprint.alias(_FP), row.alias(_ROW), "copies", "delivery")
+        .groupBy(_FP)
+        .agg(F.max_by(F.struct(_ROW, "copies"), "delivery").alias("_v"))
+    )
     return latest.select(_FP, F.col(f"_v.{_ROW}").alias(_ROW), F.col("_v.copies").alias("copies")).where(
         F.col("copies") > 0
     )
@@ -77,13 +94,15 @@ def refresh_table(
     """Record ``new_rows`` as delivery ``delivery`` of ``table``; returns one
     summary row: inserted, deleted and current rows, and updated keys."""
     spec = SPECS_BY_NAME[table]
+    keys = TABLE_KEYS.get(table)
     incoming = (
-        _with_fingerprint(new_rows.select(*spec.columns))
+        new_rows.select(F.struct(*spec.columns).alias(_ROW))
+        .withColumn(_FP, _fingerprint(F.col(_ROW)))
         .groupBy(_FP)
         .agg(F.first(_ROW).alias(_ROW), F.count(F.lit(1)).alias("copies"))
     )
     log = read_parquet_if_any(spark, os.path.join(history_dir, table))
-    current = spark.createDataFrame([], incoming.schema) if log is None else _state(log, before=delivery)
+    current = spark.createDataFrame([], incoming.schema) if log is None else _state(log, before=delivery, columns=keys or ())
     old = current.select(_FP, F.col(_ROW).alias("_old_row"), F.col("copies").alias("_old"))
     new = incoming.select(_FP, F.col(_ROW).alias("_new_row"), F.col("copies").alias("_new"))
     diff = old.join(new, _FP, "full_outer").select(
@@ -94,11 +113,13 @@ def refresh_table(
     )
     changes = diff.where(F.col("_old") != F.col("_new"))
     path = os.path.join(history_dir, table, f"delivery={delivery}")
-    changes.select(_FP, _ROW, F.col("_new").alias("copies")).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path).select(_FP, _ROW, F.col("copies").alias("_new")).join(
-        old, _FP, "left"
-    ).select(_ROW, F.coalesce("_old", F.lit(0)).alias("_old"), "_new")
-    keys = TABLE_KEYS.get(table)
+    # A vanished row is known by its fingerprint and keeps only its key; other fingerprints follow from the rows.
+    # The earlier copies are written too, so that the summary needs no second look at the old state.
+    vanished = F.when(F.col("_new") == 0, F.lower(F.hex(_FP)))
+    changes.select(vanished.alias(_FP), _ROW, F.col("_new").alias("copies"), F.col("_old").alias("copies_before")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    written = spark.read.parquet(path).select(_ROW, F.col("copies_before").alias("_old"), F.col("copies").alias("_new"))
     if keys:
         key = F.struct(*[F.col(f"{_ROW}.{k}") for k in keys])
         updated = (
@@ -110,7 +131,7 @@ def refresh_table(
         )
     else:
         updated = F.lit(None).cast("long")
-    before = old.agg(F.coalesce(F.sum("_old"), F.lit(0))).scalar()
+    current_rows = new_rows.agg(F.count(F.lit(1))).scalar()
     inserted = F.coalesce(F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))), F.lit(0)).cast("long")
     deleted = F.coalesce(F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))), F.lit(0)).cast("long")
     return written.agg(inserted.alias("inserted_rows"), deleted.alias("deleted_rows")).select(
@@ -119,7 +140,7 @@ def refresh_table(
         "inserted_rows",
         "deleted_rows",
         updated.alias("updated_keys"),
-        (before + F.col("inserted_rows") - F.col("deleted_rows")).cast("long").alias("current_rows"),
+        current_rows.alias("current_rows"),
     )
 
 
