@@ -252,6 +252,7 @@ r AS (SELECT title_id, rating, TRUE AS is_rated FROM ratings),
 keyed AS (SELECT DISTINCT by_type, by_decade, by_genre, CASE WHEN by_type THEN title_type END AS title_type,
                  CASE WHEN by_decade THEN decade END AS decade, CASE WHEN by_genre THEN genre END AS genre, title_id
           FROM t, (VALUES (TRUE), (FALSE)) a(by_type), (VALUES (TRUE), (FALSE)) b(by_decade), (VALUES (TRUE), (FALSE)) c(by_genre))
-SELECT by_type, by_decade, by_genre, title_type, decade, genre, count(*) AS titles, count(is_rated) AS rated, avg(rating) AS avg_rating
+SELECT by_type, by_decade, by_genre, title_type, decade, genre, count(*) AS titles, count(is_rated) AS rated,
+       sum(round(rating * 10)) / count(rating) / 10 AS avg_rating
 FROM keyed LEFT JOIN r USING (title_id) GROUP BY ALL
 """
