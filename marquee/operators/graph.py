@@ -4,9 +4,8 @@ The collaboration graph joins two people who share a title.  Rather than
 materialising that graph (every pair of a title's cast), breadth-first search
 and connected components walk the bipartite person-title graph directly:
 two people are one collaboration hop apart exactly when they are two
-bipartite hops apart.  Only PageRank, whose walk needs each person's number
-of distinct neighbours, builds the pair list, and it does so with the
-bucketed pair join of :mod:`marquee.operators.pairs`.
+bipartite hops apart.  PageRank does so too, and lists only the pairs that
+share several titles (:mod:`marquee.operators.groups`).
 
 Each iteration is a join and an aggregation; state is checkpointed to the
 cluster's checkpoint folder every few iterations so lineage stays short and a
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.components import component_of_linked
+from marquee.operators.groups import shared_groups
 from marquee.session import materialize as _persist_step
 
 
@@ -71,60 +71,60 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
-    max_rounds: int = 200,
-    check_every: int = 5,
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 200) -> DataFrame:
+    """:func:`co_member_rank` of an undirected graph that holds each edge once as (src, dst)."""
+    ends = F.array("src", "dst")
+    return co_member_rank(edges.select(ends.alias("group_id"), F.explode(ends).alias("member_id")), damping, tolerance, max_rounds)
+
+
+def co_member_rank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 200
 ) -> DataFrame:
-    """Stationary distribution of a random walk on an undirected graph.
-
-    ``edges`` holds each undirected edge once as (src, dst).  With
-    probability ``damping`` the walk moves to a uniformly chosen neighbour,
-    otherwise it jumps to a uniformly chosen node; every node has at least
-    one edge, so no rank leaks.  Every ``check_every`` rounds the largest
-    relative change of any score over those rounds is measured; iteration
-    stops once it is below ``tolerance``.  Each block shrinks the remaining
-    error by about ``damping ** check_every`` (0.44 for the defaults), so the
-    relative error left per score is about ``tolerance`` (0.1%).
-    Returns ``node, score`` summing to 1; raises a RuntimeError if scores
-    still change after ``max_rounds``.
+    """Stationary distribution of a random walk between members who share a group.
+
+    ``members`` holds distinct (group_id, member_id) rows.  With probability ``damping``
+    the walk moves to a uniformly chosen neighbour, otherwise it jumps to a uniformly
+    chosen node.  Two members are neighbours once, however many groups they share, and
+    members without neighbours are no nodes, so no rank leaks.
+
+    A round sums the ranks per group and hands the sums back.  Two members of k groups
+    would count k times, so they form one more group, of weight 1 - k.
+
+    The walk can be taken back along every edge, so all its eigenvalues are real and lie
+    within ``damping`` of 0.  Chebyshev's iteration uses that: a round leaves 0.56 of the
+    error for the default damping, not 0.85.  It stops once no score changes by
+    ``tolerance`` of itself, which is about the error left.  Returns ``node, score`` summing
+    to 1; raises a RuntimeError if scores still change after ``max_rounds``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = _persist_step(
-        both.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("_w"))
+    shared = shared_groups(members)
+    pair = shared.repeats.select((-1 - F.monotonically_increasing_id()).alias("group"), "member_1", "member_2", (1 - F.col("groups")).alias("weight"))
+    pairs = _persist_step(pair.select("group", F.explode(F.array("member_1", "member_2")).alias("node"), F.lit(2).alias("size"), "weight"))
+    links = shared.by_node.withColumn("weight", F.lit(1)).unionByName(pairs)
+    nodes = _persist_step(
+        links.groupBy("node").agg(F.sum(F.col("weight") * (F.col("size") - 1)).alias("degree"), F.sum("weight").alias("weights")), by="node"
     )
-    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("_deg").alias("ends")).first()
-    n = totals["n"]
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "node string, score double")
-    jump = (1.0 - damping) / n
-    # Without jumps the walk on an undirected graph settles at degree / (2 |E|);
-    # starting there leaves only the jumps' correction to converge.
+    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("degree").alias("ends")).first()
+    if totals["n"] == 0:
+        return shared.names.select(F.col("member_id").alias("node"), F.lit(0.0).alias("score")).limit(0)
+    by_node = _persist_step(links.join(nodes, "node").select("node", "group", (1 / F.col("degree")).alias("share")), by="node")
+    by_group = _persist_step(links.select("group", "node", "weight"), by="group")
+    # Without jumps the walk settles at degree / (2 |E|); starting there leaves only
+    # the jumps' correction to converge.
     ranks = _persist_step(
-        degree.select(F.col("src").alias("node"), (F.col("_deg") / F.lit(float(totals["ends"]))).alias("score"))
+        nodes.select("node", (F.col("weights") / F.col("degree")).alias("own"), (F.col("degree") / totals["ends"]).alias("score"), F.lit(0.0).alias("before")),
+        by="node",
     )
-    rounds = 0
-    while rounds < max_rounds:
-        previous = ranks
-        for _ in range(check_every):
-            contrib = (
-                weighted.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy("dst")
-                .agg(F.sum(F.col("score") * F.col("_w")).alias("_in"))
-            )
-            ranks = contrib.select(
-                F.col("dst").alias("node"), (F.lit(jump) + F.lit(damping) * F.col("_in")).alias("score")
-            )
-            rounds += 1
-        ranks = _persist_step(ranks)
-        delta = (
-            ranks.join(previous.withColumnRenamed("score", "_prev"), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("_prev")) / F.col("_prev")).alias("d"))
-            .first()["d"]
+    jump, step = (1.0 - damping) / totals["n"], 1.0
+    for done in range(max_rounds):
+        sums = by_node.join(ranks, "node").groupBy("group").agg(F.sum(F.col("score") * F.col("share")).alias("total"))
+        received = by_group.join(sums, "group").groupBy("node").agg(F.sum(F.col("weight") * F.col("total")).alias("received"))
+        walked = jump + damping * (F.col("received") - F.col("own") * F.col("score"))
+        score = F.col("before") + step * (walked - F.col("before"))
+        ranks = _persist_step(
+            ranks.join(received, "node").select("node", "own", score.alias("score"), F.col("score").alias("before")), by="node"
         )
-        if delta is not None and delta < tolerance:
-            return ranks
-    raise RuntimeError(f"scores still change by {delta:.2g} after {max_rounds} rounds; raise max_rounds or tolerance")
+        step = 1 / (1 - damping**2 / 2) if done == 0 else 1 / (1 - damping**2 * step / 4)
+        change = ranks.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0]
+        if change < tolerance:
+            return ranks.join(shared.names, "node").select(F.col("member_id").alias("node"), "score")
+    raise RuntimeError(f"scores still change by {change:.2g} after {max_rounds} rounds; raise max_rounds or tolerance")

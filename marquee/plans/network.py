@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
-from marquee.operators.graph import bfs_distances, connected_components, pagerank
+from marquee.operators.graph import bfs_distances, co_member_rank, connected_components
 from marquee.operators.lookup import person_by_name
 from marquee.operators.pairs import member_pairs
 from marquee.operators.topk import top_k_per_group
-from marquee.plans.common import movie_ids, with_category
+from marquee.plans.common import movie_ids, movie_people, with_category
 from marquee.session import materialize
 
 
@@ -49,18 +49,8 @@ def collaboration_components(cat: Catalog) -> DataFrame:
 def person_rank(cat: Catalog, *, damping: float = 0.85) -> DataFrame:
     """PageRank of people in the movie co-credit network: an edge joins two
     people credited on a common movie, once however many they share."""
-    on_movies = (
-        cat.credits.where(F.col("person_id").isNotNull())
-        .select("title_id", "person_id")
-        .join(movie_ids(cat.titles), "title_id", "left_semi")
-        .distinct()
-    )
-    edges = (
-        member_pairs(on_movies, "title_id", "person_id")
-        .select(F.col("member_1").alias("src"), F.col("member_2").alias("dst"))
-        .distinct()
-    )
-    return pagerank(edges, damping=damping).select(F.col("node").alias("person_id"), "score")
+    members = movie_people(cat).select(F.col("title_id").alias("group_id"), F.col("person_id").alias("member_id"))
+    return co_member_rank(members, damping=damping).select(F.col("node").alias("person_id"), "score")
 
 
 def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.operators.graph import bfs_distances, connected_components, pagerank
+from marquee.operators.groups import shared_groups
 from marquee.operators.heavy_hitters import frequent_values
 from marquee.operators.pairs import member_pairs
 from marquee.session import materialize
@@ -109,6 +110,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("c", "e")], "src string, dst string")
+    assert pagerank(edges, tolerance=1e-4, max_rounds=20).count() == 5
+
+
+def test_only_pairs_with_several_groups_are_listed(spark):
+    casts = {"g1": "abcd", "g2": "ab", "g3": "ab", "g4": "cx", "g5": "y"}
+    members = spark.createDataFrame([(g, m) for g, ms in casts.items() for m in ms], "group_id string, member_id string")
+    shared = shared_groups(members)
+    names = {r.node: r.member_id for r in shared.names.collect()}
+    assert [names[n] for n in sorted(names)] == list("abcdxy")
+    assert [(names[r.member_1], names[r.member_2], r.groups) for r in shared.repeats.collect()] == [("a", "b", 3)]
+    assert shared.by_group.count() == 10
+
+
 def test_unfinished_searches_are_errors(spark):
     chain = [(f"t{i}", f"n{i + j:02}") for i in range(20) for j in (0, 1)]
     edges = spark.createDataFrame(chain, "group_id string, member_id string")
