@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.operators.groups import shared_groups
 from marquee.operators.pairs import member_pairs
-from marquee.plans.common import movie_ids
+from marquee.plans.common import movie_people
 from marquee.session import materialize
 
 
-def movie_people(cat: Catalog) -> DataFrame:
-    """Each person credited on a movie, in any category: ``title_id, person_id``."""
-    credited = cat.credits.where("person_id is not null").select("title_id", "person_id").distinct()
-    return credited.join(movie_ids(cat.titles), "title_id", "left_semi")
-
-
 def recurring_trios(cat: Catalog, *, min_movies: int = 2) -> DataFrame:
     """Sets of three people of whom every two have made at least ``min_movies`` movies together.
 
@@ -66,19 +61,21 @@ def collaboration_communities(cat: Catalog, *, rounds: int = 10) -> DataFrame:
 
     Returns ``person_id``, ``community_id`` and ``community_size``.
     """
-    pairs = member_pairs(movie_people(cat), "title_id", "person_id").groupBy("member_1", "member_2").agg(F.count(F.lit(1)).alias("movies"))
-    pairs = materialize(pairs)
-    links = pairs.select(F.col("member_1").alias("person_id"), F.col("member_2").alias("partner"), "movies").unionByName(
-        pairs.select(F.col("member_2").alias("person_id"), F.col("member_1").alias("partner"), "movies")
-    )
-    strongest = materialize(links.groupBy("person_id").agg(F.max("movies").alias("movies")))
-    members = strongest.select("person_id", F.col("person_id").alias("community_id"))
+    people = movie_people(cat).select(F.col("title_id").alias("group_id"), F.col("person_id").alias("member_id"))
+    names, by_node, by_group, repeats = shared_groups(people)
+    strong = repeats.select(F.explode(F.array("member_1", "member_2")).alias("node"), "groups").groupBy("node").agg(F.max("groups").alias("strongest"))
+    movies = by_node.groupBy("node").agg(F.count(F.lit(1)).alias("movies")).join(strong, "node", "left")
+    # In each of their movies, people also count themselves for their own community.
+    stay = F.coalesce("strongest", F.lit(1)) - F.col("movies")
+    members = materialize(movies.select("node", F.col("node").alias("community"), stay.alias("stay")), by="node")
     for _ in range(rounds):
-        partners = members.select(F.col("person_id").alias("partner"), "community_id")
-        calls = links.join(partners, "partner").select("person_id", "community_id", "movies")
-        stays = strongest.join(members, "person_id").select("person_id", "community_id", "movies")
-        sums = calls.unionByName(stays).groupBy("person_id", "community_id").agg(F.sum("movies").alias("movies"))
-        best = F.min(F.struct(-F.col("movies"), F.col("community_id")))
-        members = materialize(sums.groupBy("person_id").agg(best["community_id"].alias("community_id")))
-    sizes = members.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))
-    return members.join(sizes, "community_id").select("person_id", "community_id", "community_size")
+        present = by_node.join(members, "node").select("group", "community").repartition("group")
+        present = present.groupBy("group", "community").agg(F.count(F.lit(1)).alias("people"))
+        calls = by_group.join(present, "group").select("node", "community", "people")
+        calls = calls.unionByName(members.select("node", "community", F.col("stay").alias("people"))).repartition("node")
+        sums = calls.groupBy("node", "community").agg(F.sum("people").alias("movies"))
+        best = sums.groupBy("node").agg(F.min(F.struct(-F.col("movies"), "community"))["community"].alias("community"))
+        members = materialize(best.join(members.select("node", "stay"), "node"), by="node")
+    sizes = members.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
+    named = sizes.join(names.select(F.col("node").alias("community"), F.col("member_id").alias("community_id")), "community")
+    return members.join(names, "node").join(named, "community").select(F.col("member_id").alias("person_id"), "community_id", "community_size")

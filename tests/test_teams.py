@@ -66,6 +66,15 @@ def test_small_communities(spark, rounds):
     assert got == communities_by_hand(casts, rounds)
 
 
+def test_communities_keep_no_list_of_all_pairs(spark, monkeypatch):
+    kept, keep = [], teams.materialize
+    monkeypatch.setattr(teams, "materialize", lambda df, **by: kept.append(keep(df, **by)) or kept[-1])
+    people = [f"p{i:02}" for i in range(40)]
+    cat = catalog(spark, titles=[title("tt1")], credits=credited({"tt1": people}))
+    assert {r.community_size for r in teams.collaboration_communities(cat, rounds=1).collect()} == {40}
+    assert max(df.count() for df in kept) <= len(people)
+
+
 def test_previous_title_is_from_an_earlier_year(spark):
     cat = catalog(
         spark,
