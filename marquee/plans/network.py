@@ -76,7 +76,7 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200)
     Exact for every threshold; the threshold only moves work between the
     paths.
     """
-    cast = (
+    cast = materialize(
         with_category(cat.credits, ("actor", "actress", "self"))
         .where(F.col("person_id").isNotNull())
         .select("title_id", "person_id")
@@ -85,15 +85,18 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200)
     )
     sizes = cast.groupBy("title_id").agg(F.count(F.lit(1)).alias("size"))
     degree = cast.groupBy("person_id").agg(F.count(F.lit(1)).alias("_deg"))
-    with_degree = cast.join(degree, "person_id")
+    # Results that several steps use are kept: made anew in each, they would all be held in one task's memory at once.
+    with_degree = materialize(cast.join(degree, "person_id"))
     light = with_degree.where(F.col("_deg") <= heavy_movies).select("title_id", "person_id")
     heavy = with_degree.where(F.col("_deg") > heavy_movies).select("title_id", "person_id")
     hubs = heavy.groupBy("title_id").agg(F.array_sort(F.collect_list("person_id")).alias("hubs"))
-    movies = sizes.join(hubs, "title_id", "left").select(
-        "title_id", "size", F.coalesce("hubs", F.array().cast("array<string>")).alias("hubs")
+    movies = materialize(
+        sizes.join(hubs, "title_id", "left").select(
+            "title_id", "size", F.coalesce("hubs", F.array().cast("array<string>")).alias("hubs")
+        )
     )
 
-    light_pairs = (
+    light_pairs = materialize(
         member_pairs(light, "person_id", "title_id")
         .groupBy("member_1", "member_2")
         .agg(F.count(F.lit(1)).alias("_light"))
@@ -104,8 +107,8 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200)
         light_pairs.select(F.col("member_2").alias("title_id"), F.col("member_1").alias("similar_title_id"), "_light")
     )
 
-    by_hub = heavy.join(sizes, "title_id").select(F.col("person_id").alias("hub"), "title_id", "size")
-    prefix = top_k_per_group(by_hub, ["hub"], [F.col("size"), F.col("title_id")], k + 1, rank_col="_r")
+    by_hub = heavy.join(movies, "title_id").select(F.col("person_id").alias("hub"), "title_id", "size")
+    prefix = materialize(top_k_per_group(by_hub, ["hub"], [F.col("size"), F.col("title_id")], k + 1, rank_col="_r"))
     offered = (
         heavy.select("title_id", F.col("person_id").alias("hub"))
         .join(prefix.select("hub", F.col("title_id").alias("similar_title_id")), "hub")
@@ -138,7 +141,7 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200)
     order = [F.col("similarity").desc(), F.col("similar_title_id")]
     # Scored once for every movie and again for the uncertain ones: keep it.
     enumerated_pairs = materialize(candidates(light_both, offered))
-    top = top_k_per_group(score(enumerated_pairs), ["title_id"], order, k)
+    top = materialize(top_k_per_group(score(enumerated_pairs), ["title_id"], order, k))
 
     # Certify movies with several heavy people: an unseen candidate shares at
     # most h of them and has a cast at least as large as the k+1-th offered
@@ -160,9 +163,11 @@ def similar_titles_by_cast(cat: Catalog, *, k: int = 5, heavy_movies: int = 200)
             (F.size("hubs") / (F.col("size") + F.col("_b_min") - F.size("hubs"))).alias("_bound"),
         )
     )
-    uncertain = bounds.join(kth, "title_id", "left").where(
-        F.col("_kth").isNull() | (F.col("_kth") <= F.col("_bound"))
-    ).select("title_id")
+    uncertain = materialize(
+        bounds.join(kth, "title_id", "left")
+        .where(F.col("_kth").isNull() | (F.col("_kth") <= F.col("_bound")))
+        .select("title_id")
+    )
     full = (
         heavy.join(uncertain, "title_id", "left_semi")
         .select("title_id", F.col("person_id").alias("hub"))

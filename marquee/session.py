@@ -69,7 +69,7 @@ def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     and again doesn't move them."""
     spark, cleanup, adaptive = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.enabled"
     ensure_checkpoint_dir(spark)
-    before = {key: spark.conf.get(key, "false") for key in (cleanup, adaptive)}
+    before = {key: spark.conf.get(key) for key in (cleanup, adaptive)}
     if by is not None:
         df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), by).sortWithinPartitions(by)
         # Adaptive plans don't tell how their rows are dealt.

@@ -14,8 +14,8 @@ from marquee.operators.graph import bfs_distances, connected_components, pageran
 from marquee.operators.groups import shared_groups
 from marquee.operators.heavy_hitters import frequent_values
 from marquee.operators.pairs import member_pairs
-from marquee.session import materialize
 from marquee.operators.topk import global_top_k, top_k_per_group
+from marquee.session import materialize
 
 
 def _members(seed=7):
@@ -138,3 +138,10 @@ def test_rows_kept_by_a_column_are_joined_on_it_without_moving(spark):
     joined = kept.join(spark.range(5).withColumnRenamed("id", "m").hint("merge"), "m")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(r.m for r in joined.collect()) == list(range(5))
+
+
+def test_keeping_a_result_leaves_adaptive_execution_on(spark):
+    spark.conf.unset("spark.sql.adaptive.enabled")
+    materialize(spark.range(3))
+    materialize(spark.range(3), by="id")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

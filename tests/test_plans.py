@@ -102,3 +102,8 @@ def test_filters_reach_staged_parquet(spark, tmp_path):
     plan = physical_plan(titles.top_rated_recent_titles(staged))
     assert "PushedFilters: [IsNotNull(start_year), GreaterThan(start_year,2010)" in plan
     assert "ReadSchema: struct<title_id:string,title:string,start_year:int>" in plan
+
+
+def test_similar_titles_end_with_few_steps_in_one_task(spark):
+    plan = physical_plan(network.similar_titles_by_cast(Catalog.from_dumps(spark, data_path("sf0.001"))))
+    assert "parquet" not in plan.lower()
