@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.session import materialize
 
 # Per checked table, the faults of its references: the column, and the table and key it must be in.
 REFERENCES = {
@@ -21,20 +22,25 @@ REFERENCES = {
     "credits": {"unknown_title": ("title_id", "titles", "title_id"), "unknown_person": ("person_id", "people", "person_id")},
 }
 RELATED_ID = {"episodes": "series_id", "credits": "person_id"}
+#: Up to so many unknown ids (some 60 MB) are sent to the rows, rather than all rows to the ids.
+FEW_UNKNOWN = 1_000_000
 
 
 def checked_rows(cat: Catalog, table: str) -> DataFrame:
     """Each different row of a table once, with its ``copies`` and the ``faults`` of its references.
 
     References are compared as distinct values, so a title or person that holds
-    a large share of the rows is looked up once.
+    a large share of the rows is looked up once.  Only the unknown ones meet the rows,
+    which stay where they are if those are few.
     """
     df, marks = cat.table(table), []
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     for fault, (column, parent, key) in sorted(REFERENCES[table].items()):
         known = cat.table(parent).select(F.col(key).alias(column))
-        unknown = df.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
-        rows = rows.join(unknown.withColumn(fault, F.lit(fault)), column, "left")
+        unknown = materialize(df.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti"))
+        few = unknown.count() <= FEW_UNKNOWN
+        unknown = unknown.withColumn(fault, F.lit(fault))
+        rows = rows.join(F.broadcast(unknown) if few else unknown, column, "left")
         marks.append(fault)
     return rows.select(*df.columns, "copies", F.array_compact(F.array(*marks)).alias("faults"))
 

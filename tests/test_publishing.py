@@ -1,5 +1,7 @@
 """Published tables and documents, against SQL and on made-up catalogues."""
 
+import contextlib
+import io
 import json
 import math
 import os
@@ -104,3 +106,16 @@ def test_lists_of_a_document(spark, scratch):
     assert one.writers == two.directors == two.credits == two.local_titles == []
     lines = [json.loads(line) for name in os.listdir(path) if name.endswith(".json") for line in open(os.path.join(path, name), encoding="utf-8")]
     assert sorted(d["title"] for d in lines) == ['A "quoted"\nline', "Title tt2"]
+
+
+def test_rows_stay_in_place_when_few_ids_are_unknown(spark):
+    # As with tables that are too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cat = catalog(spark, titles=[title("tt1")], people=[person("nm1", "Ann")], credits=[credit("tt1", 1, "nm1"), credit("tt2", 1, "nm2")])
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            publishing.checked_rows(cat, "credits").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan.getvalue()
