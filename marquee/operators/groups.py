@@ -41,6 +41,6 @@ def shared_groups(members: DataFrame) -> SharedGroups:
     by_group = materialize(by_node, by="group")
     # Only people in several groups can share several.
     several = by_node.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = member_pairs(by_node.join(several, "node", "left_semi"), "group", "node")
+    pairs = member_pairs(materialize(by_node.join(several, "node", "left_semi").select("group", "node"), by="group"), "group", "node")
     repeats = pairs.groupBy("member_1", "member_2").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     return SharedGroups(names, by_node, by_group, materialize(repeats))

@@ -63,12 +63,17 @@ def collaboration_communities(cat: Catalog, *, rounds: int = 10) -> DataFrame:
     """
     people = movie_people(cat).select(F.col("title_id").alias("group_id"), F.col("person_id").alias("member_id"))
     names, by_node, by_group, repeats = shared_groups(people)
-    strong = repeats.select(F.explode(F.array("member_1", "member_2")).alias("node"), "groups").groupBy("node").agg(F.max("groups").alias("strongest"))
-    movies = by_node.groupBy("node").agg(F.count(F.lit(1)).alias("movies")).join(strong, "node", "left")
+    ends = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("partner")) for a, b in (("member_1", "member_2"), ("member_2", "member_1"))))
+    strong = repeats.select(F.inline(ends), "groups").groupBy("node").agg(F.min(F.struct((-F.col("groups")).alias("less"), "partner")).alias("best"))
+    strong = strong.select("node", (-F.col("best.less")).alias("strongest"), "best.partner")
+    first = by_group.groupBy("group").agg(F.min("node").alias("first"))
+    movies = by_group.join(first, "group").groupBy("node").agg(F.count(F.lit(1)).alias("movies"), F.min("first").alias("first"))
     # In each of their movies, people also count themselves for their own community.
     stay = F.coalesce("strongest", F.lit(1)) - F.col("movies")
-    members = materialize(movies.select("node", F.col("node").alias("community"), stay.alias("stay")), by="node")
-    for _ in range(rounds):
+    # While everyone is alone, the strongest partners tie with staying; without repeated partners, all partners do.
+    joined = F.least("node", F.coalesce("partner", "first")) if rounds else F.col("node")
+    members = materialize(movies.join(strong, "node", "left").select("node", joined.alias("community"), stay.alias("stay")), by="node")
+    for _ in range(1, rounds):
         present = by_node.join(members, "node").select("group", "community").repartition("group")
         present = present.groupBy("group", "community").agg(F.count(F.lit(1)).alias("people"))
         calls = by_group.join(present, "group").select("node", "community", "people")

@@ -75,6 +75,16 @@ def test_communities_keep_no_list_of_all_pairs(spark, monkeypatch):
     assert max(df.count() for df in kept) <= len(people)
 
 
+def test_first_move_needs_no_sums_over_movies(spark, monkeypatch):
+    kept, keep = [], teams.materialize
+    monkeypatch.setattr(teams, "materialize", lambda df, **by: kept.append(df) or keep(df, **by))
+    casts = {"tt1": "dcb", "tt2": "dc", "tt3": "ba", "tt4": "ea"}
+    cat = catalog(spark, titles=[title(t) for t in casts], credits=credited(casts))
+    got = {r.person_id: (r.community_id, r.community_size) for r in teams.collaboration_communities(cat, rounds=1).collect()}
+    assert got == communities_by_hand(casts, 1)
+    assert len(kept) == 1
+
+
 def test_previous_title_is_from_an_earlier_year(spark):
     cat = catalog(
         spark,
