@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from helpers import catalog, credit, person, title
 
 from conftest import data_path
 
@@ -107,3 +108,29 @@ def test_filters_reach_staged_parquet(spark, tmp_path):
 def test_similar_titles_end_with_few_steps_in_one_task(spark):
     plan = physical_plan(network.similar_titles_by_cast(Catalog.from_dumps(spark, data_path("sf0.001"))))
     assert "parquet" not in plan.lower()
+
+
+def test_title_text_joins_credits_in_the_final_sort(spark):
+    cat = catalog(
+        spark,
+        titles=[title("tt1", name="One"), ("tt1", *[None] * 8), title("tt2", name="Two"), title(None)],
+        people=[person("nm1", "A"), person("nm2", "B"), person("nm2", "C")],
+        credits=[
+            credit("tt2", 1, "nm1"), credit("tt1", 2, "nm1"), credit("tt1", 1, "nm9"), credit("tt1", 2, "nm2"),
+            credit("tt1", 3, None), credit("tt3", 1, "nm1"), credit(None, 1, "nm1"),
+        ],
+    )
+    by_text = lambda rows: sorted(map(tuple, rows), key=repr)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks, totals = credits.credit_rank_in_title(cat), credits.participants_with_title_totals(cat)
+        for df in (ranks, totals):
+            # Credits by title, both sides by person, and the sort.
+            assert df._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 4
+        assert by_text(ranks.select("title_id", "title", "name", "rank").collect()) == by_text(
+            [("tt1", t, n, 2) for t in ("One", None) for n in "ABC"] + [("tt2", "Two", "A", 1)]
+        )
+        assert by_text(totals.collect()) == by_text([("tt1", t, p, 3) for t in ("One", None) for p in ("nm1", "nm2")] + [("tt2", "Two", "nm1", 1)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
